@@ -71,13 +71,11 @@ def detail_report(detail: DataFrame) -> DataFrame:
     return detail.select(*DETAIL_COLUMNS)
 
 
-def filter_not_empty_counts(layouts: DataFrame, export_rows: DataFrame, spec_systems: DataFrame) -> DataFrame:
-    """Per system with a not-empty header: rows in, and rows the condition drops."""
-    with_ne = (spec_systems.select(F.col("system_code").alias("source_system")))
+def filter_not_empty_counts(layouts: DataFrame, export_rows: DataFrame) -> DataFrame:
+    """Per system: current source rows, and rows the not-empty conditions drop."""
     rows = (layout_rows(layouts, export_rows)
             .select("source_system", "file_id", "row_no", (~passes_not_empty()).alias("dropped"))
             .dropDuplicates(["file_id", "row_no"]))
-    return (rows.join(with_ne, "source_system")
-            .groupBy("source_system")
+    return (rows.groupBy("source_system")
             .agg(F.count("*").alias("rows_in"),
                  F.count(F.when(F.col("dropped"), 1)).alias("rows_dropped")))

@@ -35,14 +35,15 @@ def summarize(detail: DataFrame, spec: Spec) -> DataFrame:
     Each measure the system's spec names is the sum of its parsed values (0 when
     all are null); a measure it never names is null. ``DBPracticeName`` is null
     for systems with configured aggregates, else the first non-null value in
-    ``(file_path, row_no)`` order. ``period_date`` is kept for calendar order.
+    ``(file_path, row_no)`` order. ``period_month`` (first day of the period's
+    month) is kept for calendar order.
     """
     sums = [F.sum(MEASURE_COLUMNS[t]).alias(MEASURE_COLUMNS[t]) for t in MEASURE_TARGETS]
     grouped = (detail.where(F.col("period").isNotNull())
                .groupBy(*SUMMARY_KEYS)
                .agg(*sums,
                     first_non_null(PROVIDER_TARGET, "file_path", "row_no").alias("first_provider"),
-                    F.min("period_date").alias("period_date")))
+                    F.trunc(F.min("period_date"), "month").alias("period_month")))
     systems = spec.systems().select(F.col("system_code").alias("source_system"),
                                     "named_targets", "has_aggregates")
     measures = [
@@ -52,7 +53,7 @@ def summarize(detail: DataFrame, spec: Spec) -> DataFrame:
     ]
     provider = F.when(~F.col("has_aggregates"), F.col("first_provider")).alias(PROVIDER_TARGET)
     return (grouped.join(systems, "source_system")
-            .select(*SUMMARY_KEYS, *measures, provider, "period_date"))
+            .select(*SUMMARY_KEYS, *measures, provider, "period_month"))
 
 
 def summary_report(summary: DataFrame) -> DataFrame:

@@ -12,11 +12,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.operators.mapping import file_layouts
+from ledgerwise.operators.audit import file_audit, row_quality
+from ledgerwise.operators.mapping import audit_headers, file_layouts
 from ledgerwise.operators.reconcile import (reconcile_exact, reconcile_tolerance,
                                             with_match_key, DEFAULT_THRESHOLD)
 from ledgerwise.functions.amounts import parse_amount
-from ledgerwise.operators.standardize import layout_rows, standardize_detail
+from ledgerwise.operators.standardize import (filter_not_empty_counts, layout_rows,
+                                              standardize_detail)
 from ledgerwise.spec import MEASURE_TARGETS
 from ledgerwise.operators.summarize import reconcilable_summary, summarize
 from ledgerwise.sources.ledger import read_ledger
@@ -94,6 +96,21 @@ class BillingPlan:
                .select("c.raw").distinct())
         return raw.select("raw", parse_amount(F.col("raw")).alias("value"))
 
+    def file_audit(self) -> DataFrame:
+        """Per current eligible file: status, rows, missing headers and unusable cells."""
+        quality = row_quality(self.layouts, self.tables.export_rows, self.source_rows)
+        return file_audit(self.current, audit_headers(self.current, self.spec), quality)
+
+    def not_empty_counts(self) -> DataFrame:
+        """Per system with not-empty headers: rows in and rows the condition drops."""
+        with_ne = (self.spec.header_rows().where(F.col("not_empty"))
+                   .select(F.col("system_code").alias("source_system")).distinct())
+        counts = filter_not_empty_counts(self.layouts, self.tables.export_rows)
+        zero = F.lit(0).cast("long")
+        return (with_ne.join(counts, "source_system", "left")
+                .select("source_system", F.coalesce("rows_in", zero).alias("rows_in"),
+                        F.coalesce("rows_dropped", zero).alias("rows_dropped")))
+
     def exact(self) -> DataFrame:
         return reconcile_exact(self.keyed, self.ledger)
 

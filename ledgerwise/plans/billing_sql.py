@@ -339,3 +339,300 @@ LEDGER_SQL = BILLING_BASE_CTES + " SELECT * FROM ledger"
 
 PERIOD_COLUMNS_SQL = BILLING_BASE_CTES + """
 SELECT system_code AS source_system, period_column FROM systems"""
+
+_REPORT = BILLING_BASE_CTES + tolerance_report_cte()
+
+_MAX_PERC = "greatest(EngageDiffCharges_Perc, EngageDiffPayments_Perc, EngageDiffAdjustments_Perc)"
+
+LEDGER_VALIDATION_SQL = BILLING_BASE_CTES + """
+SELECT e.entry_id, e.matchkey,
+       (SELECT count(*) FROM ledger_entries x WHERE x.matchkey IS NOT DISTINCT FROM e.matchkey) AS key_count,
+       CAST((e.engage_charges IS NULL)::INT + (e.engage_payments IS NULL)::INT
+            + (e.engage_adjustments IS NULL)::INT AS INTEGER) AS blank_measures,
+       (SELECT count(*) FROM keyed k WHERE k.Concat_Key = e.matchkey) AS summary_rows
+FROM ledger_entries e"""
+
+LEDGER_ONLY_KEYS_SQL = BILLING_BASE_CTES + """
+SELECT entry_id, matchkey, engage_charges, engage_payments, engage_adjustments
+FROM ledger_entries e
+WHERE e.matchkey IS NULL OR NOT EXISTS (SELECT 1 FROM keyed k WHERE k.Concat_Key = e.matchkey)"""
+
+DUPLICATE_LEDGER_KEYS_SQL = """
+SELECT matchkey, count(*) AS n_rows, list(entry_id ORDER BY entry_id) AS entry_ids,
+       count(DISTINCT (engage_charges, engage_payments, engage_adjustments)) = 1 AS same_amounts
+FROM ledger_entries WHERE matchkey IS NOT NULL
+GROUP BY matchkey HAVING count(*) >= 2"""
+
+LATEST_LEDGER_LINES_SQL = """
+SELECT matchkey, entry_id, engage_charges, engage_payments, engage_adjustments, loaded_at, n_loads
+FROM (SELECT *, row_number() OVER (PARTITION BY matchkey ORDER BY loaded_at DESC, entry_id DESC) AS rn,
+             count(*) OVER (PARTITION BY matchkey) AS n_loads
+      FROM ledger_entries WHERE matchkey IS NOT NULL) WHERE rn = 1"""
+
+NEAR_MISS_KEYS_SQL = BILLING_BASE_CTES + """
+SELECT k.source_system, k.Concat_Key, e.entry_id, e.matchkey
+FROM keyed k JOIN ledger_entries e
+  ON lower(regexp_replace(k.Concat_Key, '\\s+', '', 'g')) = lower(regexp_replace(e.matchkey, '\\s+', '', 'g'))
+WHERE k.Concat_Key <> e.matchkey"""
+
+VERDICT_COUNTS_SQL = _REPORT + """
+SELECT source_system, period, count(*) AS rows,
+       count(*) FILTER (WHERE Match_Status = 'Match') AS matches,
+       count(*) FILTER (WHERE Match_Status = 'Mismatch') AS mismatches,
+       count(*) FILTER (WHERE NOT has_ledger_row) AS no_ledger,
+       count(*) FILTER (WHERE isinf(EngageDiffCharges_Perc) OR isinf(EngageDiffPayments_Perc)
+                        OR isinf(EngageDiffAdjustments_Perc)) AS infinite
+FROM report GROUP BY source_system, period"""
+
+TOP_VARIANCES_SQL = _REPORT + """
+SELECT * FROM (
+  SELECT source_system,
+         CAST(row_number() OVER (PARTITION BY source_system
+              ORDER BY abs(EngageDiffCharges) DESC, practice, period, entry_id NULLS FIRST) AS INTEGER) AS rank,
+         practice, period, entry_id, EngageDiffCharges
+  FROM report WHERE EngageDiffCharges IS NOT NULL) WHERE rank <= 20"""
+
+PRACTICE_IN_MANY_SYSTEMS_SQL = BILLING_BASE_CTES + """
+SELECT practice, period, list(source_system ORDER BY config_rank) AS systems,
+       CAST(sum(MTDcharges) AS DECIMAL(38,4)) AS charges_sum
+FROM keyed GROUP BY practice, period HAVING count(*) >= 2"""
+
+THRESHOLD_SWEEP_SQL = _REPORT + f"""
+SELECT t.threshold, count(*) FILTER (WHERE {_MAX_PERC} <= t.threshold) AS matches,
+       count(*) FILTER (WHERE NOT ({_MAX_PERC} <= t.threshold)) AS mismatches
+FROM report, (SELECT unnest([0.0, 5.0, 10.0, 25.0, 50.0, 100.0]) AS threshold) t
+GROUP BY t.threshold"""
+
+MISSING_EXPORT_MONTHS_SQL = BILLING_BASE_CTES + f"""
+, grid AS (
+  SELECT DISTINCT k.source_system, k.practice, {_label_sql('m.d', 's.period_format')} AS period
+  FROM keyed k JOIN systems s ON s.system_code = k.source_system,
+       (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS d) m
+)
+SELECT g.source_system, g.practice, g.period FROM grid g
+WHERE EXISTS (SELECT 1 FROM ledger_entries e WHERE e.matchkey = g.practice || '_' || g.period)
+  AND NOT EXISTS (SELECT 1 FROM keyed k WHERE k.source_system = g.source_system
+                  AND k.practice = g.practice AND k.period = g.period)"""
+
+CUMULATIVE_VARIANCE_SQL = BILLING_BASE_CTES + """
+, diffs AS (
+  SELECT k.source_system, k.practice, k.period, k.period_date,
+         CAST(k.MTDcharges - coalesce((SELECT sum(coalesce(l.Engage_Charges, 0)) FROM ledger l
+                                       WHERE l.Matchkey = k.Concat_Key), 0) AS DECIMAL(38,4)) AS month_diff
+  FROM keyed k
+)
+SELECT source_system, practice, period, month_diff,
+       CAST(sum(month_diff) OVER (PARTITION BY source_system, practice
+            ORDER BY date_trunc('month', period_date), period
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,4)) AS cum_diff
+FROM diffs"""
+
+SYSTEM_TOTALS_SQL = BILLING_BASE_CTES + """
+SELECT source_system, period, count(*) AS practices,
+       CAST(sum(MTDcharges) AS DECIMAL(38,4)) AS MTDcharges,
+       CAST(sum(MTDpayments) AS DECIMAL(38,4)) AS MTDpayments,
+       CAST(sum(EngageAdjustments) AS DECIMAL(38,4)) AS EngageAdjustments
+FROM summary GROUP BY source_system, period"""
+
+PRACTICE_PERIOD_COVERAGE_SQL = _REPORT + """
+SELECT source_system, practice, count(DISTINCT period) AS periods,
+       count(DISTINCT period) FILTER (WHERE has_ledger_row) AS matched_periods,
+       arg_min(period, (date_trunc('month', period_date), period)) AS first_period,
+       arg_max(period, (date_trunc('month', period_date), period)) AS last_period
+FROM report GROUP BY source_system, practice"""
+
+STRICT_VS_DEFAULT_SQL = (BILLING_BASE_CTES + tolerance_report_cte() + tolerance_report_cte(strict=True, name="strict")
+                         + """
+SELECT d.source_system, d.practice, d.period, d.entry_id,
+       CASE WHEN NOT d.has_ledger_row THEN 'no_ledger_row'
+            WHEN d.Engage_Charges IS NULL OR d.Engage_Payments IS NULL OR d.Engage_Adjustments IS NULL
+            THEN 'blank_ledger_value' ELSE 'negative_total' END AS reason
+FROM report d JOIN strict s ON s.source_system = d.source_system AND s.practice = d.practice
+     AND s.period = d.period AND s.entry_id IS NOT DISTINCT FROM d.entry_id
+WHERE d.Match_Status = 'Match' AND s.Match_Status = 'Mismatch'""")
+
+EXACT_VS_TOLERANCE_SQL = BILLING_BASE_CTES + EXACT_REPORT_CTE + tolerance_report_cte() + f"""
+SELECT x.source_system, x.Concat_Key, x.entry_id, {_MAX_PERC} AS max_perc
+FROM exact_report x JOIN report r ON r.source_system = x.source_system
+     AND r.Concat_Key = x.Concat_Key AND r.entry_id = x.entry_id
+WHERE x.Match_Status = 'Mismatch' AND r.Match_Status = 'Match'"""
+
+PROVIDER_TOTALS_SQL = BILLING_BASE_CTES + f"""
+SELECT d.source_system, d.practice, d.period, {_strip('d.DBPracticeName')} AS provider,
+       count(*) AS rows, CAST(coalesce(sum(d.MTDcharges), 0) AS DECIMAL(38,4)) AS MTDcharges
+FROM detail d JOIN systems s ON s.system_code = d.source_system
+WHERE d.period IS NOT NULL AND list_contains(s.targets, 'DBPracticeName')
+GROUP BY ALL"""
+
+MONTH_OVER_MONTH_SQL = BILLING_BASE_CTES + """
+SELECT a.source_system, a.practice, a.period, a.MTDcharges, b.MTDcharges AS prev_charges,
+       CAST(a.MTDcharges - b.MTDcharges AS DECIMAL(38,4)) AS change
+FROM summary a LEFT JOIN summary b ON b.source_system = a.source_system AND b.practice = a.practice
+     AND date_trunc('month', b.period_date) = date_trunc('month', a.period_date) - INTERVAL 1 MONTH
+     AND b.MTDcharges IS NOT NULL
+WHERE a.MTDcharges IS NOT NULL"""
+
+MISMATCH_STREAKS_SQL = _REPORT + """
+, failing AS (
+  SELECT source_system, practice, period, date_trunc('month', min(period_date)) AS m
+  FROM report GROUP BY source_system, practice, period
+  HAVING bool_or(Match_Status = 'Mismatch')
+),
+islands AS (
+  SELECT *, (year(m) * 12 + month(m)) - row_number() OVER (PARTITION BY source_system, practice ORDER BY m) AS grp
+  FROM failing
+),
+runs AS (
+  SELECT source_system, practice, grp, count(*) AS length, min(m) AS start_m, arg_min(period, m) AS start
+  FROM islands GROUP BY ALL
+)
+SELECT source_system, practice, CAST(max(length) AS INTEGER) AS longest_streak,
+       arg_min(start, (-length, start_m)) AS streak_start
+FROM runs GROUP BY source_system, practice"""
+
+UNRECONCILED_PRACTICES_SQL = _REPORT + """
+SELECT source_system, practice, count(DISTINCT period) AS periods
+FROM report GROUP BY source_system, practice HAVING NOT bool_or(has_ledger_row)"""
+
+SUMMARY_VS_LEDGER_SQL = _REPORT + """
+SELECT source_system, count(*) AS rows,
+       CAST(coalesce(sum(MTDcharges) FILTER (WHERE has_ledger_row), 0) AS DECIMAL(38,4)) AS summary_charges,
+       CAST(coalesce(sum(coalesce(Engage_Charges, 0)) FILTER (WHERE has_ledger_row), 0) AS DECIMAL(38,4)) AS ledger_charges,
+       CAST(coalesce(sum(MTDcharges) FILTER (WHERE has_ledger_row), 0)
+            - coalesce(sum(coalesce(Engage_Charges, 0)) FILTER (WHERE has_ledger_row), 0) AS DECIMAL(38,4)) AS net_diff
+FROM report GROUP BY source_system"""
+
+ORDERED_REPORT_SQL = _REPORT + """
+SELECT row_number() OVER (ORDER BY config_rank, practice, period, entry_id NULLS FIRST) AS ordinal,
+       source_system, practice, period, entry_id
+FROM report"""
+
+LATE_DELIVERIES_SQL = BILLING_BASE_CTES + """
+SELECT * FROM (
+  SELECT c.file_id, c.file_path, c.modified_at, strftime(min(d.period_date), '%Y-%m') AS earliest_period,
+         CAST((year(c.modified_at) * 12 + month(c.modified_at))
+              - (year(min(d.period_date)) * 12 + month(min(d.period_date))) AS INTEGER) AS lag_months
+  FROM current_files c JOIN detail d ON d.file_id = c.file_id
+  WHERE d.period IS NOT NULL GROUP BY c.file_id, c.file_path, c.modified_at)
+WHERE lag_months >= 2"""
+
+REVIEW_OUTCOME_RATES_SQL = """
+SELECT cause, count(*) AS reviews, count(DISTINCT matchkey) AS keys,
+       count(*) / (SELECT count(*) FROM review_notes) AS share, count(note) AS with_note
+FROM review_notes GROUP BY cause"""
+
+REVIEW_BACKLOG_SQL = _REPORT + f"""
+SELECT row_number() OVER (ORDER BY {_MAX_PERC} DESC, source_system, Concat_Key, entry_id NULLS FIRST) AS rank,
+       source_system, Concat_Key, entry_id, {_MAX_PERC} AS max_perc
+FROM report r WHERE Match_Status = 'Mismatch'
+  AND NOT EXISTS (SELECT 1 FROM review_notes n WHERE n.matchkey = r.Concat_Key)"""
+
+RESTATED_FILES_SQL = BILLING_BASE_CTES + """
+, deliveries AS (
+  SELECT DISTINCT file_path, file_id, modified_at FROM selected
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY modified_at DESC, file_id DESC) AS rn
+  FROM deliveries
+),
+row_counts AS (SELECT file_id, count(*) AS n FROM sheet_rows GROUP BY file_id)
+SELECT a.file_path, a.file_id, a.modified_at, coalesce(ra.n, 0) AS rows,
+       b.file_id AS prev_file_id, b.modified_at AS prev_modified_at, coalesce(rb.n, 0) AS prev_rows
+FROM ordered a JOIN ordered b ON b.file_path = a.file_path AND b.rn = 2
+LEFT JOIN row_counts ra ON ra.file_id = a.file_id LEFT JOIN row_counts rb ON rb.file_id = b.file_id
+WHERE a.rn = 1"""
+
+SPEC_PROBLEMS_SQL = BILLING_BASE_CTES + """
+, problems AS (
+  SELECT system_code, 'no_files' AS problem FROM systems s
+  WHERE NOT EXISTS (SELECT 1 FROM selected f WHERE f.source_system = s.system_code)
+  UNION ALL SELECT system_code, 'no_period' FROM systems WHERE period_column IS NULL
+  UNION ALL SELECT system_code, 'measures_unmapped' FROM systems
+  WHERE NOT (list_contains(targets, 'MTDcharges') AND list_contains(targets, 'MTDpayments')
+             AND list_contains(targets, 'EngageAdjustments'))
+  UNION ALL SELECT DISTINCT h.system_code, 'unknown_aggregate' FROM header_maps h
+  JOIN source_systems s USING (system_code)
+  WHERE h.aggregate IS NOT NULL AND h.aggregate NOT IN ('sum', 'prod', 'mean', 'median', 'min', 'max',
+        'count', 'size', 'nunique', 'std', 'var', 'first', 'last')
+  UNION ALL SELECT system_code, 'bad_period_format' FROM systems
+  WHERE regexp_matches(period_format, '%([^YymdBb]|$)')
+)
+SELECT * FROM problems"""
+
+FILE_AUDIT_SQL = BILLING_BASE_CTES + f"""
+, all_rows AS (
+  SELECT r.file_id, r.row_no,
+         {" + ".join(f"CASE WHEN l.pos_{c} IS NOT NULL AND NOT {_blank(f'r.cells[l.pos_{c}]')} AND {_amount_sql(f'r.cells[l.pos_{c}]')} IS NULL THEN 1 ELSE 0 END" for _, c in _MEASURES)} AS bad,
+         {_label_sql(_period_date_sql("CASE WHEN l.period_column = 'Month' THEN replace(" + _strip('r.cells[l.pos_period]') + ", '_', '-') ELSE " + _strip('r.cells[l.pos_period]') + " END"), 'l.period_format')} IS NULL AS no_period
+  FROM sheet_rows r JOIN layout l ON l.file_id = r.file_id
+),
+quality AS (
+  SELECT file_id, count(*) AS rows_read, count(*) FILTER (WHERE no_period) AS bad_periods,
+         sum(bad) AS bad_amounts FROM all_rows GROUP BY file_id
+),
+missing AS (
+  SELECT c.file_id, coalesce((SELECT list(h.source_header ORDER BY h.map_order) FROM spec h
+                 WHERE h.system_code = c.source_system
+                   AND NOT EXISTS (SELECT 1 FROM mapped m WHERE m.file_id = c.file_id
+                                   AND m.map_order = h.map_order)), []) AS missing_headers
+  FROM current_files c WHERE c.readable
+),
+file_audit AS (
+  SELECT c.file_id, c.file_path, c.source_system, c.practice,
+         CASE WHEN c.readable THEN 'read' ELSE 'quarantined' END AS status,
+         coalesce(q.rows_read, 0) AS rows_read, m.missing_headers,
+         coalesce(q.bad_periods, 0) AS bad_periods, CAST(coalesce(q.bad_amounts, 0) AS BIGINT) AS bad_amounts,
+         c.replaced
+  FROM current_files c LEFT JOIN quality q USING (file_id) LEFT JOIN missing m USING (file_id)
+)
+"""
+
+FILE_AUDIT_REPORT_SQL = FILE_AUDIT_SQL + """
+SELECT file_id, file_path, source_system, practice, status, rows_read, missing_headers,
+       bad_periods, bad_amounts FROM file_audit"""
+
+DATA_QUALITY_SQL = FILE_AUDIT_SQL + """
+SELECT s.system_code AS source_system,
+       count(a.file_id) FILTER (WHERE a.status = 'read') AS files_read,
+       count(a.file_id) FILTER (WHERE a.status = 'quarantined') AS files_quarantined,
+       CAST(coalesce(sum(a.rows_read), 0) AS BIGINT) AS rows_read,
+       CAST(coalesce(sum(a.bad_periods), 0) AS BIGINT) AS rows_no_period,
+       CAST(coalesce(sum(a.bad_amounts), 0) AS BIGINT) AS bad_amounts,
+       CAST(coalesce(sum(a.replaced), 0) AS BIGINT) AS replaced_deliveries
+FROM source_systems s LEFT JOIN file_audit a ON a.source_system = s.system_code
+GROUP BY s.system_code"""
+
+PARSED_AMOUNTS_SQL = BILLING_BASE_CTES + f"""
+SELECT DISTINCT raw, {_amount_sql('raw')} AS value FROM (
+""" + "\nUNION ALL\n".join(
+    f"  SELECT r.cells[l.pos_{c}] AS raw FROM sheet_rows r JOIN layout l ON l.file_id = r.file_id "
+    f"WHERE l.pos_{c} IS NOT NULL" for _, c in _MEASURES) + ")"
+
+PERIOD_LABELS_SQL = BILLING_BASE_CTES + f"""
+SELECT DISTINCT l.source_system, r.cells[l.pos_period] AS raw,
+       {_label_sql(_period_date_sql("CASE WHEN l.period_column = 'Month' THEN replace(" + _strip('r.cells[l.pos_period]') + ", '_', '-') ELSE " + _strip('r.cells[l.pos_period]') + " END"), 'l.period_format')} AS label
+FROM sheet_rows r JOIN layout l ON l.file_id = r.file_id"""
+
+NOT_EMPTY_COUNTS_SQL = BILLING_BASE_CTES + f"""
+, ne_systems AS (SELECT DISTINCT system_code FROM spec WHERE not_empty),
+row_flags AS (
+  SELECT l.source_system, r.file_id, r.row_no,
+         EXISTS (SELECT 1 FROM ne_checks n WHERE n.file_id = r.file_id
+                 AND (n.col_no IS NULL OR {_blank('r.cells[n.col_no]')})) AS dropped
+  FROM sheet_rows r JOIN layout l ON l.file_id = r.file_id
+)
+SELECT s.system_code AS source_system, count(f.file_id) AS rows_in,
+       count(f.file_id) FILTER (WHERE f.dropped) AS rows_dropped
+FROM ne_systems s LEFT JOIN row_flags f ON f.source_system = s.system_code
+GROUP BY s.system_code"""
+
+NAMED_AGGREGATES_SQL = BILLING_BASE_CTES + """
+SELECT d.source_system, d.practice, d.period, count(*) AS n_rows, count(d.MTDcharges) AS n_values,
+       count(DISTINCT d.MTDcharges) AS n_distinct, CAST(avg(d.MTDcharges) AS DOUBLE) AS mean,
+       CAST(median(d.MTDcharges) AS DOUBLE) AS median, min(d.MTDcharges) AS min, max(d.MTDcharges) AS max,
+       stddev_samp(CAST(d.MTDcharges AS DOUBLE)) AS std, var_samp(CAST(d.MTDcharges AS DOUBLE)) AS var,
+       arg_min(d.MTDcharges, (d.file_path, d.row_no)) FILTER (WHERE d.MTDcharges IS NOT NULL) AS first,
+       arg_max(d.MTDcharges, (d.file_path, d.row_no)) FILTER (WHERE d.MTDcharges IS NOT NULL) AS last
+FROM detail d JOIN systems s ON s.system_code = d.source_system
+WHERE d.period IS NOT NULL AND list_contains(s.targets, 'MTDcharges')
+GROUP BY d.source_system, d.practice, d.period"""

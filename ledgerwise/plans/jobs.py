@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.functions.amounts import parse_amount
-from ledgerwise.functions.periods import parse_period, period_label
+from ledgerwise.functions.verdicts import variance_percent
+from ledgerwise.operators import audit as audits
+from ledgerwise.operators import ledger_checks as checks
+from ledgerwise.operators import reports, sketches
 from ledgerwise.operators.mapping import (audit_headers as audit_file_headers,
                                           header_collisions as find_header_collisions,
                                           map_columns as match_columns,
                                           normalize_headers as normalized_file_headers)
-from ledgerwise.operators.reconcile import exact_report, wide_report
+from ledgerwise.operators.reconcile import BILLING_MEASURES, exact_report, wide_report
 from ledgerwise.operators.standardize import detail_report
+from ledgerwise.operators.summarize import aggregate_named_functions as named_aggregates
 from ledgerwise.operators.summarize import summary_report
 from ledgerwise.plans.billing import BillingPlan
 from ledgerwise.sources.cells import first_sheet_cells as workbook_cells
@@ -26,8 +29,10 @@ from ledgerwise.sources.cells import read_delimited_rows as delimited_cells
 from ledgerwise.sources.ledger import read_ledger as ledger_lines
 from ledgerwise.sources.tables import read_tables
 from ledgerwise.sources.tree import quarantine_unreadable_files as unreadable_files
+from ledgerwise.sources.tree import restated_file_changes as restated_files
 from ledgerwise.sources.tree import tree_paths
-from ledgerwise.spec import MEASURE_COLUMNS, MEASURE_TARGETS, resolve_period as period_columns
+from ledgerwise.spec import resolve_period as period_columns
+from ledgerwise.spec import spec_validation as validate_spec
 
 
 def plan_for(spark: SparkSession, tables_dir: str) -> BillingPlan:
@@ -143,3 +148,201 @@ def reconcile_strict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger under the report column names."""
     return ledger_lines(read_tables(spark, tables_dir).ledger_entries)
+
+
+# -- ledger checks -----------------------------------------------------------
+
+def ledger_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger line: duplicated keys, blank amounts, summary rows it matches."""
+    plan = plan_for(spark, tables_dir)
+    return checks.ledger_validation(plan.tables.ledger_entries, plan.keyed)
+
+
+def ledger_only_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger lines that no standardized summary row reaches."""
+    plan = plan_for(spark, tables_dir)
+    return checks.ledger_only_keys(plan.tables.ledger_entries, plan.keyed)
+
+
+def duplicate_ledger_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger keys loaded more than once."""
+    return checks.duplicate_ledger_keys(read_tables(spark, tables_dir).ledger_entries)
+
+
+def ledger_latest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ledger key's latest line."""
+    return checks.ledger_latest_lines(read_tables(spark, tables_dir).ledger_entries)
+
+
+def near_miss_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger keys that differ from a summary key only by case or white space."""
+    plan = plan_for(spark, tables_dir)
+    return checks.near_miss_keys(plan.tables.ledger_entries, plan.keyed)
+
+
+# -- analyst reports -----------------------------------------------------------
+
+def verdict_counts_by_system_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconciliation outcomes per system and period."""
+    return reports.verdict_counts(plan_for(spark, tables_dir).tolerance())
+
+
+def top_variances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per system, the 20 practice-months with the largest charges variance."""
+    return reports.top_variances(plan_for(spark, tables_dir).tolerance(), k=20)
+
+
+def practice_in_many_systems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Practice-months exported by more than one system."""
+    return reports.practice_in_many_systems(plan_for(spark, tables_dir).keyed)
+
+
+def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches and mismatches for thresholds 0, 5, 10, 25, 50 and 100."""
+    return reports.threshold_sweep(plan_for(spark, tables_dir).tolerance())
+
+
+def missing_export_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months the ledger has for a practice but its exports lack."""
+    plan = plan_for(spark, tables_dir)
+    return reports.missing_export_months(plan.keyed, plan.tables.ledger_entries)
+
+
+def cumulative_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running charges difference per practice across months."""
+    plan = plan_for(spark, tables_dir)
+    return reports.cumulative_variance(plan.keyed, plan.ledger)
+
+
+def system_totals_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per system and period, the totals across practices."""
+    return reports.system_totals_by_month(plan_for(spark, tables_dir).summary)
+
+
+def practice_period_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per system and practice, months exported and months matched."""
+    return reports.practice_period_coverage(plan_for(spark, tables_dir).tolerance())
+
+
+def strict_vs_default_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that pass the default tolerance test but fail the strict one."""
+    report = plan_for(spark, tables_dir).tolerance()
+    strict = {m.percent: variance_percent(F.col(m.diff), F.col(m.source), strict=True)
+              for m in BILLING_MEASURES}
+    return reports.strict_vs_default(report, strict)
+
+
+def exact_vs_tolerance_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact mismatches that pass the tolerance test."""
+    return reports.exact_vs_tolerance(plan_for(spark, tables_dir).tolerance())
+
+
+def provider_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges per system, practice, period and provider name."""
+    plan = plan_for(spark, tables_dir)
+    return reports.provider_totals(plan.detail, plan.spec.systems())
+
+
+def month_over_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each practice's charges against its previous calendar month."""
+    return reports.month_over_month_change(plan_for(spark, tables_dir).summary)
+
+
+def mismatch_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of consecutive failing months per practice."""
+    return reports.mismatch_streaks(plan_for(spark, tables_dir).tolerance())
+
+
+def unreconciled_practices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Practices whose months never meet a ledger line."""
+    return reports.unreconciled_practices(plan_for(spark, tables_dir).tolerance())
+
+
+def summary_vs_ledger_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per system, grand totals of matched summary rows and ledger lines."""
+    return reports.summary_vs_ledger_totals(plan_for(spark, tables_dir).tolerance())
+
+
+def order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tolerance report numbered in spec, practice and period-text order."""
+    return reports.order_report(plan_for(spark, tables_dir).tolerance())
+
+
+def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current files carrying periods two or more months before their delivery."""
+    plan = plan_for(spark, tables_dir)
+    return reports.late_delivery_report(plan.detail, plan.current)
+
+
+def review_outcome_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analyst review outcomes per cause."""
+    return reports.review_outcome_rates(read_tables(spark, tables_dir).review_notes)
+
+
+def reviewed_mismatch_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mismatches no analyst has reviewed, largest percentage first."""
+    plan = plan_for(spark, tables_dir)
+    return reports.reviewed_mismatch_backlog(plan.tolerance(), plan.tables.review_notes)
+
+
+def restated_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths delivered again: newest delivery against the one it replaced."""
+    plan = plan_for(spark, tables_dir)
+    return restated_files(plan.selected, plan.tables.export_rows)
+
+
+# -- audits ------------------------------------------------------------------
+
+def file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current eligible file: status, rows read, missing headers, unusable cells."""
+    plan = plan_for(spark, tables_dir)
+    return plan.file_audit()
+
+
+def data_quality_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per system, how much of the raw export was unreadable or dropped."""
+    plan = plan_for(spark, tables_dir)
+    return audits.data_quality_by_system(plan.spec.systems(), plan.file_audit(), plan.current)
+
+
+def period_format_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per system, which written shapes its period cells use."""
+    plan = plan_for(spark, tables_dir)
+    return audits.period_format_inventory(plan.layouts, plan.tables.export_rows)
+
+
+def filter_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per system with not-empty headers, rows in and rows dropped."""
+    plan = plan_for(spark, tables_dir)
+    return plan.not_empty_counts()
+
+
+def spec_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Problems of each configured system's spec and folder."""
+    plan = plan_for(spark, tables_dir)
+    return validate_spec(plan.spec, plan.selected)
+
+
+# -- estimates -----------------------------------------------------------------
+
+def approx_distinct_practices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct practices per system and period."""
+    return sketches.approx_distinct_practices(plan_for(spark, tables_dir).detail)
+
+
+def approx_variance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated quantiles of charge variance percentages per system."""
+    return sketches.approx_variance_quantiles(plan_for(spark, tables_dir).tolerance())
+
+
+def approx_heavy_practices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Practices holding a large share of all source rows."""
+    return sketches.heavy_practices(plan_for(spark, tables_dir).detail)
+
+
+def aggregate_named_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every named aggregate over charges per system, practice and period."""
+    plan = plan_for(spark, tables_dir)
+    charged = (plan.spec.systems().where(F.array_contains("named_targets", "MTDcharges"))
+               .select(F.col("system_code").alias("source_system")))
+    return named_aggregates(plan.detail.join(charged, "source_system"))

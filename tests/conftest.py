@@ -30,3 +30,8 @@ def tiny_dir() -> str:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(data_root() / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return str(data_root() / "odd")
