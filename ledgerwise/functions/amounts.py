@@ -15,14 +15,18 @@ TOTAL_TYPE = "decimal(38,4)"
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
+def amount_from_text(text: Column) -> Column:
+    """Stripped cell text as ``decimal(18,4)`` (rounded half-up), or null when unreadable."""
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(AMOUNT_TYPE))
+
+
 def parse_amount(raw: Column) -> Column:
     """The cell as ``decimal(18,4)`` (rounded half-up), or null when unreadable.
 
     Thousands separators, parentheses, currency signs, ``NA``, ``-`` and blanks
     are rejected rather than guessed at.
     """
-    text = strip_ws(raw)
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(AMOUNT_TYPE))
+    return amount_from_text(strip_ws(raw))
 
 
 def is_bad_amount(raw: Column) -> Column:

@@ -23,26 +23,29 @@ MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug",
 STRFTIME_TO_SPARK = {"%Y": "yyyy", "%y": "yy", "%m": "MM", "%d": "dd",
                      "%B": "MMMM", "%b": "MMM"}
 
-# Accepted shapes, in the order they are tried: (name, regex over the whole
-# text, which groups hold year / month / day / hour / minute / second, and
-# whether the month is written as a name).
+# Accepted shapes, in the order they are tried: name, regex over the whole
+# text, and where year / month / day / hour / minute / second sit among the
+# parts of the text split at '-', '/', ' ' and ':' (``name`` marks a month
+# written as a full name or a three-letter abbreviation).
 _FORMS = (
-    ("Y-M-D", r"^(\d{4})-(\d{1,2})-(\d{1,2})$", dict(y=1, m=2, d=3)),
-    ("Y-M-D H:mm:ss", r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2}):(\d{2})$",
+    ("Y-M-D", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", dict(y=1, m=2, d=3)),
+    ("Y-M-D H:mm:ss", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$",
      dict(y=1, m=2, d=3, hh=4, mi=5, ss=6)),
-    ("Y-M", r"^(\d{4})-(\d{1,2})$", dict(y=1, m=2)),
-    ("M/D/Y", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", dict(m=1, d=2, y=3)),
-    ("M/D/Y H:mm", r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$",
+    ("Y-M", r"^[0-9]{4}-[0-9]{1,2}$", dict(y=1, m=2)),
+    ("M/D/Y", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", dict(m=1, d=2, y=3)),
+    ("M/D/Y H:mm", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$",
      dict(m=1, d=2, y=3, hh=4, mi=5)),
-    ("MonthName-Y", r"^([A-Za-z]+)-(\d{4})$", dict(name=1, y=2, names="full")),
-    ("Mon-Y", r"^([A-Za-z]+)-(\d{4})$", dict(name=1, y=2, names="abbr")),
-    ("MonthName Y", r"^([A-Za-z]+) (\d{4})$", dict(name=1, y=2, names="full")),
-    ("Mon Y", r"^([A-Za-z]+) (\d{4})$", dict(name=1, y=2, names="abbr")),
-    ("M-Y", r"^(\d{1,2})-(\d{4})$", dict(m=1, y=2)),
+    ("MonthName-Y", r"^[A-Za-z]+-[0-9]{4}$", dict(name="full", y=2)),
+    ("Mon-Y", r"^[A-Za-z]+-[0-9]{4}$", dict(name="abbr", y=2)),
+    ("MonthName Y", r"^[A-Za-z]+ [0-9]{4}$", dict(name="full", y=2)),
+    ("Mon Y", r"^[A-Za-z]+ [0-9]{4}$", dict(name="abbr", y=2)),
+    ("M-Y", r"^[0-9]{1,2}-[0-9]{4}$", dict(m=1, y=2)),
 )
 
 FORM_NAMES = tuple(name for name, _, _ in _FORMS)
 
+_SPLIT = r"[-/ :]"
+
 
 def _month_lookup(names: tuple[str, ...]) -> Column:
     pairs = []
@@ -51,27 +54,40 @@ def _month_lookup(names: tuple[str, ...]) -> Column:
     return F.create_map(*pairs)
 
 
-def _form_date(text: Column, pattern: str, parts: dict) -> Column:
+def _days_in_month(y: Column, m: Column) -> Column:
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    return (F.when(m == 2, F.when(leap, 29).otherwise(28))
+            .when(m.isin(4, 6, 9, 11), 30)
+            .otherwise(31))
+
+
+def _valid_date(y: Column, m: Column, d: Column) -> Column:
+    """The date, or null when month or day is out of range (no exception)."""
+    ok_month = m.between(1, 12)
+    return F.when(ok_month, F.when(d.between(1, _days_in_month(y, m)), F.make_date(y, m, d)))
+
+
+def _form_date(text: Column, pieces: Column, pattern: str, parts: dict) -> Column:
     """The date the text denotes under one shape, or null."""
-    def grp(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
+    def part(i: int) -> Column:
+        return F.try_element_at(pieces, F.lit(i)).try_cast("int")
 
-    year = grp(parts["y"])
+    year = part(parts["y"])
     if "name" in parts:
-        names = MONTH_NAMES if parts["names"] == "full" else MONTH_ABBREVIATIONS
-        month = F.try_element_at(_month_lookup(names), F.lower(grp(parts["name"])))
+        names = MONTH_NAMES if parts["name"] == "full" else MONTH_ABBREVIATIONS
+        month = F.try_element_at(_month_lookup(names), F.lower(F.try_element_at(pieces, F.lit(1))))
     else:
-        month = grp(parts["m"]).try_cast("int")
-    day = grp(parts["d"]).try_cast("int") if "d" in parts else F.lit(1)
-    iso = F.format_string("%s-%02d-%02d", year, month, day)
-    date = F.try_to_date(iso, "yyyy-MM-dd")
+        month = part(parts["m"])
+    day = part(parts["d"]) if "d" in parts else F.lit(1)
+    date = _valid_date(year, month, day)
     if "hh" in parts:
-        ok = grp(parts["hh"]).try_cast("int") <= 23
-        ok = ok & (grp(parts["mi"]).try_cast("int") <= 59)
+        ok = (part(parts["hh"]) <= 23) & (part(parts["mi"]) <= 59)
         if "ss" in parts:
-            ok = ok & (grp(parts["ss"]).try_cast("int") <= 59)
+            ok = ok & (part(parts["ss"]) <= 59)
         date = F.when(ok, date)
-    return F.when(text.rlike(pattern) & month.isNotNull(), date)
+    if "name" in parts:
+        date = F.when(month.isNotNull(), date)
+    return F.when(text.rlike(pattern), date)
 
 
 def clean_period_text(raw: Column, month_column: Column | bool = False) -> Column:
@@ -82,24 +98,44 @@ def clean_period_text(raw: Column, month_column: Column | bool = False) -> Colum
     return F.when(month_column, F.translate(text, "_", "-")).otherwise(text)
 
 
-def parse_period(raw: Column, month_column: Column | bool = False) -> Column:
-    """The date of a period cell, trying each accepted shape in order."""
-    text = clean_period_text(raw, month_column)
-    return F.coalesce(*[_form_date(text, pattern, parts) for _, pattern, parts in _FORMS])
+def period_pieces(text: Column) -> Column:
+    """The parts of cleaned period text, split at '-', '/', ' ' and ':'."""
+    return F.split(text, _SPLIT)
 
 
-def period_form(raw: Column, month_column: Column | bool = False) -> Column:
+def date_of_period(text: Column, pieces: Column) -> Column:
+    """The date of cleaned period text, trying each accepted shape in order.
+
+    ``text`` and ``pieces`` should be columns computed once per row (see
+    :func:`clean_period_text` and :func:`period_pieces`), so that the cleaning
+    is not repeated inside every branch.
+    """
+    return F.coalesce(*[_form_date(text, pieces, pattern, parts) for _, pattern, parts in _FORMS])
+
+
+def form_of_period(raw: Column, text: Column, pieces: Column) -> Column:
     """Name of the first shape under which the cell is a valid date.
 
     ``blank`` for null or empty text, ``unreadable`` when no shape fits.
     """
-    text = clean_period_text(raw, month_column)
     out = F.when(raw.isNull() | (text == ""), F.lit("blank"))
     for name, pattern, parts in _FORMS:
-        out = out.when(_form_date(text, pattern, parts).isNotNull(), F.lit(name))
+        out = out.when(_form_date(text, pieces, pattern, parts).isNotNull(), F.lit(name))
     return out.otherwise(F.lit("unreadable"))
 
 
+def parse_period(raw: Column, month_column: Column | bool = False) -> Column:
+    """The date of a raw period cell (convenience form for small inputs)."""
+    text = clean_period_text(raw, month_column)
+    return date_of_period(text, period_pieces(text))
+
+
+def period_form(raw: Column, month_column: Column | bool = False) -> Column:
+    """Shape name of a raw period cell (convenience form for small inputs)."""
+    text = clean_period_text(raw, month_column)
+    return form_of_period(raw, text, period_pieces(text))
+
+
 def strftime_pattern(fmt: Column) -> Column:
     """Translate a strftime period format into a Spark datetime pattern.
 

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.amounts import is_bad_amount
-from ledgerwise.functions.periods import period_form
-from ledgerwise.operators.standardize import layout_rows
+from ledgerwise.functions.periods import clean_period_text, form_of_period, period_pieces
 from ledgerwise.spec import MEASURE_TARGETS
 
 
@@ -20,11 +19,11 @@ def _bad_amount_cells() -> Column:
     return n
 
 
-def row_quality(layouts: DataFrame, export_rows: DataFrame, source_rows: DataFrame) -> DataFrame:
+def row_quality(rows_with_layouts: DataFrame, source_rows: DataFrame) -> DataFrame:
     """Per file: distinct sheet-1 rows, rows without a period label, unreadable amount cells."""
-    bad_amounts = (layout_rows(layouts, export_rows)
+    bad_amounts = (rows_with_layouts
                    .select("file_id", "row_no", _bad_amount_cells().alias("_bad"))
-                   .dropDuplicates(["file_id", "row_no"]))
+                   .distinct())
     periods = source_rows.select("file_id", "row_no", F.col("period").isNull().cast("int").alias("_no_period"))
     return (bad_amounts.join(periods, ["file_id", "row_no"])
             .groupBy("file_id")
@@ -64,12 +63,15 @@ def data_quality_by_system(systems: DataFrame, audit: DataFrame, current: DataFr
             .select("source_system", *[F.coalesce(F.col(c).cast("long"), zero).alias(c) for c in cols]))
 
 
-def period_format_inventory(layouts: DataFrame, export_rows: DataFrame) -> DataFrame:
+def period_format_inventory(rows_with_layouts: DataFrame) -> DataFrame:
     """Per system, how many current source rows write their period in each shape."""
-    rows = layout_rows(layouts, export_rows)
-    cell = F.try_element_at(F.col("cells"), F.col("pos_period"))
-    return (rows.select("file_id", "row_no", "source_system",
-                        period_form(cell, F.coalesce(F.col("period_is_month"), F.lit(False))).alias("form"))
-            .dropDuplicates(["file_id", "row_no"])
+    rows = rows_with_layouts
+    raw = rows.select("file_id", "row_no", "source_system",
+                      F.try_element_at(F.col("cells"), F.col("pos_period")).alias("_raw"), "period_is_month")
+    text = raw.select("*", clean_period_text(F.col("_raw"), F.col("period_is_month")).alias("_text"))
+    pieces = text.select("*", period_pieces(F.col("_text")).alias("_pieces"))
+    return (pieces.select("file_id", "row_no", "source_system",
+                          form_of_period(F.col("_raw"), F.col("_text"), F.col("_pieces")).alias("form"))
+            .distinct()
             .groupBy("source_system", "form")
             .agg(F.count("*").alias("rows")))

@@ -1,0 +1,32 @@
+"""Join strategy for a side whose size grows with the data.
+
+Per-file tables (one row per delivered file) are far smaller than the row
+tables they describe, but they still grow with the data. They are broadcast
+only after their row count is checked against a bound; beyond it the join is a
+sort-merge join, which adaptive execution splits when one key is hot. Either
+way the large side is never the one broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Per-file rows broadcast at most (a few hundred bytes each).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def sized_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Cache the smaller side, count it, and say whether it may be broadcast.
+
+    The cache is recomputed from lineage if an executor is lost.
+    """
+    cached = small.cache()
+    return cached, cached.count() <= max_rows
+
+
+def join_sized(big: DataFrame, small: DataFrame, on, broadcast_small: bool, how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``small``: broadcast when allowed, else a sort-merge join."""
+    if broadcast_small:
+        return big.join(F.broadcast(small), on, how)
+    return big.hint("merge").join(small.hint("merge"), on, how)

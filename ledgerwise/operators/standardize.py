@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.functions.amounts import TOTAL_TYPE, parse_amount
-from ledgerwise.functions.periods import parse_period, period_label
-from ledgerwise.functions.text import is_blank
+from ledgerwise.functions.amounts import TOTAL_TYPE, amount_from_text
+from ledgerwise.functions.periods import clean_period_text, date_of_period, period_label, period_pieces
+from ledgerwise.functions.text import is_blank, strip_ws
+from ledgerwise.operators.sizing import join_sized, sized_side
 from ledgerwise.spec import MEASURE_COLUMNS, MEASURE_TARGETS, PROVIDER_TARGET
 
 DETAIL_COLUMNS = (["file_id", "row_no", "source_system", "practice", "period"]
@@ -33,37 +34,59 @@ def passes_not_empty(cells: Column | None = None) -> Column:
         "ne_positions", lambda p: ~is_blank(F.try_element_at(cells, p)))
 
 
-def layout_rows(layouts: DataFrame, export_rows: DataFrame) -> DataFrame:
-    """Sheet-1 rows of current readable files joined with their layout."""
+def layout_rows(layouts: DataFrame, export_rows: DataFrame, broadcast_layouts: bool | None = None) -> DataFrame:
+    """Sheet-1 rows of current readable files joined with their layout.
+
+    ``broadcast_layouts`` says whether the per-file layouts fit a broadcast
+    (see ``ledgerwise.operators.sizing``); when not given it is checked here.
+    """
     files = layouts.where(F.col("readable"))
+    if broadcast_layouts is None:
+        files, broadcast_layouts = sized_side(files)
     rows = export_rows.where(F.col("sheet_no") == 1).select("file_id", "row_no", "cells")
-    return rows.join(files, "file_id")
+    return join_sized(rows, files, "file_id", broadcast_layouts)
 
 
 def standardize_detail(layouts: DataFrame, export_rows: DataFrame,
-                       apply_not_empty: bool = True) -> DataFrame:
+                       apply_not_empty: bool = True, broadcast_layouts: bool | None = None) -> DataFrame:
     """Standardized detail rows of all current files, whole-row repeats once.
 
     Besides :data:`DETAIL_COLUMNS` the result carries ``file_path``,
-    ``period_date`` (first day of the period, for calendar order), ``raw_period``
-    and ``period_is_month``, which later steps use.
+    ``period_date`` (the parsed date, for calendar order), ``raw_period`` and
+    ``period_is_month``, which later steps use.
+
+    Only the mapped cells leave the join, so the de-duplication shuffle
+    carries short texts, not whole rows with long notes. Copies of a row are
+    equal cell for cell, so a whole-row ``distinct`` (a hash aggregate with
+    map-side combining) removes them; parsing runs after that shuffle, once per
+    distinct row and spread over all shuffle partitions. The cleaned texts get
+    their own projection, so each is evaluated once per row rather than inside
+    every parsing branch.
     """
-    joined = layout_rows(layouts, export_rows)
+    joined = layout_rows(layouts, export_rows, broadcast_layouts)
     if apply_not_empty:
         joined = joined.where(passes_not_empty())
-    period_date = parse_period(_cell("pos_period"), F.col("period_is_month"))
-    measures = [parse_amount(_cell(f"pos_{t}")).cast(TOTAL_TYPE).alias(MEASURE_COLUMNS[t])
-                for t in MEASURE_TARGETS]
-    typed = joined.select(
-        "file_id", "row_no", "source_system", "practice", "file_path",
+    measure_cols = [MEASURE_COLUMNS[t] for t in MEASURE_TARGETS]
+    raw = joined.select(
+        "file_id", "row_no", "source_system", "practice", "file_path", "period_is_month", "spark_pattern",
         _cell("pos_period").alias("raw_period"),
-        "period_is_month",
+        *[_cell(f"pos_{t}").alias(f"_raw_{MEASURE_COLUMNS[t]}") for t in MEASURE_TARGETS],
+        _cell(f"pos_{PROVIDER_TARGET}").alias(PROVIDER_TARGET)).distinct()
+    cleaned = raw.select(
+        "*", clean_period_text(F.col("raw_period"), F.col("period_is_month")).alias("_ptext"),
+        *[strip_ws(F.col(f"_raw_{c}")).alias(f"_txt_{c}") for c in measure_cols])
+    split = cleaned.select("*", period_pieces(F.col("_ptext")).alias("_pieces"))
+    period_date = date_of_period(F.col("_ptext"), F.col("_pieces"))
+    typed = split.select(
+        "file_id", "row_no", "source_system", "practice", "file_path", "raw_period", "period_is_month",
         period_date.alias("period_date"),
-        period_label(period_date, F.col("spark_pattern")).alias("period"),
-        *measures,
-        _cell(f"pos_{PROVIDER_TARGET}").alias(PROVIDER_TARGET),
-    )
-    return typed.dropDuplicates(["file_id", "row_no"])
+        *[amount_from_text(F.col(f"_txt_{c}")).cast(TOTAL_TYPE).alias(c) for c in measure_cols],
+        PROVIDER_TARGET, "spark_pattern")
+    labelled = typed.select(
+        "file_id", "row_no", "source_system", "practice", "file_path", "raw_period", "period_is_month",
+        "period_date", period_label(F.col("period_date"), F.col("spark_pattern")).alias("period"),
+        *measure_cols, PROVIDER_TARGET)
+    return labelled
 
 
 def detail_report(detail: DataFrame) -> DataFrame:
@@ -71,9 +94,10 @@ def detail_report(detail: DataFrame) -> DataFrame:
     return detail.select(*DETAIL_COLUMNS)
 
 
-def filter_not_empty_counts(layouts: DataFrame, export_rows: DataFrame) -> DataFrame:
+def filter_not_empty_counts(layouts: DataFrame, export_rows: DataFrame,
+                            broadcast_layouts: bool | None = None) -> DataFrame:
     """Per system: current source rows, and rows the not-empty conditions drop."""
-    rows = (layout_rows(layouts, export_rows)
+    rows = (layout_rows(layouts, export_rows, broadcast_layouts)
             .select("source_system", "file_id", "row_no", (~passes_not_empty()).alias("dropped"))
             .dropDuplicates(["file_id", "row_no"]))
     return (rows.groupBy("source_system")

@@ -88,3 +88,15 @@ def aggregate_named_functions(detail: DataFrame, value: str = "MTDcharges") -> D
                  F.var_samp(v.cast("double")).alias("var"),
                  first_non_null(value, "file_path", "row_no").cast(TOTAL_TYPE).alias("first"),
                  last_non_null(value, "file_path", "row_no").cast(TOTAL_TYPE).alias("last")))
+
+
+def sum_by(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Decimal totals per key: each measure summed, 0 when all its values are null.
+
+    Rows with a null key are left out of the totals.
+    """
+    keyed = df
+    for k in keys:
+        keyed = keyed.where(F.col(k).isNotNull())
+    return keyed.groupBy(*keys).agg(
+        *[F.coalesce(F.sum(m), F.lit(0)).cast(TOTAL_TYPE).alias(m) for m in measures])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.operators.audit import file_audit, row_quality
 from ledgerwise.operators.mapping import audit_headers, file_layouts
+from ledgerwise.operators.sizing import sized_side
 from ledgerwise.operators.reconcile import (reconcile_exact, reconcile_tolerance,
                                             with_match_key, DEFAULT_THRESHOLD)
 from ledgerwise.functions.amounts import parse_amount
@@ -50,14 +51,28 @@ class BillingPlan:
         return latest_file_versions(self.selected)
 
     @cached_property
+    def _sized_layouts(self) -> tuple[DataFrame, bool]:
+        return sized_side(file_layouts(self.current, self.spec))
+
+    @property
     def layouts(self) -> DataFrame:
-        """Per current file: target positions, not-empty checks and system facts."""
-        return file_layouts(self.current, self.spec)
+        """Per current file: target positions, not-empty checks and system facts (cached)."""
+        return self._sized_layouts[0]
+
+    @property
+    def broadcast_layouts(self) -> bool:
+        """Whether the per-file layouts are small enough to broadcast."""
+        return self._sized_layouts[1]
+
+    def rows_with_layouts(self) -> DataFrame:
+        """Sheet-1 rows of current files joined with their layouts."""
+        return layout_rows(self.layouts, self.tables.export_rows, self.broadcast_layouts)
 
     @cached_property
     def detail(self) -> DataFrame:
         """Standardized detail rows of all current files."""
-        return standardize_detail(self.layouts, self.tables.export_rows)
+        return standardize_detail(self.layouts, self.tables.export_rows,
+                                  broadcast_layouts=self.broadcast_layouts)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -77,7 +92,8 @@ class BillingPlan:
     @cached_property
     def source_rows(self) -> DataFrame:
         """Typed rows of current files before the spec's not-empty conditions."""
-        return standardize_detail(self.layouts, self.tables.export_rows, apply_not_empty=False)
+        return standardize_detail(self.layouts, self.tables.export_rows, apply_not_empty=False,
+                                  broadcast_layouts=self.broadcast_layouts)
 
     def detail_labels(self) -> DataFrame:
         """Distinct raw period cells per system and their month labels."""
@@ -87,7 +103,7 @@ class BillingPlan:
 
     def amount_values(self) -> DataFrame:
         """Distinct raw measure cells of current source rows and their parsed values."""
-        rows = layout_rows(self.layouts, self.tables.export_rows)
+        rows = self.rows_with_layouts()
         cells = F.array(*[
             F.when(F.col(f"pos_{t}").isNotNull(),
                    F.struct(F.try_element_at(F.col("cells"), F.col(f"pos_{t}")).alias("raw")))
@@ -98,14 +114,14 @@ class BillingPlan:
 
     def file_audit(self) -> DataFrame:
         """Per current eligible file: status, rows, missing headers and unusable cells."""
-        quality = row_quality(self.layouts, self.tables.export_rows, self.source_rows)
+        quality = row_quality(self.rows_with_layouts(), self.source_rows)
         return file_audit(self.current, audit_headers(self.current, self.spec), quality)
 
     def not_empty_counts(self) -> DataFrame:
         """Per system with not-empty headers: rows in and rows the condition drops."""
         with_ne = (self.spec.header_rows().where(F.col("not_empty"))
                    .select(F.col("system_code").alias("source_system")).distinct())
-        counts = filter_not_empty_counts(self.layouts, self.tables.export_rows)
+        counts = filter_not_empty_counts(self.layouts, self.tables.export_rows, self.broadcast_layouts)
         zero = F.lit(0).cast("long")
         return (with_ne.join(counts, "source_system", "left")
                 .select("source_system", F.coalesce("rows_in", zero).alias("rows_in"),

@@ -308,7 +308,7 @@ def data_quality_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
 def period_format_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per system, which written shapes its period cells use."""
     plan = plan_for(spark, tables_dir)
-    return audits.period_format_inventory(plan.layouts, plan.tables.export_rows)
+    return audits.period_format_inventory(plan.rows_with_layouts())
 
 
 def filter_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def scan_source_tree(export_files: DataFrame, spec: Spec, root: str) -> DataFram
             .withColumn("practice", F.regexp_extract(path, pattern, 2))
             .withColumn("file_name", F.regexp_extract(path, pattern, 3))
             .join(systems, "source_system")
-            .dropDuplicates(["file_id"]))
+            .distinct())
 
 
 def tree_paths(scanned: DataFrame) -> DataFrame:
