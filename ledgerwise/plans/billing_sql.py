@@ -636,3 +636,6 @@ SELECT d.source_system, d.practice, d.period, count(*) AS n_rows, count(d.MTDcha
 FROM detail d JOIN systems s ON s.system_code = d.source_system
 WHERE d.period IS NOT NULL AND list_contains(s.targets, 'MTDcharges')
 GROUP BY d.source_system, d.practice, d.period"""
+
+QUARANTINE_ALERTS_SQL = BILLING_BASE_CTES + """
+SELECT DISTINCT file_id, file_path, modified_at FROM selected WHERE headers IS NULL"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +25,18 @@ class BillingTables:
     spark: SparkSession
     folder: str
     export_root: str = DEFAULT_EXPORT_ROOT
+    frames: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
+        """A table given as a DataFrame, else the Parquet file of that name."""
+        if name in self.frames:
+            return self.frames[name]
         return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 
+    def with_frames(self, **frames: DataFrame) -> "BillingTables":
+        """The same tables with some replaced by DataFrames (for example, arrived deliveries)."""
+        return BillingTables(self.spark, self.folder, self.export_root, {**self.frames, **frames})
+
     @cached_property
     def source_systems(self) -> DataFrame:
         return self.table("source_systems")

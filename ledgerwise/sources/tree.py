@@ -25,24 +25,25 @@ def _path_pattern(root: str) -> str:
     return "^" + re.sub(r"([\\^$.|?*+()\[\]{}])", r"\\\1", root.rstrip("/")) + "/([^/]+)/([^/]+)/([^/]+)$"
 
 
-def scan_source_tree(export_files: DataFrame, spec: Spec, root: str) -> DataFrame:
+def scan_source_tree(export_files: DataFrame, spec: Spec, root: str, deduplicate: bool = True) -> DataFrame:
     """Deliveries that lie exactly one folder below a configured system folder.
 
     One row per distinct delivery (``file_id``) with ``source_system``,
     ``practice`` and ``file_name`` taken from the path. Loose files, deeper
-    folders and folders no spec names are left out.
+    folders and folders no spec names are left out. On a stream, pass
+    ``deduplicate=False`` and remove repeats with the stream's own state.
     """
     pattern = _path_pattern(root)
     path = F.col("file_path")
     systems = spec.source_systems.select(F.col("system_code").alias("source_system"),
                                          "config_rank", "file_extensions")
-    return (export_files
+    scanned = (export_files
             .where(path.rlike(pattern))
             .withColumn("source_system", F.regexp_extract(path, pattern, 1))
             .withColumn("practice", F.regexp_extract(path, pattern, 2))
             .withColumn("file_name", F.regexp_extract(path, pattern, 3))
-            .join(systems, "source_system")
-            .distinct())
+            .join(systems, "source_system"))
+    return scanned.distinct() if deduplicate else scanned
 
 
 def tree_paths(scanned: DataFrame) -> DataFrame:
