@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerwise.functions.verdicts import variance_percent
 from ledgerwise.operators import audit as audits
 from ledgerwise.operators import ledger_checks as checks
-from ledgerwise.operators import reports, sketches
+from ledgerwise.operators import clusters, insights, reports, sketches
 from ledgerwise.operators.mapping import (audit_headers as audit_file_headers,
                                           header_collisions as find_header_collisions,
                                           map_columns as match_columns,
@@ -24,6 +24,7 @@ from ledgerwise.operators.standardize import detail_report
 from ledgerwise.operators.summarize import aggregate_named_functions as named_aggregates
 from ledgerwise.operators.summarize import summary_report
 from ledgerwise.plans.billing import BillingPlan
+from ledgerwise.session import shared_dir
 from ledgerwise.sources.cells import first_sheet_cells as workbook_cells
 from ledgerwise.sources.cells import read_delimited_rows as delimited_cells
 from ledgerwise.sources.ledger import read_ledger as ledger_lines
@@ -346,3 +347,57 @@ def aggregate_named_functions(spark: SparkSession, tables_dir: str) -> DataFrame
     charged = (plan.spec.systems().where(F.array_contains("named_targets", "MTDcharges"))
                .select(F.col("system_code").alias("source_system")))
     return named_aggregates(plan.detail.join(charged, "source_system"))
+
+
+# -- name clusters -----------------------------------------------------------
+
+def practice_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of the same practice across folders and ledger keys, grouped."""
+    plan = plan_for(spark, tables_dir)
+    return clusters.practice_name_clusters(plan.scanned.select("practice"), plan.tables.ledger_entries)
+
+
+def ledger_key_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repaired keys for unmatched ledger lines whose practice clusters with a summary practice."""
+    plan = plan_for(spark, tables_dir)
+    groups = clusters.practice_name_clusters(plan.scanned.select("practice"), plan.tables.ledger_entries)
+    return clusters.ledger_key_repair(plan.tables.ledger_entries, plan.keyed, groups)
+
+
+# -- learned and scored views --------------------------------------------------
+
+def cause_training_set(plan: BillingPlan) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(features per key, labelled keys, report rows) for the cause classifier."""
+    report = plan.tolerance()
+    cumulative = reports.cumulative_variance(plan.keyed, plan.ledger)
+    features = insights.key_features(report, plan.tables.ledger_entries, plan.keyed, cumulative).checkpoint()
+    labelled = insights.labelled_keys(plan.tables.review_notes, features).checkpoint()
+    return features, labelled, report
+
+
+def mismatch_cause_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely cause of each unreviewed mismatch, learned from past reviews."""
+    plan = plan_for(spark, tables_dir)
+    shared_dir(spark)
+    features, labelled, report = cause_training_set(plan)
+    model = insights.cause_model().fit(labelled)
+    return insights.predict_causes(model, features, report, plan.tables.review_notes)
+
+
+def header_mapping_suggestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A spec target suggested for each file header spelling no spec row maps."""
+    plan = plan_for(spark, tables_dir)
+    files = plan.current.select("file_id", "source_system")
+    headers = normalized_file_headers(plan.current).join(files, "file_id")
+    mapped = match_columns(plan.current, plan.spec).join(files, "file_id")
+    return insights.header_mapping_suggestions(headers, mapped, plan.spec.header_rows())
+
+
+def variance_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges variances scored against the practice's own months and its peers."""
+    return insights.variance_anomaly_scores(plan_for(spark, tables_dir).tolerance())
+
+
+def provider_name_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider name spellings resolved to one identity per provider."""
+    return insights.provider_name_normalization(plan_for(spark, tables_dir).detail)
