@@ -21,6 +21,7 @@ from ledgerwise.operators.summarize import (SUMMARY_COLUMNS, reconcilable_summar
                                             summary_report)
 from ledgerwise.plans.billing import BillingPlan
 from ledgerwise.session import new_run_dir
+from ledgerwise.sinks import workbooks
 from ledgerwise.sinks.outputs import OutputArea, read_staged, stage_summaries, write_combined
 from ledgerwise.sources.tables import read_tables
 from ledgerwise.sources.tree import quarantine_unreadable_files as unreadable_files
@@ -130,3 +131,12 @@ def quarantine_unreadable_files(spark: SparkSession, tables_dir: str) -> DataFra
     run = _run(spark, tables_dir, "quarantine")
     run.area.write(unreadable_files(run.plan.current), "quarantine")
     return run.area.read("quarantine")
+
+
+def export_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliver the tolerance report as one workbook per system; return the sheet manifest."""
+    run = _run(spark, tables_dir, "workbooks")
+    report = wide_report(run.plan.tolerance())
+    manifest = workbooks.export_workbooks(report, ["practice", "period", "entry_id"], run.area.path("workbooks"))
+    run.area.write(manifest, "workbook_manifest")
+    return run.area.read("workbook_manifest")
