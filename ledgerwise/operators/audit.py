@@ -5,31 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.functions.amounts import is_bad_amount
 from ledgerwise.functions.periods import clean_period_text, form_of_period, period_pieces
-from ledgerwise.spec import MEASURE_TARGETS
-
-
-def _bad_amount_cells() -> Column:
-    """Number of non-blank measure cells of a layout row that do not parse."""
-    n = F.lit(0)
-    for t in MEASURE_TARGETS:
-        cell = F.try_element_at(F.col("cells"), F.col(f"pos_{t}"))
-        n = n + F.when(F.col(f"pos_{t}").isNotNull() & is_bad_amount(cell), 1).otherwise(0)
-    return n
-
-
-def row_quality(rows_with_layouts: DataFrame, source_rows: DataFrame) -> DataFrame:
-    """Per file: distinct sheet-1 rows, rows without a period label, unreadable amount cells."""
-    bad_amounts = (rows_with_layouts
-                   .select("file_id", "row_no", _bad_amount_cells().alias("_bad"))
-                   .distinct())
-    periods = source_rows.select("file_id", "row_no", F.col("period").isNull().cast("int").alias("_no_period"))
-    return (bad_amounts.join(periods, ["file_id", "row_no"])
-            .groupBy("file_id")
-            .agg(F.count("*").alias("rows_read"),
-                 F.sum("_no_period").cast("long").alias("bad_periods"),
-                 F.sum("_bad").cast("long").alias("bad_amounts")))
 
 
 def file_audit(current: DataFrame, header_audit: DataFrame, quality: DataFrame) -> DataFrame:

@@ -47,13 +47,15 @@ def layout_rows(layouts: DataFrame, export_rows: DataFrame, broadcast_layouts: b
     return join_sized(rows, files, "file_id", broadcast_layouts)
 
 
-def standardize_detail(layouts: DataFrame, export_rows: DataFrame,
-                       apply_not_empty: bool = True, broadcast_layouts: bool | None = None) -> DataFrame:
-    """Standardized detail rows of all current files, whole-row repeats once.
+def standardize_source_rows(layouts: DataFrame, export_rows: DataFrame,
+                            broadcast_layouts: bool | None = None) -> DataFrame:
+    """Typed rows of all current files, whole-row repeats once, with quality flags.
 
-    Besides :data:`DETAIL_COLUMNS` the result carries ``file_path``,
-    ``period_date`` (the parsed date, for calendar order), ``raw_period`` and
-    ``period_is_month``, which later steps use.
+    Besides :data:`DETAIL_COLUMNS` the result carries ``kept`` (the row passes
+    the spec's not-empty conditions), ``bad_amounts`` (non-blank measure cells
+    that do not parse), ``file_path``, ``period_date`` (the parsed date, for
+    calendar order), ``raw_period`` and ``period_is_month``. One pass over the
+    rows serves the detail table, the summary and the file audit.
 
     Only the mapped cells leave the join, so the de-duplication shuffle
     carries short texts, not whole rows with long notes. Copies of a row are
@@ -64,11 +66,10 @@ def standardize_detail(layouts: DataFrame, export_rows: DataFrame,
     every parsing branch.
     """
     joined = layout_rows(layouts, export_rows, broadcast_layouts)
-    if apply_not_empty:
-        joined = joined.where(passes_not_empty())
     measure_cols = [MEASURE_COLUMNS[t] for t in MEASURE_TARGETS]
     raw = joined.select(
         "file_id", "row_no", "source_system", "practice", "file_path", "period_is_month", "spark_pattern",
+        passes_not_empty().alias("kept"),
         _cell("pos_period").alias("raw_period"),
         *[_cell(f"pos_{t}").alias(f"_raw_{MEASURE_COLUMNS[t]}") for t in MEASURE_TARGETS],
         _cell(f"pos_{PROVIDER_TARGET}").alias(PROVIDER_TARGET)).distinct()
@@ -79,14 +80,37 @@ def standardize_detail(layouts: DataFrame, export_rows: DataFrame,
     period_date = date_of_period(F.col("_ptext"), F.col("_pieces"))
     typed = split.select(
         "file_id", "row_no", "source_system", "practice", "file_path", "raw_period", "period_is_month",
-        period_date.alias("period_date"),
+        "kept", period_date.alias("period_date"),
         *[amount_from_text(F.col(f"_txt_{c}")).cast(TOTAL_TYPE).alias(c) for c in measure_cols],
+        *[F.col(f"_txt_{c}") for c in measure_cols],
         PROVIDER_TARGET, "spark_pattern")
-    labelled = typed.select(
+    bad = F.lit(0)
+    for c in measure_cols:
+        bad = bad + (F.col(f"_txt_{c}").isNotNull() & (F.col(f"_txt_{c}") != "")
+                     & F.col(c).isNull()).cast("int")
+    return typed.select(
         "file_id", "row_no", "source_system", "practice", "file_path", "raw_period", "period_is_month",
-        "period_date", period_label(F.col("period_date"), F.col("spark_pattern")).alias("period"),
-        *measure_cols, PROVIDER_TARGET)
-    return labelled
+        "kept", "period_date", period_label(F.col("period_date"), F.col("spark_pattern")).alias("period"),
+        *measure_cols, PROVIDER_TARGET, bad.alias("bad_amounts"))
+
+
+def standardize_detail(layouts: DataFrame, export_rows: DataFrame,
+                       apply_not_empty: bool = True, broadcast_layouts: bool | None = None) -> DataFrame:
+    """Standardized detail rows (see :func:`standardize_source_rows`).
+
+    With ``apply_not_empty`` (the default) rows failing the spec's not-empty
+    conditions are left out.
+    """
+    rows = standardize_source_rows(layouts, export_rows, broadcast_layouts)
+    return rows.where(F.col("kept")) if apply_not_empty else rows
+
+
+def file_quality(source_rows: DataFrame) -> DataFrame:
+    """Per file: distinct rows read, rows without a period label, unreadable amount cells."""
+    return (source_rows.groupBy("file_id")
+            .agg(F.count("*").alias("rows_read"),
+                 F.count(F.when(F.col("period").isNull(), 1)).alias("bad_periods"),
+                 F.sum("bad_amounts").cast("long").alias("bad_amounts")))
 
 
 def detail_report(detail: DataFrame) -> DataFrame:

@@ -12,14 +12,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.operators.audit import file_audit, row_quality
+from ledgerwise.operators.audit import file_audit
 from ledgerwise.operators.mapping import audit_headers, file_layouts
 from ledgerwise.operators.sizing import sized_side
 from ledgerwise.operators.reconcile import (reconcile_exact, reconcile_tolerance,
                                             with_match_key, DEFAULT_THRESHOLD)
 from ledgerwise.functions.amounts import parse_amount
-from ledgerwise.operators.standardize import (filter_not_empty_counts, layout_rows,
-                                              standardize_detail)
+from ledgerwise.operators.standardize import (file_quality, filter_not_empty_counts, layout_rows,
+                                              standardize_source_rows)
 from ledgerwise.spec import MEASURE_TARGETS
 from ledgerwise.operators.summarize import reconcilable_summary, summarize
 from ledgerwise.sources.ledger import read_ledger
@@ -68,11 +68,15 @@ class BillingPlan:
         """Sheet-1 rows of current files joined with their layouts."""
         return layout_rows(self.layouts, self.tables.export_rows, self.broadcast_layouts)
 
+    @cached_property
+    def source_rows(self) -> DataFrame:
+        """Typed rows of all current files with their quality flags (one pass)."""
+        return standardize_source_rows(self.layouts, self.tables.export_rows, self.broadcast_layouts)
+
     @cached_property
     def detail(self) -> DataFrame:
-        """Standardized detail rows of all current files."""
-        return standardize_detail(self.layouts, self.tables.export_rows,
-                                  broadcast_layouts=self.broadcast_layouts)
+        """Standardized detail rows: source rows passing the not-empty conditions."""
+        return self.source_rows.where(F.col("kept"))
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -89,11 +93,6 @@ class BillingPlan:
         """Ledger lines under the report names."""
         return read_ledger(self.tables.ledger_entries)
 
-    @cached_property
-    def source_rows(self) -> DataFrame:
-        """Typed rows of current files before the spec's not-empty conditions."""
-        return standardize_detail(self.layouts, self.tables.export_rows, apply_not_empty=False,
-                                  broadcast_layouts=self.broadcast_layouts)
 
     def detail_labels(self) -> DataFrame:
         """Distinct raw period cells per system and their month labels."""
@@ -112,10 +111,10 @@ class BillingPlan:
                .select("c.raw").distinct())
         return raw.select("raw", parse_amount(F.col("raw")).alias("value"))
 
-    def file_audit(self) -> DataFrame:
+    def file_audit(self, source_rows: DataFrame | None = None) -> DataFrame:
         """Per current eligible file: status, rows, missing headers and unusable cells."""
-        quality = row_quality(self.rows_with_layouts(), self.source_rows)
-        return file_audit(self.current, audit_headers(self.current, self.spec), quality)
+        rows = self.source_rows if source_rows is None else source_rows
+        return file_audit(self.current, audit_headers(self.current, self.spec), file_quality(rows))
 
     def not_empty_counts(self) -> DataFrame:
         """Per system with not-empty headers: rows in and rows the condition drops."""

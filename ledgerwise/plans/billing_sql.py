@@ -27,8 +27,8 @@ def _names(names: tuple[str, ...]) -> str:
     return "[" + ", ".join(f"'{n}'" for n in names) + "]"
 
 
-def _period_date_sql(t: str) -> str:
-    """DuckDB expression: the date of stripped period text ``t``, or NULL."""
+def _period_form_dates_sql(t: str) -> list[str]:
+    """DuckDB expressions, one per accepted shape in order: the date under that shape, or NULL."""
     def g(pattern: str, i: int) -> str:
         return f"regexp_extract({t}, '^{pattern}$', {i})"
 
@@ -67,8 +67,12 @@ def _period_date_sql(t: str) -> str:
         (name_space, by_name(name_space, abbr)),
         (my, dated(num(my, 2), num(my, 1), "1")),
     ]
-    parts = [f"CASE WHEN regexp_full_match({t}, '{p}') THEN {e} END" for p, e in cases]
-    return "coalesce(" + ", ".join(parts) + ")"
+    return [f"CASE WHEN regexp_full_match({t}, '{p}') THEN {e} END" for p, e in cases]
+
+
+def _period_date_sql(t: str) -> str:
+    """DuckDB expression: the date of stripped period text ``t``, or NULL."""
+    return "coalesce(" + ", ".join(_period_form_dates_sql(t)) + ")"
 
 
 def _label_sql(date: str, fmt: str) -> str:
@@ -639,3 +643,50 @@ GROUP BY d.source_system, d.practice, d.period"""
 
 QUARANTINE_ALERTS_SQL = BILLING_BASE_CTES + """
 SELECT DISTINCT file_id, file_path, modified_at FROM selected WHERE headers IS NULL"""
+
+
+def _cells_sql(extensions: tuple[str, ...]) -> str:
+    exts = ", ".join(f"'{e}'" for e in extensions)
+    return BILLING_BASE_CTES + f"""
+, firsts AS (
+  SELECT file_id, list(col_no ORDER BY col_no) AS used, list(normalized ORDER BY col_no) AS keys
+  FROM (SELECT p.* FROM positions p JOIN current_files c USING (file_id)
+        WHERE c.extension IN ({exts})
+        QUALIFY row_number() OVER (PARTITION BY p.file_id, p.normalized ORDER BY p.col_no) = 1)
+  GROUP BY file_id
+)
+SELECT r.file_id, r.row_no,
+       map_from_entries(list_transform(list_zip(f.keys, f.used), lambda e: struct_pack(k := e[1], v := r.cells[e[2]]))) AS cells
+FROM sheet_rows r JOIN firsts f USING (file_id)"""
+
+
+WORKBOOK_CELLS_SQL = _cells_sql(("xlsx",))
+
+DELIMITED_CELLS_SQL = _cells_sql(("csv", "tsv"))
+
+
+def _form_sql(raw: str, t: str) -> str:
+    """DuckDB expression: the name of the first shape under which ``t`` is a valid date."""
+    names = ("Y-M-D", "Y-M-D H:mm:ss", "Y-M", "M/D/Y", "M/D/Y H:mm", "MonthName-Y", "Mon-Y",
+             "MonthName Y", "Mon Y", "M-Y")
+    whens = [f"WHEN {raw} IS NULL OR {t} = '' THEN 'blank'"]
+    for name, expr in zip(names, _period_form_dates_sql(t)):
+        whens.append(f"WHEN ({expr}) IS NOT NULL THEN '{name}'")
+    return "CASE " + " ".join(whens) + " ELSE 'unreadable' END"
+
+
+_PERIOD_TEXT = ("CASE WHEN l.period_column = 'Month' THEN replace(" + _strip('r.cells[l.pos_period]')
+                + ", '_', '-') ELSE " + _strip('r.cells[l.pos_period]') + " END")
+
+PERIOD_FORMS_SQL = BILLING_BASE_CTES + f"""
+SELECT source_system, form, count(*) AS rows FROM (
+  SELECT l.source_system, {_form_sql('r.cells[l.pos_period]', _PERIOD_TEXT)} AS form
+  FROM sheet_rows r JOIN layout l ON l.file_id = r.file_id)
+GROUP BY source_system, form"""
+
+EXACT_DISTINCT_PRACTICES_SQL = BILLING_BASE_CTES + """
+SELECT source_system, period, count(DISTINCT practice) AS practices
+FROM detail WHERE period IS NOT NULL GROUP BY source_system, period"""
+
+EXACT_PRACTICE_ROWS_SQL = BILLING_BASE_CTES + """
+SELECT practice, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM detail GROUP BY practice"""

@@ -36,22 +36,28 @@ class StandardizationRun:
     plan: BillingPlan
     area: OutputArea
 
-    def write_detail(self) -> DataFrame:
-        """Write the detail rows partitioned by system; read them back."""
+    def write_source_rows(self) -> DataFrame:
+        """Write the typed source rows (with quality flags) partitioned by system; read them back."""
         if not self.area.written(DETAIL_TABLE):
-            self.area.write(self.plan.detail, DETAIL_TABLE, partition_by=["source_system"])
+            self.area.write(self.plan.source_rows, DETAIL_TABLE, partition_by=["source_system"])
         return self.area.read(DETAIL_TABLE)
 
+    def write_detail(self) -> DataFrame:
+        """The standardized detail table: written source rows that pass the not-empty conditions."""
+        return self.write_source_rows().where(F.col("kept"))
+
     def summary(self) -> DataFrame:
-        """Summary built from the written detail table."""
-        return summarize(self.write_detail(), self.plan.spec)
+        """Summary from the written detail table when there is one, else from the plan."""
+        detail = self.write_detail() if self.area.written(DETAIL_TABLE) else self.plan.detail
+        return summarize(detail, self.plan.spec)
 
     def run(self) -> DataFrame:
         """Detail, staged and combined summaries, audit and quarantine list; returns the summary."""
+        source_rows = self.write_source_rows()
         summary = self.summary()
         stage_summaries(self.area, summary, self.plan.spec.source_systems)
         self.area.write(summary, "combined_summary")
-        self.area.write(self.plan.file_audit(), "file_audit")
+        self.area.write(self.plan.file_audit(source_rows), "file_audit")
         self.area.write(unreadable_files(self.plan.current), "quarantine")
         return self.area.read("combined_summary")
 

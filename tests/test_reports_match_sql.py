@@ -57,6 +57,9 @@ REPORT_SQL = {
     "spec_validation": S.SPEC_PROBLEMS_SQL,
     "file_audit": S.FILE_AUDIT_REPORT_SQL,
     "data_quality_by_system": S.DATA_QUALITY_SQL,
+    "first_sheet_cells": S.WORKBOOK_CELLS_SQL,
+    "read_delimited_rows": S.DELIMITED_CELLS_SQL,
+    "period_format_inventory": S.PERIOD_FORMS_SQL,
 }
 
 # The reports that carry the most logic, also checked on the tables with nulls,
