@@ -157,8 +157,8 @@ def variance_anomaly_scores(report: DataFrame, z_limit: float = 3.5) -> DataFram
     months and against the system's other practices in the same month.
 
     Median and median absolute deviation are used, so one bad month does not
-    hide another. Windows are per practice (bounded by months); peer medians
-    come from approximate percentiles per system and month.
+    hide another. Medians and deviations are approximate percentiles per
+    practice and per system and month, aggregated with mergeable sketches.
     """
     rows = (report.where(F.col("has_ledger_row") & F.col("EngageDiffCharges").isNotNull()
                          & (F.col("MTDcharges") != 0))
@@ -166,25 +166,29 @@ def variance_anomaly_scores(report: DataFrame, z_limit: float = 3.5) -> DataFram
                     (F.col("EngageDiffCharges") / F.col("MTDcharges") * 100).cast("double").alias("signed_perc")))
     own = (rows.groupBy("source_system", "practice")
            .agg(F.percentile_approx("signed_perc", 0.5, 10000).alias("own_median")))
-    own_mad = (rows.join(own, ["source_system", "practice"])
-               .groupBy("source_system", "practice")
-               .agg(F.percentile_approx(F.abs(F.col("signed_perc") - F.col("own_median")), 0.5, 10000)
-                    .alias("own_mad")))
+
+    def spread(center: DataFrame, keys: list[str], median: str, prefix: str) -> DataFrame:
+        dev = F.abs(F.col("signed_perc") - F.col(median))
+        return (rows.join(center, keys).groupBy(*keys)
+                .agg(F.percentile_approx(dev, 0.5, 10000).alias(f"{prefix}_mad"),
+                     F.avg(dev).alias(f"{prefix}_meanad")))
+
+    own_spread = spread(own, ["source_system", "practice"], "own_median", "own")
     peer = (rows.groupBy("source_system", "period")
             .agg(F.percentile_approx("signed_perc", 0.5, 10000).alias("peer_median")))
-    peer_mad = (rows.join(peer, ["source_system", "period"])
-                .groupBy("source_system", "period")
-                .agg(F.percentile_approx(F.abs(F.col("signed_perc") - F.col("peer_median")), 0.5, 10000)
-                     .alias("peer_mad")))
-    scale = 1.4826
-
-    def z(value, median, mad):
-        return F.when(F.col(mad) > 0, (F.col(value) - F.col(median)) / (F.col(mad) * scale))
-
-    scored = (rows.join(own, ["source_system", "practice"]).join(own_mad, ["source_system", "practice"])
-              .join(peer, ["source_system", "period"]).join(peer_mad, ["source_system", "period"])
-              .withColumn("own_z", z("signed_perc", "own_median", "own_mad"))
-              .withColumn("peer_z", z("signed_perc", "peer_median", "peer_mad")))
+    peer_spread = spread(peer, ["source_system", "period"], "peer_median", "peer")
+
+    def z(median: str, prefix: str):
+        # 1.4826 x MAD estimates the standard deviation; when more than half the
+        # values are equal (MAD 0), 1.2533 x the mean absolute deviation does.
+        scale = (F.when(F.col(f"{prefix}_mad") > 0, F.col(f"{prefix}_mad") * 1.4826)
+                 .when(F.col(f"{prefix}_meanad") > 0, F.col(f"{prefix}_meanad") * 1.2533))
+        return (F.col("signed_perc") - F.col(median)) / scale
+
+    scored = (rows.join(own, ["source_system", "practice"]).join(own_spread, ["source_system", "practice"])
+              .join(peer, ["source_system", "period"]).join(peer_spread, ["source_system", "period"])
+              .withColumn("own_z", z("own_median", "own"))
+              .withColumn("peer_z", z("peer_median", "peer")))
     score = F.greatest(F.abs(F.coalesce("own_z", F.lit(0.0))), F.abs(F.coalesce("peer_z", F.lit(0.0))))
     return scored.select("source_system", "practice", "period", "entry_id", "signed_perc", "own_z", "peer_z",
                          score.alias("score"), (score > z_limit).alias("flagged"))
