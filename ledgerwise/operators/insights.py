@@ -234,3 +234,15 @@ def provider_name_normalization(detail: DataFrame) -> DataFrame:
                   F.count("*").alias("spellings")))
     return keyed.join(usual, ["source_system", "provider_key"], "left").select(
         "source_system", "spelling", "provider_key", "canonical_name", "spellings", "rows")
+
+
+def provider_totals_by_identity(detail: DataFrame) -> DataFrame:
+    """Charges per system, practice, period and provider identity (spellings merged)."""
+    identities = provider_name_normalization(detail).select(
+        "source_system", F.col("spelling").alias("DBPracticeName"), "provider_key", "canonical_name")
+    rows = detail.where(F.col("period").isNotNull()).join(identities, ["source_system", "DBPracticeName"], "left")
+    return (rows.groupBy("source_system", "practice", "period", "provider_key")
+            .agg(F.first("canonical_name", ignorenulls=True).alias("canonical_name"),
+                 F.count("*").alias("rows"),
+                 F.countDistinct("DBPracticeName").alias("spellings"),
+                 F.coalesce(F.sum("MTDcharges"), F.lit(0)).cast("decimal(38,4)").alias("MTDcharges")))

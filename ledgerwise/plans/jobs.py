@@ -401,3 +401,8 @@ def variance_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def provider_name_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Provider name spellings resolved to one identity per provider."""
     return insights.provider_name_normalization(plan_for(spark, tables_dir).detail)
+
+
+def provider_totals_by_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges per system, practice, period and provider identity, spellings merged."""
+    return insights.provider_totals_by_identity(plan_for(spark, tables_dir).detail)

@@ -91,3 +91,14 @@ def test_key_repair_matches_brute_force(spark, small_dir):
                 expected.add((e["entry_id"], key, system, concat))
     got = {tuple(r) for r in jobs.ledger_key_repair(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_provider_totals_merge_spellings(spark):
+    # Made-up detail rows: two spellings of one provider and a row with no provider.
+    detail = spark.createDataFrame(
+        [("sys_a", "P", "2024-03", "Dr. Hester Székely", 10.0), ("sys_a", "P", "2024-03", "SZEKELY, HESTER", 5.0),
+         ("sys_a", "P", "2024-03", None, 1.0)],
+        "source_system string, practice string, period string, DBPracticeName string, MTDcharges double")
+    out = {r["provider_key"]: r for r in insights.provider_totals_by_identity(detail).collect()}
+    assert float(out["hester szekely"]["MTDcharges"]) == 15.0 and out["hester szekely"]["spellings"] == 2
+    assert float(out[None]["MTDcharges"]) == 1.0
