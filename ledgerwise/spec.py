@@ -12,6 +12,7 @@ table and nothing is collected to the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +51,24 @@ class Spec:
     header_maps: DataFrame
 
     def header_rows(self) -> DataFrame:
-        """Spec header rows, copies removed, with the normalized header."""
+        """Spec header rows, copies removed, with the normalized header (cached)."""
+        return self._header_rows
+
+    def systems(self) -> DataFrame:
+        """One row per configured system with derived facts (cached; see ``_systems``)."""
+        return self._systems
+
+    @cached_property
+    def _header_rows(self) -> DataFrame:
+        # The spec is configuration: a handful of rows, kept in memory once per
+        # job and recomputed from its tables if an executor is lost.
         return (self.header_maps
                 .dropDuplicates(["system_code", "source_header"])
-                .withColumn("normalized", normalize_header(F.col("source_header"))))
+                .withColumn("normalized", normalize_header(F.col("source_header")))
+                .cache())
 
-    def systems(self) -> DataFrame:
+    @cached_property
+    def _systems(self) -> DataFrame:
         """One row per configured system with the facts jobs derive from its spec.
 
         Columns: the ``source_systems`` columns, plus ``period_column`` ('Date Post',
@@ -83,7 +96,8 @@ class Spec:
                         strftime_pattern(F.col("period_format")).alias("spark_pattern"),
                         named.alias("named_targets"),
                         F.coalesce(F.col("has_aggregates"), F.lit(False)).alias("has_aggregates"),
-                        reconcilable.alias("reconcilable")))
+                        reconcilable.alias("reconcilable"))
+                .cache())
 
 
 def names_target(target: str) -> Column:
