@@ -54,9 +54,9 @@ class StandardizationRun:
     def run(self) -> DataFrame:
         """Detail, staged and combined summaries, audit and quarantine list; returns the summary."""
         source_rows = self.write_source_rows()
-        summary = self.summary()
+        self.area.write(self.summary(), "combined_summary")
+        summary = self.area.read("combined_summary")
         stage_summaries(self.area, summary, self.plan.spec.source_systems)
-        self.area.write(summary, "combined_summary")
         self.area.write(self.plan.file_audit(source_rows), "file_audit")
         self.area.write(unreadable_files(self.plan.current), "quarantine")
         return self.area.read("combined_summary")
