@@ -64,3 +64,22 @@ def near_miss_keys(ledger_entries: DataFrame, keyed: DataFrame) -> DataFrame:
     return (summary_keys.join(ledger, "_squashed")
             .where(F.col("Concat_Key") != F.col("matchkey"))
             .select("source_system", "Concat_Key", "entry_id", "matchkey"))
+
+
+def upsert_latest_lines(existing: DataFrame | None, loaded: DataFrame) -> DataFrame:
+    """Merge newly loaded ledger lines into a latest-line-per-key table.
+
+    ``existing`` has the columns of :func:`ledger_latest_lines` (or is None for
+    an empty table); each key keeps its latest line by ``(loaded_at, entry_id)``
+    and ``n_loads`` adds up. Merging loads one by one gives the same table as
+    computing it over all loads at once.
+    """
+    fresh = ledger_latest_lines(loaded)
+    if existing is None:
+        return fresh
+    both = existing.select(*fresh.columns).unionByName(fresh)
+    line = F.struct("entry_id", *LEDGER_AMOUNTS, "loaded_at")
+    return (both.groupBy("matchkey")
+            .agg(F.max_by(line, F.struct("loaded_at", "entry_id")).alias("latest"),
+                 F.sum("n_loads").alias("n_loads"))
+            .select("matchkey", "latest.*", "n_loads"))

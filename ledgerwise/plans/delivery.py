@@ -21,6 +21,7 @@ from ledgerwise.operators.summarize import (SUMMARY_COLUMNS, reconcilable_summar
                                             summary_report)
 from ledgerwise.plans.billing import BillingPlan
 from ledgerwise.session import new_run_dir
+from ledgerwise.operators.ledger_checks import upsert_latest_lines
 from ledgerwise.sinks import workbooks
 from ledgerwise.sinks.outputs import OutputArea, read_staged, stage_summaries, write_combined
 from ledgerwise.sources.tables import read_tables
@@ -146,3 +147,18 @@ def export_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = workbooks.export_workbooks(report, ["practice", "period", "entry_id"], run.area.path("workbooks"))
     run.area.write(manifest, "workbook_manifest")
     return run.area.read("workbook_manifest")
+
+
+def ledger_latest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the ledger by key, load date by load date, into the latest-lines table."""
+    run = _run(spark, tables_dir, "ledger")
+    entries = run.plan.tables.ledger_entries
+    table = None
+    loads = (entries.where(F.col("loaded_at") < F.lit("2025-01-01").cast("timestamp")),
+             entries.where(F.col("loaded_at") >= F.lit("2025-01-01").cast("timestamp")))
+    for version, load in enumerate(loads, start=1):
+        # Each merge is written as a new version, so no table is read and replaced at once.
+        name = f"ledger_latest/version={version}"
+        run.area.write(upsert_latest_lines(table, load), name)
+        table = run.area.read(name)
+    return table
