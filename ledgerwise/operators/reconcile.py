@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.verdicts import (match_key, variance, variance_percent,
                                            verdict_exact, verdict_tolerance)
-from ledgerwise.sources.ledger import LEDGER_KEY, LEDGER_MEASURES
+from ledgerwise.sources.ledger import LEDGER_KEY
 
 
 @dataclass(frozen=True)
@@ -109,7 +109,3 @@ def wide_report(reconciled: DataFrame) -> DataFrame:
     """The wide report: summary, key, ledger, variances, percentages, verdict."""
     return reconciled.select(*WIDE_COLUMNS)
 
-
-def ledger_measure_names() -> dict[str, str]:
-    """Summary measure -> ledger measure, as used by the billing reports."""
-    return dict(LEDGER_MEASURES)

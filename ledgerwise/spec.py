@@ -80,9 +80,7 @@ class Spec:
         per_system = (self.header_maps
                       .groupBy("system_code")
                       .agg(F.collect_set("target_column").alias("named_targets"),
-                           F.max(F.col("aggregate").isNotNull()).alias("has_aggregates"),
-                           F.collect_set(F.when(F.col("aggregate").isNotNull(), F.col("target_column")))
-                           .alias("aggregated_targets")))
+                           F.max(F.col("aggregate").isNotNull()).alias("has_aggregates")))
         named = F.coalesce(F.col("named_targets"), F.array().cast("array<string>"))
         period = (F.when(F.array_contains(named, DATE_POST), F.lit(DATE_POST))
                   .when(F.array_contains(named, MONTH), F.lit(MONTH)))
