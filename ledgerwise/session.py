@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock, adaptive execution with skew
 # splitting, and exact (non-legacy) datetime parsing.
@@ -81,3 +81,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(shared_dir(spark), "runs")
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` into the shared work folder and read it back.
+
+    Later steps then start from durable files: nothing upstream runs twice, and
+    a lost executor costs only the tasks of the current step.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/staged/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
