@@ -14,8 +14,7 @@ Candidate links are generated exactly, without comparing all pairs:
 * *insert/delete*: form ``a`` with character ``i`` removed equals form ``b``;
   found by joining the deletion keys with the forms themselves.
 
-Components are found by min-label propagation over the links, iterated until
-no label changes, with each round checkpointed to cut the lineage.
+A chain of links of any length is one cluster.
 """
 
 from __future__ import annotations
@@ -29,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwise.functions.periods import MONTH_NAMES
-from ledgerwise.session import shared_dir
+from ledgerwise.operators.components import connected_components
+from ledgerwise.session import staged
 
 # A ledger key ends in a month label: ``_YYYY-MM`` or ``_MonthName_YYYY``.
 _MONTH_ALTERNATIVES = "|".join(n.capitalize() for n in MONTH_NAMES)
@@ -83,26 +83,6 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     return replace.unionByName(insert_delete).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) with label the smallest node of its component."""
-    shared_dir(nodes.sparkSession)
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    edges = both.checkpoint()
-    labels = nodes.select(F.col("form").alias("node"), F.col("form").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        proposed = (edges.join(labels.withColumnRenamed("node", "b"), "b")
-                    .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("proposed")))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("label", F.coalesce("proposed", "label")).alias("label"))
-                   .checkpoint())
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def practice_name_clusters(practice_names: DataFrame, ledger_entries: DataFrame) -> DataFrame:
     """One row per distinct name with the smallest name of its cluster.
 
@@ -111,13 +91,12 @@ def practice_name_clusters(practice_names: DataFrame, ledger_entries: DataFrame)
     """
     from_ledger = (ledger_entries.select(key_practice(F.col("matchkey")).alias("name"))
                    .where(F.col("name").isNotNull()))
-    names = (practice_names.select(F.col("practice").alias("name"))
-             .unionByName(from_ledger).distinct()
-             .withColumn("form", name_form_udf()(F.col("name")))
-             .checkpoint())
-    forms = names.select("form").distinct()
-    labels = connected_components(forms, one_edit_links(forms))
-    with_label = names.join(labels.withColumnRenamed("node", "form"), "form")
+    names = staged(practice_names.select(F.col("practice").alias("name"))
+                   .unionByName(from_ledger).distinct()
+                   .withColumn("form", name_form_udf()(F.col("name"))), "names")
+    linked = connected_components(one_edit_links(names.select("form").distinct()))
+    with_label = (names.join(linked.withColumnRenamed("node", "form"), "form", "left")
+                  .withColumn("label", F.coalesce("component", "form")))
     smallest = with_label.groupBy("label").agg(F.min("name").alias("cluster"))
     return with_label.join(smallest, "label").select("name", "cluster")
 

@@ -200,21 +200,30 @@ def variance_anomaly_scores(report: DataFrame, z_limit: float = 3.5) -> DataFram
 PROVIDER_TITLES = ("dr", "mr", "mrs", "ms", "md", "do", "np", "pa", "rn", "dds", "dmd", "phd",
                    "pa-c", "fnp", "aprn", "jr", "sr")
 
+# Titles that are also family names: dropped only behind a comma.
+NAME_LIKE_TITLES = ("do", "pa")
+
 def provider_identity_udf():
     """Pandas UDF: order-, case-, title- and accent-free key of a provider name.
 
     Built by a factory so the function ships with the task by value and needs
     only the standard library on the executors.
     """
-    titles = frozenset(PROVIDER_TITLES)
+    always = frozenset(PROVIDER_TITLES) - frozenset(NAME_LIKE_TITLES)
+    behind_comma = frozenset(PROVIDER_TITLES)
+    dotted = re.compile(r"\b(?:[a-z]\.){2,}")
     words = re.compile(r"[^\w\-']+")
 
     def identity(name):
         if name is None:
             return None
         plain = "".join(c for c in unicodedata.normalize("NFKD", name) if not unicodedata.combining(c))
-        tokens = [t.strip("-'") for t in words.split(plain.lower())]
-        kept = sorted(t for t in tokens if t and t.rstrip(".") not in titles)
+        plain = dotted.sub(lambda m: m[0].replace(".", ""), plain.lower())  # m.d. reads as md
+        kept = []
+        for part, titles in zip(plain.split(",", 1), (always, behind_comma)):
+            tokens = (t.strip("-'") for t in words.split(part))
+            kept += [t for t in tokens if t and t not in titles]
+        kept.sort()
         return " ".join(kept) or None
 
     def keys(names: pd.Series) -> pd.Series:

@@ -1,8 +1,7 @@
 """Standardized detail rows: one typed row per source row of a current file.
 
 The plan is one join of the sheet-1 rows with the per-file layouts (broadcast
-when the layouts are small, else a sort-merge join that adaptive execution
-splits when one file is hot), a projection that picks and parses only the
+while that table is measured to be small), a projection that picks and parses only the
 mapped cells, and a de-duplication on ``(file_id, row_no)``. Parsing happens
 before the de-duplication shuffle, so the shuffle carries typed, narrow rows
 instead of whole cell lists with long notes.
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerwise.functions.amounts import TOTAL_TYPE, amount_from_text
 from ledgerwise.functions.periods import clean_period_text, date_of_period, period_label, period_pieces
 from ledgerwise.functions.text import is_blank, strip_ws
-from ledgerwise.operators.sizing import join_sized, sized_side
 from ledgerwise.spec import MEASURE_COLUMNS, MEASURE_TARGETS, PROVIDER_TARGET
 
 DETAIL_COLUMNS = (["file_id", "row_no", "source_system", "practice", "period"]
@@ -34,21 +32,17 @@ def passes_not_empty(cells: Column | None = None) -> Column:
         "ne_positions", lambda p: ~is_blank(F.try_element_at(cells, p)))
 
 
-def layout_rows(layouts: DataFrame, export_rows: DataFrame, broadcast_layouts: bool | None = None) -> DataFrame:
+def layout_rows(layouts: DataFrame, export_rows: DataFrame) -> DataFrame:
     """Sheet-1 rows of current readable files joined with their layout.
 
-    ``broadcast_layouts`` says whether the per-file layouts fit a broadcast
-    (see ``ledgerwise.operators.sizing``); when not given it is checked here.
+    ``layouts`` should be a written table: Spark then knows its size and
+    broadcasts it only while it is small.
     """
-    files = layouts.where(F.col("readable"))
-    if broadcast_layouts is None:
-        files, broadcast_layouts = sized_side(files)
     rows = export_rows.where(F.col("sheet_no") == 1).select("file_id", "row_no", "cells")
-    return join_sized(rows, files, "file_id", broadcast_layouts)
+    return rows.join(layouts.where(F.col("readable")), "file_id")
 
 
-def standardize_source_rows(layouts: DataFrame, export_rows: DataFrame,
-                            broadcast_layouts: bool | None = None) -> DataFrame:
+def standardize_source_rows(layouts: DataFrame, export_rows: DataFrame) -> DataFrame:
     """Typed rows of all current files, whole-row repeats once, with quality flags.
 
     Besides :data:`DETAIL_COLUMNS` the result carries ``kept`` (the row passes
@@ -65,7 +59,7 @@ def standardize_source_rows(layouts: DataFrame, export_rows: DataFrame,
     their own projection, so each is evaluated once per row rather than inside
     every parsing branch.
     """
-    joined = layout_rows(layouts, export_rows, broadcast_layouts)
+    joined = layout_rows(layouts, export_rows)
     measure_cols = [MEASURE_COLUMNS[t] for t in MEASURE_TARGETS]
     raw = joined.select(
         "file_id", "row_no", "source_system", "practice", "file_path", "period_is_month", "spark_pattern",
@@ -95,13 +89,13 @@ def standardize_source_rows(layouts: DataFrame, export_rows: DataFrame,
 
 
 def standardize_detail(layouts: DataFrame, export_rows: DataFrame,
-                       apply_not_empty: bool = True, broadcast_layouts: bool | None = None) -> DataFrame:
+                       apply_not_empty: bool = True) -> DataFrame:
     """Standardized detail rows (see :func:`standardize_source_rows`).
 
     With ``apply_not_empty`` (the default) rows failing the spec's not-empty
     conditions are left out.
     """
-    rows = standardize_source_rows(layouts, export_rows, broadcast_layouts)
+    rows = standardize_source_rows(layouts, export_rows)
     return rows.where(F.col("kept")) if apply_not_empty else rows
 
 
@@ -118,10 +112,9 @@ def detail_report(detail: DataFrame) -> DataFrame:
     return detail.select(*DETAIL_COLUMNS)
 
 
-def filter_not_empty_counts(layouts: DataFrame, export_rows: DataFrame,
-                            broadcast_layouts: bool | None = None) -> DataFrame:
+def filter_not_empty_counts(layouts: DataFrame, export_rows: DataFrame) -> DataFrame:
     """Per system: current source rows, and rows the not-empty conditions drop."""
-    rows = (layout_rows(layouts, export_rows, broadcast_layouts)
+    rows = (layout_rows(layouts, export_rows)
             .select("source_system", "file_id", "row_no", (~passes_not_empty()).alias("dropped"))
             .dropDuplicates(["file_id", "row_no"]))
     return (rows.groupBy("source_system")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgerwise.operators.audit import file_audit
 from ledgerwise.operators.mapping import audit_headers, file_layouts
-from ledgerwise.operators.sizing import sized_side
 from ledgerwise.operators.reconcile import (reconcile_exact, reconcile_tolerance,
                                             with_match_key, DEFAULT_THRESHOLD)
 from ledgerwise.functions.amounts import parse_amount
@@ -22,6 +21,7 @@ from ledgerwise.operators.standardize import (file_quality, filter_not_empty_cou
                                               standardize_source_rows)
 from ledgerwise.spec import MEASURE_TARGETS
 from ledgerwise.operators.summarize import reconcilable_summary, summarize
+from ledgerwise.session import staged
 from ledgerwise.sources.ledger import read_ledger
 from ledgerwise.sources.tables import BillingTables
 from ledgerwise.sources.tree import (latest_file_versions, scan_source_tree,
@@ -51,27 +51,18 @@ class BillingPlan:
         return latest_file_versions(self.selected)
 
     @cached_property
-    def _sized_layouts(self) -> tuple[DataFrame, bool]:
-        return sized_side(file_layouts(self.current, self.spec))
-
-    @property
     def layouts(self) -> DataFrame:
-        """Per current file: target positions, not-empty checks and system facts (cached)."""
-        return self._sized_layouts[0]
-
-    @property
-    def broadcast_layouts(self) -> bool:
-        """Whether the per-file layouts are small enough to broadcast."""
-        return self._sized_layouts[1]
+        """Per current file: target positions, not-empty checks and system facts (written once per run)."""
+        return staged(file_layouts(self.current, self.spec), "layouts")
 
     def rows_with_layouts(self) -> DataFrame:
         """Sheet-1 rows of current files joined with their layouts."""
-        return layout_rows(self.layouts, self.tables.export_rows, self.broadcast_layouts)
+        return layout_rows(self.layouts, self.tables.export_rows)
 
     @cached_property
     def source_rows(self) -> DataFrame:
         """Typed rows of all current files with their quality flags (one pass)."""
-        return standardize_source_rows(self.layouts, self.tables.export_rows, self.broadcast_layouts)
+        return standardize_source_rows(self.layouts, self.tables.export_rows)
 
     @cached_property
     def detail(self) -> DataFrame:
@@ -120,7 +111,7 @@ class BillingPlan:
         """Per system with not-empty headers: rows in and rows the condition drops."""
         with_ne = (self.spec.header_rows().where(F.col("not_empty"))
                    .select(F.col("system_code").alias("source_system")).distinct())
-        counts = filter_not_empty_counts(self.layouts, self.tables.export_rows, self.broadcast_layouts)
+        counts = filter_not_empty_counts(self.layouts, self.tables.export_rows)
         zero = F.lit(0).cast("long")
         return (with_ne.join(counts, "source_system", "left")
                 .select("source_system", F.coalesce("rows_in", zero).alias("rows_in"),

@@ -1,5 +1,5 @@
-"""Jobs that deliver outputs: they write tables into a fresh run folder and
-return what they read back.
+"""Jobs that deliver outputs: they write tables into their lasting home, where a
+rerun replaces what it wrote before, and return what they read back.
 
 A standardization run writes the detail table first (partitioned by system)
 and builds the summary from it, so the heavy parsing happens once, lineage is
@@ -14,19 +14,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.operators.reconcile import (exact_report, reconcile_exact, reconcile_tolerance,
+from ledgerwise.operators.reconcile import (DEFAULT_THRESHOLD, exact_report, reconcile_exact, reconcile_tolerance,
                                             wide_report, with_match_key)
 from ledgerwise.operators.standardize import DETAIL_COLUMNS
 from ledgerwise.operators.summarize import (SUMMARY_COLUMNS, reconcilable_summary, summarize,
                                             summary_report)
 from ledgerwise.plans.billing import BillingPlan
-from ledgerwise.session import new_run_dir
+from ledgerwise.session import output_dir, staged
 from ledgerwise.operators.ledger_checks import upsert_latest_lines
 from ledgerwise.sinks import workbooks
 from ledgerwise.sinks.outputs import OutputArea, read_staged, stage_summaries, write_combined
 from ledgerwise.sources.tables import read_tables
 from ledgerwise.sources.tree import quarantine_unreadable_files as unreadable_files
 
+SOURCE_TABLE = "source_rows"
 DETAIL_TABLE = "standardized_detail"
 
 
@@ -39,110 +40,121 @@ class StandardizationRun:
 
     def write_source_rows(self) -> DataFrame:
         """Write the typed source rows (with quality flags) partitioned by system; read them back."""
-        if not self.area.written(DETAIL_TABLE):
-            self.area.write(self.plan.source_rows, DETAIL_TABLE, partition_by=["source_system"])
-        return self.area.read(DETAIL_TABLE)
+        if not self.area.written(SOURCE_TABLE):
+            self.area.write(self.plan.source_rows, SOURCE_TABLE, partition_by=["source_system"])
+        return self.area.read(SOURCE_TABLE)
 
     def write_detail(self) -> DataFrame:
-        """The standardized detail table: written source rows that pass the not-empty conditions."""
-        return self.write_source_rows().where(F.col("kept"))
+        """Write the standardized detail rows (those that pass the not-empty conditions); read them back."""
+        if not self.area.written(DETAIL_TABLE):
+            self.area.write(self.write_source_rows().where(F.col("kept")).drop("kept"), DETAIL_TABLE, ["source_system"])
+        return self.area.read(DETAIL_TABLE)
 
     def summary(self) -> DataFrame:
-        """Summary from the written detail table when there is one, else from the plan."""
-        detail = self.write_detail() if self.area.written(DETAIL_TABLE) else self.plan.detail
-        return summarize(detail, self.plan.spec)
+        """Summary from the written source rows when there are any, else from the plan."""
+        rows = self.write_source_rows() if self.area.written(SOURCE_TABLE) else self.plan.source_rows
+        return summarize(rows.where(F.col("kept")), self.plan.spec)
+
+    def write_summary(self) -> DataFrame:
+        """Write the combined summary and read it back; reports start from it."""
+        self.area.write(self.summary(), "combined_summary")
+        return self.area.read("combined_summary")
 
     def run(self) -> DataFrame:
         """Detail, staged and combined summaries, audit and quarantine list; returns the summary."""
         source_rows = self.write_source_rows()
-        self.area.write(self.summary(), "combined_summary")
-        summary = self.area.read("combined_summary")
+        summary = self.write_summary()
         stage_summaries(self.area, summary, self.plan.spec.source_systems)
         self.area.write(self.plan.file_audit(source_rows), "file_audit")
         self.area.write(unreadable_files(self.plan.current), "quarantine")
         return self.area.read("combined_summary")
 
 
-def _run(spark: SparkSession, tables_dir: str, label: str) -> StandardizationRun:
+def _run(spark: SparkSession, tables_dir: str) -> StandardizationRun:
     plan = BillingPlan(read_tables(spark, tables_dir))
-    return StandardizationRun(plan, OutputArea(spark, new_run_dir(spark, label)))
+    return StandardizationRun(plan, OutputArea(spark, output_dir(spark, tables_dir)))
 
 
 def standardize_all_systems(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardize every configured system: staged and combined summaries, audit, quarantine."""
-    return _run(spark, tables_dir, "standardize").run().select(*SUMMARY_COLUMNS)
+    return _run(spark, tables_dir).run().select(*SUMMARY_COLUMNS)
 
 
 def standardize_detail_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the standardized detail table partitioned by system and read it back."""
-    return _run(spark, tables_dir, "detail").write_detail().select(*DETAIL_COLUMNS)
+    return _run(spark, tables_dir).write_detail().select(*DETAIL_COLUMNS)
 
 
 def stage_system_summary(spark: SparkSession, tables_dir: str, system: str = "sys_b") -> DataFrame:
     """Stage one system's summary under its staging name and read it back typed."""
-    run = _run(spark, tables_dir, "stage")
-    summary = run.summary().where(F.col("source_system") == system)
-    stage_summaries(run.area, summary, run.plan.spec.source_systems)
-    return read_staged(run.area, system).select(*SUMMARY_COLUMNS)
-
-
-def _reconcile(spark: SparkSession, tables_dir: str, label: str, exact: bool = False,
-               strict: bool = False) -> DataFrame:
-    run = _run(spark, tables_dir, label)
+    run = _run(spark, tables_dir)
+    summary = run.summary().where(F.col("source_system") == system).select(*SUMMARY_COLUMNS)
+    systems = run.plan.spec.source_systems
+    stage_summaries(run.area, summary, systems)
+    names = [r[0] for r in systems.where(F.col("system_code") == system).select("staging_name").collect()]
+    back = read_staged(run.area, names[0]) if names else None
+    return back.select(*SUMMARY_COLUMNS) if back is not None else summary.limit(0)
+
+
+def _reconcile(spark: SparkSession, tables_dir: str, exact: bool = False, strict: bool = False,
+               threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    run = _run(spark, tables_dir)
     plan = run.plan
-    keyed = with_match_key(reconcilable_summary(run.summary(), plan.spec))
+    keyed = with_match_key(reconcilable_summary(run.write_summary(), plan.spec))
     if exact:
-        report = exact_report(reconcile_exact(keyed, plan.ledger))
+        name, report = "exact_report", exact_report(reconcile_exact(keyed, plan.ledger))
     else:
-        report = wide_report(reconcile_tolerance(keyed, plan.ledger, strict=strict))
+        name = "strict_report" if strict else "combined_report"
+        report = wide_report(reconcile_tolerance(keyed, plan.ledger, threshold, strict))
     run.area.write(plan.skipped_systems(), "skipped_systems")
-    run.area.write(report, "combined_report", partition_by=["source_system"])
-    return run.area.read("combined_report")
+    run.area.write(report, name, partition_by=["source_system"])
+    return run.area.read(name)
 
 
 def reconcile_exact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact reconciliation, written as the combined report; skipped systems audited."""
-    return _reconcile(spark, tables_dir, "exact", exact=True)
+    """Exact reconciliation, written with the combined summary; skipped systems audited."""
+    return _reconcile(spark, tables_dir, exact=True)
 
 
-def reconcile_tolerance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tolerance reconciliation, written as the combined report; skipped systems audited."""
-    return _reconcile(spark, tables_dir, "tolerance")
+def reconcile_tolerance_report(spark: SparkSession, tables_dir: str,
+                               threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Reconciliation within ``threshold`` percent, written with the combined summary; skipped systems audited."""
+    return _reconcile(spark, tables_dir, threshold=threshold)
 
 
-def reconcile_strict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strict tolerance reconciliation, written as the combined report."""
-    return _reconcile(spark, tables_dir, "strict", strict=True)
+def reconcile_strict_report(spark: SparkSession, tables_dir: str,
+                            threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The tolerance report in which missing ledger values and negative totals fail."""
+    return _reconcile(spark, tables_dir, strict=True, threshold=threshold)
 
 
 def write_combined_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the combined report and summary of all systems; return the report read back."""
-    run = _run(spark, tables_dir, "combined")
-    plan = run.plan
-    summary = run.summary()
-    report = wide_report(reconcile_tolerance(with_match_key(reconcilable_summary(summary, plan.spec)),
-                                             plan.ledger))
+    run = _run(spark, tables_dir)
+    summary = staged(run.summary(), "summary")
+    report = wide_report(reconcile_tolerance(with_match_key(reconcilable_summary(summary, run.plan.spec)),
+                                             run.plan.ledger))
     back = write_combined(run.area, report, summary_report(summary))
     return back if back is not None else report.limit(0)
 
 
 def file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit every current eligible file and write the audit table."""
-    run = _run(spark, tables_dir, "audit")
+    run = _run(spark, tables_dir)
     run.area.write(run.plan.file_audit(), "file_audit")
     return run.area.read("file_audit")
 
 
 def quarantine_unreadable_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the list of current eligible files that cannot be decoded."""
-    run = _run(spark, tables_dir, "quarantine")
+    run = _run(spark, tables_dir)
     run.area.write(unreadable_files(run.plan.current), "quarantine")
     return run.area.read("quarantine")
 
 
 def export_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver the tolerance report as one workbook per system; return the sheet manifest."""
-    run = _run(spark, tables_dir, "workbooks")
+    run = _run(spark, tables_dir)
     report = wide_report(run.plan.tolerance())
     manifest = workbooks.export_workbooks(report, ["practice", "period", "entry_id"], run.area.path("workbooks"))
     run.area.write(manifest, "workbook_manifest")
@@ -150,15 +162,16 @@ def export_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_latest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the ledger by key, load date by load date, into the latest-lines table."""
-    run = _run(spark, tables_dir, "ledger")
+    """Merge ledger loads that the stored latest-lines table has not seen into it, by key.
+
+    All lines of a load share ``loaded_at``, so loads later than the last one
+    stored are new. The merged table is written as the new version and read back.
+    """
+    run = _run(spark, tables_dir)
     entries = run.plan.tables.ledger_entries
-    table = None
-    loads = (entries.where(F.col("loaded_at") < F.lit("2025-01-01").cast("timestamp")),
-             entries.where(F.col("loaded_at") >= F.lit("2025-01-01").cast("timestamp")))
-    for version, load in enumerate(loads, start=1):
-        # Each merge is written as a new version, so no table is read and replaced at once.
-        name = f"ledger_latest/version={version}"
-        run.area.write(upsert_latest_lines(table, load), name)
-        table = run.area.read(name)
-    return table
+    stored = run.area.read("ledger_latest")
+    if stored is not None:
+        seen = stored.agg(F.max("loaded_at")).scalar()
+        entries = entries.where(F.coalesce(F.col("loaded_at") > seen, F.lit(True)))
+    run.area.write(upsert_latest_lines(stored, entries), "ledger_latest")
+    return run.area.read("ledger_latest")

@@ -7,7 +7,7 @@ local session (tests, a laptop run) with no such setting gets a private folder.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -25,7 +25,7 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-OUTPUT_DIR_CONF = "ledgerwise.output.dir"
+OUTPUT_DIR_CONF = "spark.ledgerwise.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerwise",
@@ -72,15 +72,15 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder for the outputs of one job run.
+def output_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The lasting home of the outputs of the jobs over one folder of tables.
 
-    Outputs go under ``ledgerwise.output.dir`` when the session sets it, else
-    under the shared checkpoint folder. Each run gets its own folder, so a run
-    never removes files another run made.
+    It is ``spark.ledgerwise.output.dir`` when the session sets it, else a folder
+    under the shared checkpoint folder that depends only on ``tables_dir``.
     """
-    base = spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(shared_dir(spark), "runs")
-    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    configured = spark.conf.get(OUTPUT_DIR_CONF, None)
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return configured.rstrip("/") if configured else f"{shared_dir(spark).rstrip('/')}/outputs/{name}"
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:

@@ -51,21 +51,18 @@ class Spec:
     header_maps: DataFrame
 
     def header_rows(self) -> DataFrame:
-        """Spec header rows, copies removed, with the normalized header (cached)."""
+        """Spec header rows, copies removed, with the normalized header."""
         return self._header_rows
 
     def systems(self) -> DataFrame:
-        """One row per configured system with derived facts (cached; see ``_systems``)."""
+        """One row per configured system with derived facts (see ``_systems``)."""
         return self._systems
 
     @cached_property
     def _header_rows(self) -> DataFrame:
-        # The spec is configuration: a handful of rows, kept in memory once per
-        # job and recomputed from its tables if an executor is lost.
         return (self.header_maps
                 .dropDuplicates(["system_code", "source_header"])
-                .withColumn("normalized", normalize_header(F.col("source_header")))
-                .cache())
+                .withColumn("normalized", normalize_header(F.col("source_header"))))
 
     @cached_property
     def _systems(self) -> DataFrame:
@@ -94,8 +91,7 @@ class Spec:
                         strftime_pattern(F.col("period_format")).alias("spark_pattern"),
                         named.alias("named_targets"),
                         F.coalesce(F.col("has_aggregates"), F.lit(False)).alias("has_aggregates"),
-                        reconcilable.alias("reconcilable"))
-                .cache())
+                        reconcilable.alias("reconcilable")))
 
 
 def names_target(target: str) -> Column:

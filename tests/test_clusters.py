@@ -30,6 +30,15 @@ def _one_edit(a, b):
     return any(long_[:i] + long_[i + 1:] == short for i in range(len(long_)))
 
 
+def test_long_chains_are_one_cluster(spark):
+    # Made-up names, each one edit from the next.
+    chain = ["a" * i + "b" * (130 - i) for i in range(131)]
+    folders = spark.createDataFrame([(n,) for n in [*chain, "apart"]], "practice string")
+    ledger = spark.createDataFrame([], "matchkey string")
+    found = {r["name"]: r["cluster"] for r in practice_name_clusters(folders, ledger).collect()}
+    assert found == {n: min(chain) for n in chain} | {"apart": "apart"}
+
+
 def test_clusters_match_brute_force(spark):
     folders = spark.createDataFrame([(n,) for n in FOLDERS], "practice string")
     ledger = spark.createDataFrame([(k,) for k in LEDGER_KEYS], "matchkey string")

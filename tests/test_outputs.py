@@ -7,14 +7,13 @@ import tempfile
 import zipfile
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerwise.sinks.outputs import OutputArea, read_staged, stage_summaries
 from ledgerwise.sinks.workbooks import export_workbooks
 
 
-def test_area_replaces_only_its_own_tables(spark):
+def test_new_versions_replace_earlier_ones(spark):
     root = tempfile.mkdtemp(prefix="area-")
     df = spark.createDataFrame([("0071", "NA", float("inf"))], "practice string, note string, p double")
     area = OutputArea(spark, root)
@@ -23,9 +22,10 @@ def test_area_replaces_only_its_own_tables(spark):
     assert (back["practice"], back["note"], back["p"]) == ("0071", "NA", float("inf"))
     area.write(df.union(df), "t")
     assert area.read("t").count() == 2
-    other = OutputArea(spark, root)
-    with pytest.raises(Exception):
-        other.write(df, "t")
+    later = OutputArea(spark, root)
+    assert later.read("t").count() == 2 and later.read("other") is None
+    later.write(df, "t")
+    assert later.read("t").count() == OutputArea(spark, root).read("t").count() == 1
 
 
 def test_restaging_replaces_one_system(spark):
@@ -34,9 +34,12 @@ def test_restaging_replaces_one_system(spark):
                                     "system_code string, staging_name string")
     rows = spark.createDataFrame([("sys_a", "P", 1), ("sys_b", "Q", 2)], "source_system string, practice string, n int")
     stage_summaries(area, rows, systems)
+    area = OutputArea(spark, area.root)  # a later run
     stage_summaries(area, spark.createDataFrame([("sys_b", "R", 3)], rows.schema), systems)
-    assert [r["practice"] for r in read_staged(area, "sys_a").collect()] == ["P"]
-    assert [r["practice"] for r in read_staged(area, "sys_b").collect()] == ["R"]
+    stage_summaries(area, rows.limit(0), systems)
+    assert [r["practice"] for r in read_staged(area, "a_summary").collect()] == ["P"]
+    assert [r["practice"] for r in read_staged(area, "b_summary").collect()] == ["R"]
+    assert read_staged(area, "c_summary") is None
 
 
 def test_workbooks_split_sheets(spark):
