@@ -67,7 +67,7 @@ def _repeated_words(words: Column) -> Column:
         placed = F.array_sort(F.transform(found, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
 
         def same(s: Column) -> Column:
-            near = lambda x, i: ((F.get(s, i - 1)["x"] == x["x"])
+            near = lambda x, i: ((F.get(s, i - 1)["x"] == x["x"])
                                  | (F.get(s, i + 1)["x"] == x["x"]))
             at = F.array_sort(F.transform(F.filter(s, lambda x, i: F.coalesce(near(x, i), F.lit(False))
                                                    | F.coalesce(F.get(s, i + 1)["x"] == x["x"], F.lit(False))),
@@ -115,7 +115,7 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     """
     log_term = (_log_factorial(n) - _log_factorial(k) - _log_factorial(n - k)
                 + k * F.log(F.lit(p)) + (n - k) * F.log(F.lit(1 - p)))
-    step = lambda i: i * (1 - p) / ((n - i + 1) * p)
+    step = lambda i: i * (1 - p) / ((n - i + 1) * p)
     down = F.sequence(k, F.greatest(k - 5000, F.lit(0)), F.lit(-1))
     start = F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("total"))
     summed = F.aggregate(down, start, lambda s, i: F.struct((s["term"] * step(i)).alias("term"),

@@ -43,7 +43,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and tell how each page was stored."""
     path = f"{shared_dir(spark).rstrip('/')}/archives/{uuid.uuid4().hex[:12]}"
     warc.write_archives(_table(spark, tables_dir, "pages"), path)
-    page = lambda column: F.split_part(column, F.lit(":"), F.lit(3)).cast("long")
+    page = lambda column: F.split_part(column, F.lit(":"), F.lit(3)).cast("long")
     records = staged(warc.read_archives(spark, path).select(
         page(F.col("record_id")).alias("page_id"), page(F.col("refers_to")).alias("refers_to"), F.col("type").alias("record_type"),
         F.split_part("digest", F.lit(":"), F.lit(2)).alias("payload_digest"),

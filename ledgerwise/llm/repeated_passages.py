@@ -157,7 +157,7 @@ def _outer_lines(docs: DataFrame) -> DataFrame:
     matches = (lines.join(firsts.select("line", "first"), "line").where("struct(doc_id, word) > first")
                .select("doc_id", "word", F.col("first.doc_id").alias("first_doc"), F.col("first.word").alias("first_word")))
     by_place = Window.partitionBy("doc_id").orderBy("word")
-    apart = lambda gap: F.coalesce(gap > LINE_WORDS, F.lit(True))
+    apart = lambda gap: F.coalesce(gap > LINE_WORDS, F.lit(True))
     return staged(matches.withColumns({"opens": apart(F.col("word") - F.lag("word").over(by_place)),
                                        "closes": apart(F.lead("word").over(by_place) - F.col("word"))})
                   .where("opens or closes"), "matched-lines")

@@ -42,7 +42,7 @@ def call_depths(calls: DataFrame) -> DataFrame:
 def _argument_problems() -> Column:
     accepts = F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair])
     given = F.expr("map_keys(given)")
-    kind = lambda p: F.schema_of_variant(F.element_at("given", p["parameter"]))
+    kind = lambda p: F.schema_of_variant(F.element_at("given", p["parameter"]))
     missing = F.transform(F.filter("parameters", lambda p: p["required"] & ~F.array_contains(given, p["parameter"])),
                           lambda p: F.concat(F.lit("missing: "), p["parameter"]))
     wrong = F.transform(F.filter("parameters", lambda p: F.array_contains(given, p["parameter"])

@@ -10,6 +10,7 @@ Pages with equal payloads are stored once; the others refer to that record.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Callable, Iterator
@@ -62,7 +63,7 @@ def page_records(page_id: int, url: str | None, payload: bytes, response_id: int
                  segment_bytes: int = SEGMENT_BYTES) -> list[bytes]:
     """The records of one page: a revisit, or a response in one or more segments."""
     digest = payload_digest(payload)
-    name = lambda i: f"<urn:page:{i}:{digest}>"
+    name = lambda i: f"<urn:page:{i}:{digest}>"
     uri = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or f"urn:page:{page_id}")
     common = {"WARC-Record-ID": name(page_id), "WARC-Date": date, "WARC-Target-URI": uri,
               "Content-Type": "application/http; msgtype=response", "WARC-Payload-Digest": f"sha1:{digest}"}
@@ -96,7 +97,7 @@ def _writer(date: str, segment_bytes: int) -> Callable:
 
 
 def write_archives(pages: DataFrame, path: str, min_shared_bytes: int = 0, segment_bytes: int = SEGMENT_BYTES) -> None:
-    """Write ``pages(page_id, url, html)`` as WARC files into the new folder ``path``.
+    """Write ``pages(page_id, url, html)`` as gzipped WARC files into the new folder ``path``.
 
     A null html is an empty payload. Of the pages with equal payloads of at least
     ``min_shared_bytes``, the one with the largest id is stored whole and the
@@ -111,7 +112,8 @@ def write_archives(pages: DataFrame, path: str, min_shared_bytes: int = 0, segme
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     (payloads.join(stored, "digest").select("page_id", "url", "payload", own.alias("response_id"))
      .mapInArrow(_writer(date, segment_bytes), "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE)
+     .option("compression", "gzip").text(path))
 
 
 _FIELDS = ("WARC-Type", "WARC-Record-ID", "WARC-Segment-Origin-ID", "WARC-Refers-To", "WARC-Target-URI",
@@ -142,7 +144,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                                 ("block", pa.binary())])
     for batch in batches:
         for content in batch.column(0):
-            yield pa.RecordBatch.from_pylist(list(parse_records(content.as_py())), schema=kinds)
+            yield pa.RecordBatch.from_pylist(list(parse_records(gzip.decompress(content.as_py()))), schema=kinds)
 
 
 def joined(segments: list[dict]) -> bytes:
