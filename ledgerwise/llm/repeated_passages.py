@@ -153,8 +153,9 @@ def _outer_lines(docs: DataFrame) -> DataFrame:
     lines = staged(docs.mapInArrow(_winnow, "line long, doc_id long, word int"), "kept-lines")
     firsts = (lines.groupBy("line")
               .agg(F.min(F.struct("doc_id", "word")).alias("first"), F.max(F.struct("doc_id", "word")).alias("last"))
-              .where("first < last"))
-    matches = (lines.join(firsts.select("line", "first"), "line").where("struct(doc_id, word) > first")
+              .where("first < last").select("line", "first"))
+    # Read back, so that both sides of the join are shuffled for it and a line with very many places is split.
+    matches = (lines.join(staged(firsts, "first-places"), "line").where("struct(doc_id, word) > first")
                .select("doc_id", "word", F.col("first.doc_id").alias("first_doc"), F.col("first.word").alias("first_word")))
     by_place = Window.partitionBy("doc_id").orderBy("word")
     apart = lambda gap: F.coalesce(gap > LINE_WORDS, F.lit(True))
