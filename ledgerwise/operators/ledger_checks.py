@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.text import squash_key
@@ -83,3 +83,40 @@ def upsert_latest_lines(existing: DataFrame | None, loaded: DataFrame) -> DataFr
             .agg(F.max_by(line, F.struct("loaded_at", "entry_id")).alias("latest"),
                  F.sum("n_loads").alias("n_loads"))
             .select("matchkey", "latest.*", "n_loads"))
+
+
+def ledger_history(lines: DataFrame) -> DataFrame:
+    """Each loaded ledger line with the line of the same key that it replaced.
+
+    Lines of a key follow each other by ``(loaded_at, line_id)``. ``restated``
+    tells whether an amount differs from the replaced line's (null for a first
+    line); ``replaced_at`` is when the next line was loaded, null for the latest.
+    Lines without a key are left out.
+    """
+    order = Window.partitionBy("matchkey").orderBy("loaded_at", "line_id")
+    before = {f"prev_{a.removeprefix('engage_')}": F.lag(a).over(order) for a in LEDGER_AMOUNTS}
+    same = F.lit(True)
+    for amount in LEDGER_AMOUNTS:
+        same = same & F.col(amount).eqNullSafe(F.col(f"prev_{amount.removeprefix('engage_')}"))
+    return (lines.where(F.col("matchkey").isNotNull())
+            .select("line_id", "matchkey", "loaded_at", F.row_number().over(order).cast("long").alias("load_no"),
+                    *LEDGER_AMOUNTS, F.lag("line_id").over(order).alias("prev_line_id"),
+                    *[c.alias(n) for n, c in before.items()], F.lead("loaded_at").over(order).alias("replaced_at"))
+            .withColumn("restated", F.when(F.col("load_no") > 1, ~same))
+            .select("line_id", "matchkey", "loaded_at", "load_no", *LEDGER_AMOUNTS, "prev_line_id", *before,
+                    "restated", "replaced_at"))
+
+
+def extend_ledger_history(stored: DataFrame | None, loaded: DataFrame) -> DataFrame:
+    """Add loaded lines to a stored :func:`ledger_history`, closing the lines they replace.
+
+    Lines already stored are skipped, and only keys with new lines are rebuilt,
+    so loads may come in any order and more than once.
+    """
+    if stored is None:
+        return ledger_history(loaded)
+    fresh = loaded.where(F.col("matchkey").isNotNull()).join(stored.select("line_id"), "line_id", "left_anti")
+    fresh = fresh.select("line_id", "matchkey", "loaded_at", *LEDGER_AMOUNTS)
+    keys = fresh.select("matchkey").distinct()
+    reopened = stored.join(keys, "matchkey", "left_semi").select(*fresh.columns)
+    return stored.join(keys, "matchkey", "left_anti").select(*stored.columns).unionByName(ledger_history(reopened.unionByName(fresh)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.verdicts import (match_key, variance, variance_percent,
                                            verdict_exact, verdict_tolerance)
-from ledgerwise.sources.ledger import LEDGER_KEY
+from ledgerwise.sources.ledger import LEDGER_KEY, read_ledger
 
 
 @dataclass(frozen=True)
@@ -109,3 +109,29 @@ def wide_report(reconciled: DataFrame) -> DataFrame:
     """The wide report: summary, key, ledger, variances, percentages, verdict."""
     return reconciled.select(*WIDE_COLUMNS)
 
+
+def reconcile_repaired(keyed: DataFrame, ledger_entries: DataFrame, repairs: DataFrame,
+                       threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The wide report after joining ledger lines under their repaired keys.
+
+    A repair is accepted when all candidates in ``repairs`` for a line name one
+    key; other lines keep their own. ``matchkey`` is the key as written and
+    ``repaired`` marks rows whose line joined by a repair. ``Strict_Status`` and
+    ``Strict_Before`` are the strict verdicts with and without repairs, so naming
+    problems are the repaired rows that go from ``Mismatch`` to ``Match``.
+    """
+    accepted = (repairs.groupBy("entry_id")
+                .agg(F.min("repaired_key").alias("repaired_key"), F.max("repaired_key").alias("_last"))
+                .where(F.col("repaired_key") == F.col("_last")).drop("_last"))
+    lines = (read_ledger(ledger_entries).join(accepted, "entry_id", "left")
+             .withColumns({"matchkey_written": F.col(LEDGER_KEY), "repaired": F.col("repaired_key").isNotNull(),
+                           LEDGER_KEY: F.coalesce("repaired_key", LEDGER_KEY)}))
+    strict = verdict_tolerance([variance_percent(F.col(m.diff), F.col(m.source), strict=True) for m in BILLING_MEASURES], threshold)
+    month = ["source_system", "practice", "period"]
+    passed = (reconcile_tolerance(keyed, read_ledger(ledger_entries), threshold, strict=True)
+              .where("Match_Status = 'Match'").select(*month).distinct().withColumn("Strict_Before", F.lit("Match")))
+    return (reconcile_tolerance(keyed, lines, threshold).withColumn("Strict_Status", strict)
+            .join(passed, month, "left")
+            .select(*WIDE_COLUMNS, F.col("matchkey_written").alias("matchkey"),
+                    F.coalesce("repaired", F.lit(False)).alias("repaired"), "Strict_Status",
+                    F.coalesce("Strict_Before", F.lit("Mismatch")).alias("Strict_Before")))

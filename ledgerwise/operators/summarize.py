@@ -24,11 +24,6 @@ def first_non_null(value: str, *order: str) -> Column:
     return F.min(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("v")))).getField("v")
 
 
-def last_non_null(value: str, *order: str) -> Column:
-    """The non-null value with the largest ordering columns."""
-    return F.max(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("v")))).getField("v")
-
-
 def summarize(detail: DataFrame, spec: Spec) -> DataFrame:
     """Standardized summary of detail rows with a period label.
 
@@ -68,28 +63,6 @@ def reconcilable_summary(summary: DataFrame, spec: Spec) -> DataFrame:
     return summary.join(ok, "source_system")
 
 
-def aggregate_named_functions(detail: DataFrame, value: str = "MTDcharges") -> DataFrame:
-    """Every aggregate a spec may name, over one measure per system, practice and period.
-
-    Counts ignore nulls except ``n_rows``; ``std``/``var`` are sample statistics;
-    ``first``/``last`` follow ``(file_path, row_no)``.
-    """
-    v = F.col(value)
-    return (detail.where(F.col("period").isNotNull())
-            .groupBy(*SUMMARY_KEYS)
-            .agg(F.count("*").alias("n_rows"),
-                 F.count(v).alias("n_values"),
-                 F.count_distinct(v).alias("n_distinct"),
-                 F.avg(v).cast("double").alias("mean"),
-                 F.median(v).cast("double").alias("median"),
-                 F.min(v).cast(TOTAL_TYPE).alias("min"),
-                 F.max(v).cast(TOTAL_TYPE).alias("max"),
-                 F.stddev_samp(v.cast("double")).alias("std"),
-                 F.var_samp(v.cast("double")).alias("var"),
-                 first_non_null(value, "file_path", "row_no").cast(TOTAL_TYPE).alias("first"),
-                 last_non_null(value, "file_path", "row_no").cast(TOTAL_TYPE).alias("last")))
-
-
 def sum_by(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
     """Decimal totals per key: each measure summed, 0 when all its values are null.
 

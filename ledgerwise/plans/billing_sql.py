@@ -690,3 +690,44 @@ FROM detail WHERE period IS NOT NULL GROUP BY source_system, period"""
 
 EXACT_PRACTICE_ROWS_SQL = BILLING_BASE_CTES + """
 SELECT practice, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM detail GROUP BY practice"""
+
+LEDGER_HISTORY_SQL = """
+SELECT line_id, matchkey, loaded_at, row_number() OVER w AS load_no, engage_charges, engage_payments, engage_adjustments,
+       lag(line_id) OVER w AS prev_line_id, lag(engage_charges) OVER w AS prev_charges,
+       lag(engage_payments) OVER w AS prev_payments, lag(engage_adjustments) OVER w AS prev_adjustments,
+       CASE WHEN row_number() OVER w > 1 THEN
+            (engage_charges, engage_payments, engage_adjustments) IS DISTINCT FROM
+            (lag(engage_charges) OVER w, lag(engage_payments) OVER w, lag(engage_adjustments) OVER w) END AS restated,
+       lead(loaded_at) OVER w AS replaced_at
+FROM ledger_loads WHERE matchkey IS NOT NULL
+WINDOW w AS (PARTITION BY matchkey ORDER BY loaded_at, line_id)"""
+
+MISMATCHED_SOURCE_ROWS_SQL = f"""
+SELECT d.source_system, d.practice, d.period, d.file_id, d.row_no, d.file_path, d.MTDcharges, d.MTDpayments,
+       d.EngageAdjustments, c.cells
+FROM ({BILLING_BASE_CTES} SELECT * FROM detail) d
+JOIN ({_cells_sql(("xlsx", "xls", "csv", "tsv"))}) c USING (file_id, row_no)
+WHERE (d.source_system, d.practice, d.period) IN (
+  SELECT (source_system, practice, period) FROM ({TOLERANCE_RECONCILIATION_SQL}) WHERE Match_Status = 'Mismatch')"""
+
+
+def _named_sql(column: str, target: str, **by_system: str) -> str:
+    cases = "".join(f" WHEN '{system}' THEN CAST({sql} AS DOUBLE)" for system, sql in by_system.items())
+    total = f"CAST(coalesce(sum({column}), 0) AS DOUBLE)"
+    chosen = f"CASE d.source_system{cases} ELSE {total} END" if cases else total
+    return f"CASE WHEN list_contains(any_value(s.targets), '{target}') THEN {chosen} END AS {column}"
+
+
+NAMED_SUMMARY_SQL = BILLING_BASE_CTES + f"""
+SELECT d.source_system, d.practice, d.period,
+  {_named_sql("MTDcharges", "MTDcharges", sys_a="avg(MTDcharges)", sys_b="max(MTDcharges)", sys_c="count(MTDcharges)")},
+  {_named_sql("MTDpayments", "MTDpayments", sys_a="median(MTDpayments)", sys_b="min(MTDpayments)",
+              sys_c="arg_min(MTDpayments, (file_path, row_no)) FILTER (WHERE MTDpayments IS NOT NULL)")},
+  {_named_sql("EngageAdjustments", "EngageAdjustments", sys_a="count(DISTINCT EngageAdjustments)",
+              sys_b="stddev_samp(CAST(EngageAdjustments AS DOUBLE))",
+              sys_c="arg_max(EngageAdjustments, (file_path, row_no)) FILTER (WHERE EngageAdjustments IS NOT NULL)")},
+  {_named_sql("Charge", "Charge", sys_d="count(*)")},
+  {_named_sql("Total_Payment", "Total Payment", sys_d="var_samp(CAST(Total_Payment AS DOUBLE))")},
+  {_named_sql("Adjustment", "Adjustment", sys_d="coalesce(product(CAST(Adjustment AS DOUBLE)), 1)")}
+FROM detail d JOIN systems s ON s.system_code = d.source_system
+WHERE d.period IS NOT NULL GROUP BY d.source_system, d.practice, d.period"""

@@ -9,6 +9,7 @@ current stage.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,16 @@ from pyspark.sql import functions as F
 
 from ledgerwise.operators.reconcile import (DEFAULT_THRESHOLD, exact_report, reconcile_exact, reconcile_tolerance,
                                             wide_report, with_match_key)
+from ledgerwise.operators.aggregates import check_aggregates, summarize_by_named_aggregates
 from ledgerwise.operators.standardize import DETAIL_COLUMNS
 from ledgerwise.operators.summarize import (SUMMARY_COLUMNS, reconcilable_summary, summarize,
                                             summary_report)
 from ledgerwise.plans.billing import BillingPlan
 from ledgerwise.session import output_dir, staged
-from ledgerwise.operators.ledger_checks import upsert_latest_lines
+from ledgerwise.operators.ledger_checks import extend_ledger_history, upsert_latest_lines
 from ledgerwise.sinks import workbooks
 from ledgerwise.sinks.outputs import OutputArea, read_staged, stage_summaries, write_combined
+from ledgerwise.sources.cells import row_cells
 from ledgerwise.sources.tables import read_tables
 from ledgerwise.sources.tree import quarantine_unreadable_files as unreadable_files
 
@@ -175,3 +178,53 @@ def ledger_latest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         entries = entries.where(F.coalesce(F.col("loaded_at") > seen, F.lit(True)))
     run.area.write(upsert_latest_lines(stored, entries), "ledger_latest")
     return run.area.read("ledger_latest")
+
+
+def ledger_upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the ledger loads that the stored history lacks, closing the lines they replace."""
+    area = _run(spark, tables_dir).area
+    loads = read_tables(spark, tables_dir).table("ledger_loads")
+    area.write(extend_ledger_history(area.read("ledger_history"), loads), "ledger_history")
+    return area.read("ledger_history")
+
+
+def mismatch_source_rows(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The export rows behind every mismatched practice-month, with all their cells.
+
+    The extract is written in order of system and practice, so that a filter on
+    one practice reads only the files and row groups that hold it.
+    """
+    run = _run(spark, tables_dir)
+    month = ["source_system", "practice", "period"]
+    detail = run.write_detail()
+    keyed = with_match_key(reconcilable_summary(summarize(detail, run.plan.spec), run.plan.spec))
+    failed = (reconcile_tolerance(keyed, run.plan.ledger, threshold)
+              .where("Match_Status = 'Mismatch'").select(*month).distinct())
+    rows = staged(detail.join(failed, month, "left_semi")
+                  .select(*month, "file_id", "row_no", "file_path", "MTDcharges", "MTDpayments", "EngageAdjustments"), "mismatched")
+    files = run.plan.current.join(rows.select("file_id").distinct(), "file_id", "left_semi")
+    traced = rows.join(row_cells(files, run.plan.tables.export_rows), ["file_id", "row_no"])
+    order = [*month, "file_id", "row_no"]
+    run.area.write(traced.select(*rows.columns, "cells").repartitionByRange(*order).sortWithinPartitions(*order), "mismatch_rows")
+    return run.area.read("mismatch_rows")
+
+
+# The aggregate of each measure where it is not the sum.
+NAMED_AGGREGATES = {
+    "sys_a": {"MTDcharges": "mean", "MTDpayments": "median", "EngageAdjustments": "nunique"},
+    "sys_b": {"MTDcharges": "max", "MTDpayments": "min", "EngageAdjustments": "std"},
+    "sys_c": {"MTDcharges": "count", "MTDpayments": "first", "EngageAdjustments": "last"},
+    "sys_d": {"Charge": "size", "Total Payment": "var", "Adjustment": "prod"},
+}
+
+
+def standardize_named_aggregates(spark: SparkSession, tables_dir: str,
+                                 aggregates: Mapping[str, Mapping[str, str]] = NAMED_AGGREGATES) -> DataFrame:
+    """Standardize all systems with the aggregate named per system and measure; others are summed.
+
+    Unknown names raise ``ValueError`` before any file is read.
+    """
+    check_aggregates(aggregates)
+    run = _run(spark, tables_dir)
+    run.area.write(summarize_by_named_aggregates(run.write_detail(), run.plan.spec, aggregates), "named_summary")
+    return run.area.read("named_summary")

@@ -15,16 +15,16 @@ from ledgerwise.functions.verdicts import variance_percent
 from ledgerwise.operators import audit as audits
 from ledgerwise.operators import ledger_checks as checks
 from ledgerwise.operators import clusters, insights, reports, sketches
+from ledgerwise.operators.aggregates import measure_values, value_aggregates
 from ledgerwise.operators.mapping import (audit_headers as audit_file_headers,
                                           header_collisions as find_header_collisions,
                                           map_columns as match_columns,
                                           normalize_headers as normalized_file_headers)
-from ledgerwise.operators.reconcile import BILLING_MEASURES, exact_report, wide_report
+from ledgerwise.operators.reconcile import BILLING_MEASURES, exact_report, reconcile_repaired, wide_report
 from ledgerwise.operators.standardize import detail_report
-from ledgerwise.operators.summarize import aggregate_named_functions as named_aggregates
 from ledgerwise.operators.summarize import summary_report
 from ledgerwise.plans.billing import BillingPlan
-from ledgerwise.session import shared_dir
+from ledgerwise.session import shared_dir, staged
 from ledgerwise.sources.cells import first_sheet_cells as workbook_cells
 from ledgerwise.sources.cells import read_delimited_rows as delimited_cells
 from ledgerwise.sources.ledger import read_ledger as ledger_lines
@@ -346,7 +346,9 @@ def aggregate_named_functions(spark: SparkSession, tables_dir: str) -> DataFrame
     plan = plan_for(spark, tables_dir)
     charged = (plan.spec.systems().where(F.array_contains("named_targets", "MTDcharges"))
                .select(F.col("system_code").alias("source_system")))
-    return named_aggregates(plan.detail.join(charged, "source_system"))
+    found = value_aggregates(measure_values(plan.detail.join(charged, "source_system"), ["MTDcharges"]))
+    return found.select("source_system", "practice", "period", F.col("size").alias("n_rows"), F.col("count").alias("n_values"),
+                        F.col("nunique").alias("n_distinct"), "mean", "median", "min", "max", "std", "var", "first", "last")
 
 
 # -- name clusters -----------------------------------------------------------
@@ -368,7 +370,7 @@ def ledger_key_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cause_training_set(plan: BillingPlan) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(features per key, labelled keys, report rows) for the cause classifier."""
-    report = plan.tolerance()
+    report = staged(plan.tolerance(), "report")
     cumulative = reports.cumulative_variance(plan.keyed, plan.ledger)
     features = insights.key_features(report, plan.tables.ledger_entries, plan.keyed, cumulative).checkpoint()
     labelled = insights.labelled_keys(plan.tables.review_notes, features).checkpoint()
@@ -395,7 +397,7 @@ def header_mapping_suggestion(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def variance_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charges variances scored against the practice's own months and its peers."""
-    return insights.variance_anomaly_scores(plan_for(spark, tables_dir).tolerance())
+    return insights.variance_anomaly_scores(staged(wide_report(plan_for(spark, tables_dir).tolerance()), "report"))
 
 
 def provider_name_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,3 +408,14 @@ def provider_name_normalization(spark: SparkSession, tables_dir: str) -> DataFra
 def provider_totals_by_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charges per system, practice, period and provider identity, spellings merged."""
     return insights.provider_totals_by_identity(plan_for(spark, tables_dir).detail)
+
+
+# -- key repairs -----------------------------------------------------------------
+
+def reconcile_with_repaired_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tolerance report with unambiguous key repairs applied, and strict verdicts before and after."""
+    plan = plan_for(spark, tables_dir)
+    keyed = staged(plan.keyed, "summary")
+    entries = plan.tables.ledger_entries
+    groups = clusters.practice_name_clusters(plan.scanned.select("practice"), entries)
+    return reconcile_repaired(keyed, entries, clusters.ledger_key_repair(entries, keyed, groups))

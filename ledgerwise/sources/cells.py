@@ -30,22 +30,19 @@ def first_occurrences(current: DataFrame) -> DataFrame:
             .withColumn("used_positions", used))
 
 
-def distinct_first_sheet_rows(export_rows: DataFrame) -> DataFrame:
-    """Sheet-1 rows, whole-row repeats removed (equal keys are copies)."""
-    return (export_rows.where(F.col("sheet_no") == 1)
-            .select("file_id", "row_no", "cells")
-            .dropDuplicates(["file_id", "row_no"]))
+def row_cells(current: DataFrame, export_rows: DataFrame, extensions: tuple[str, ...] | None = None) -> DataFrame:
+    """Header-to-text maps for sheet-1 rows of current files, of these extensions if given.
 
-
-def row_cells(current: DataFrame, export_rows: DataFrame, extensions: tuple[str, ...]) -> DataFrame:
-    """Header-to-text maps for sheet-1 rows of current files with these extensions."""
-    files = (first_occurrences(current.where(F.col("extension").isin(*extensions)))
-             .select("file_id", "normalized_headers", "used_positions"))
+    Rows of other files are left out before whole-row repeats are removed.
+    """
+    if extensions is not None:
+        current = current.where(F.col("extension").isin(*extensions))
+    files = first_occurrences(current).select("file_id", "normalized_headers", "used_positions")
     keys = F.transform("used_positions", lambda i: F.element_at("normalized_headers", i))
     values = F.transform("used_positions", lambda i: F.try_element_at(F.col("cells"), i))
-    return (distinct_first_sheet_rows(export_rows)
-            .join(files, "file_id")
-            .select("file_id", "row_no", F.map_from_arrays(keys, values).alias("cells")))
+    rows = (export_rows.where(F.col("sheet_no") == 1).select("file_id", "row_no", "cells")
+            .join(files.select("file_id"), "file_id", "left_semi").dropDuplicates(["file_id", "row_no"]))
+    return rows.join(files, "file_id").select("file_id", "row_no", F.map_from_arrays(keys, values).alias("cells"))
 
 
 def first_sheet_cells(current: DataFrame, export_rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 BILLING_TABLES = ("source_systems", "header_maps", "export_files", "export_rows",
-                  "ledger_entries", "review_notes", "lineitem", "supplier")
+                  "ledger_entries", "ledger_loads", "review_notes", "lineitem", "supplier")
 
 
 def duck_query(tables_dir: str, sql: str) -> pd.DataFrame:

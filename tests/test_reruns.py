@@ -25,6 +25,9 @@ DELIVERED_SQL = {
     "file_audit": S.FILE_AUDIT_REPORT_SQL,
     "quarantine_unreadable_files": S.QUARANTINED_FILES_SQL,
     "ledger_latest_lines": S.LATEST_LEDGER_LINES_SQL,
+    "ledger_upsert_history": S.LEDGER_HISTORY_SQL,
+    "mismatch_source_rows": S.MISMATCHED_SOURCE_ROWS_SQL,
+    "standardize_named_aggregates": S.NAMED_SUMMARY_SQL,
 }
 
 
