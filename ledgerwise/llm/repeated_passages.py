@@ -185,7 +185,8 @@ def delete_repeated_passages(docs: DataFrame, min_words: int = MIN_RUN_WORDS) ->
     sources = flag_possible(texts, "doc_id", asked.select("doc_id"), "_asked").where("_asked").drop("_asked")
     around = sources.join(asked, "doc_id").mapInArrow(
         _surroundings, "first_doc long, first_word int, before binary, after binary").dropDuplicates(["first_doc", "first_word"])
-    known = (edges.join(around, ["first_doc", "first_word"])
+    # Read back, so that a passage with very many copies is split in the join, too.
+    known = (edges.join(staged(around, "surroundings"), ["first_doc", "first_word"])
              .groupBy("doc_id").agg(F.collect_set(F.struct("word", "opens", "closes", "before", "after")).alias("edges")))
     known = staged(known.withColumnRenamed("doc_id", "_edited"), "edited-texts")
 
