@@ -198,7 +198,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle_words
     under = first_of.select("doc_id", F.explode("prefixes").alias("prefix"))
     shared = (under.groupBy("prefix").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
               .where("first_id < last_id"))
-    candidates = under.join(shared, "prefix").select("doc_id", "first_id")
+    # Read back, so that the join can split a prefix that very many texts share.
+    candidates = under.join(staged(shared, "shared-prefixes"), "prefix").select("doc_id", "first_id")
     families = connected_components(candidates).withColumnsRenamed({"node": "doc_id", "component": "family"})
     families = staged(families.join(first_of.select("doc_id", "copies"), "doc_id"), "families")
 
