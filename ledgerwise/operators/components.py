@@ -4,8 +4,8 @@ Two alternating steps pull every node to the smallest node it can see: first the
 larger neighbours of each node, then the smaller ones. The links end as stars
 around the smallest node of each component after a number of rounds that grows
 with the logarithm of the longest chain, so long chains need no limit. Each step
-is an aggregation with map-side minima and one join, so a node with very many
-links does not gather in one task.
+is an aggregation with map-side minima and one join that Spark can split, so a
+node with very many links does not gather in one task.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from ledgerwise.session import staged
 
 def _pull_larger(links: DataFrame) -> DataFrame:
     both = links.union(links.select("b", "a"))
-    lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+    # Read back, so that the join can split a node with very many links.
+    lowest = staged(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "lowest")
     return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
