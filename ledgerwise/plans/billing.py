@@ -64,6 +64,13 @@ class BillingPlan:
         """Typed rows of all current files with their quality flags (one pass)."""
         return standardize_source_rows(self.layouts, self.tables.export_rows)
 
+    @cached_property
+    def delivered_rows(self) -> DataFrame:
+        """Standardized rows of every eligible delivery, replaced ones included."""
+        every = self.selected.withColumn("readable", F.col("headers").isNotNull())
+        layouts = staged(file_layouts(every, self.spec), "delivered-layouts")
+        return standardize_source_rows(layouts, self.tables.export_rows).where(F.col("kept"))
+
     @cached_property
     def detail(self) -> DataFrame:
         """Standardized detail rows: source rows passing the not-empty conditions."""

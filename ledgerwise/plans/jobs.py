@@ -16,11 +16,13 @@ from ledgerwise.operators import audit as audits
 from ledgerwise.operators import ledger_checks as checks
 from ledgerwise.operators import clusters, insights, reports, sketches
 from ledgerwise.operators.aggregates import measure_values, value_aggregates
+from ledgerwise.operators.completeness import partial_exports
 from ledgerwise.operators.mapping import (audit_headers as audit_file_headers,
                                           header_collisions as find_header_collisions,
                                           map_columns as match_columns,
                                           normalize_headers as normalized_file_headers)
 from ledgerwise.operators.reconcile import BILLING_MEASURES, exact_report, reconcile_repaired, wide_report
+from ledgerwise.operators.replay import verdict_changes
 from ledgerwise.operators.standardize import detail_report
 from ledgerwise.operators.summarize import summary_report
 from ledgerwise.plans.billing import BillingPlan
@@ -419,3 +421,15 @@ def reconcile_with_repaired_keys(spark: SparkSession, tables_dir: str) -> DataFr
     entries = plan.tables.ledger_entries
     groups = clusters.practice_name_clusters(plan.scanned.select("practice"), entries)
     return reconcile_repaired(keyed, entries, clusters.ledger_key_repair(entries, keyed, groups))
+
+
+def partial_export_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current files of practice-months with far fewer rows than the practice's other months."""
+    return partial_exports(plan_for(spark, tables_dir).source_rows)
+
+
+def reconcile_at_month_ends(spark: SparkSession, tables_dir: str, first_close: str = "2023-02-01",
+                            last_close: str = "2026-09-01") -> DataFrame:
+    """When, and from which side, each practice-month's verdict changed between month ends."""
+    plan = plan_for(spark, tables_dir)
+    return verdict_changes(plan.delivered_rows, plan.selected, plan.tables.table("ledger_loads"), plan.spec, first_close, last_close)

@@ -61,6 +61,13 @@ class OutputArea:
         if parts:
             self._commit(name, {p: f"{path}/{part_column}={p}" for p in parts}, schema)
 
+    def write_systems(self, df: DataFrame, name: str, systems: DataFrame) -> None:
+        """Write ``df`` as the rows of ``systems`` in table ``name``; other systems keep their earlier rows."""
+        earlier = self.read(name)
+        if earlier is not None:
+            df = df.unionByName(earlier.join(systems, "source_system", "left_anti"), allowMissingColumns=True)
+        self.write(df, name, partition_by=["source_system"])
+
     def read(self, name: str, part: str = "") -> DataFrame | None:
         """The current version of a table, or of one part; None if there is none."""
         if not part and name in self._written:

@@ -108,14 +108,15 @@ def resolve_period(spec: Spec) -> DataFrame:
     return spec.systems().select(F.col("system_code").alias("source_system"), "period_column")
 
 
-def spec_validation(spec: Spec, eligible_files: DataFrame) -> DataFrame:
+def spec_validation(spec: Spec, eligible_files: DataFrame | None = None) -> DataFrame:
     """Problems that would skip or empty a configured system, one row each.
 
-    ``eligible_files`` is the output of ``select_source_files``.
+    ``eligible_files`` is the output of ``select_source_files``. Without it only
+    the spec itself is checked, and no file is read.
     """
     systems = spec.systems()
-    with_files = (eligible_files.groupBy("source_system").agg(F.count("*").alias("n_files"))
-                  .withColumnRenamed("source_system", "system_code"))
+    with_files = (systems.select("system_code", F.lit(None).alias("n_files")) if eligible_files is None else
+                  eligible_files.groupBy(F.col("source_system").alias("system_code")).agg(F.count("*").alias("n_files")))
     unknown = (spec.header_maps
                .where(F.col("aggregate").isNotNull()
                       & ~F.col("aggregate").isin(*KNOWN_AGGREGATES))
@@ -127,7 +128,7 @@ def spec_validation(spec: Spec, eligible_files: DataFrame) -> DataFrame:
     for target in RECONCILED_MEASURES:
         all_measures = all_measures & names_target(target)
     problems = F.array(
-        F.when(F.coalesce(F.col("n_files"), F.lit(0)) == 0, F.lit("no_files")),
+        F.when(F.col("n_files").isNull() & F.lit(eligible_files is not None), F.lit("no_files")),
         F.when(F.col("period_column").isNull(), F.lit("no_period")),
         F.when(~all_measures, F.lit("measures_unmapped")),
         F.when(F.col("unknown_aggregate"), F.lit("unknown_aggregate")),
