@@ -2,11 +2,15 @@
 
 Printed line ends differ between copies of a passage, so a line here is what
 fits a page ``LINE_WORDS`` words wide, starting at any word. Each text's line
-hashes are winnowed: the minimum of every window of lines is kept, so any two
-texts that share ``LINE_WORDS + WINDOW_LINES - 1`` words share a kept line.
-Every kept line is joined with its first place in the corpus (never with all its
-places), matches are extended word by word both ways, and runs that are long
-enough are cut from the later text.
+hashes are winnowed: the minimum of every window of lines is kept, so every
+passage of ``min_words`` words has a kept line, the same one in all its places.
+
+A kept line is told apart by its surroundings, as far as a passage around it can
+reach. Where the same surroundings stand earlier, all of them go. Of different
+surroundings of one line only the first places are left to compare, passage by
+passage: each passage's hash is joined with its first place. So a word goes only
+if a whole passage around it stands in one earlier place, and no place is
+compared with all the others.
 """
 
 from __future__ import annotations
@@ -20,13 +24,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.keyfilter import flag_possible
-from ledgerwise.llm.words import blocks, hash_words, window_hashes
+from ledgerwise.llm.words import blocks, hash_words, run_hashes, window_hashes
 from ledgerwise.session import staged
 
-# Lines are wider than windows, so neighbouring matches always overlap.
 LINE_WORDS = 26
-WINDOW_LINES = 25
-MIN_RUN_WORDS = LINE_WORDS + WINDOW_LINES - 1
+MIN_RUN_WORDS = 50
+
+_RANGES = "array<struct<from_word: int, to_word: int>>"
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -39,21 +43,21 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return out
 
 
-def kept_lines(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def kept_lines(hashes: np.ndarray, first: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Winnowed lines of texts whose words are ``hashes[first[i]:first[i + 1]]``: word indexes and line hashes."""
-    lines = window_hashes(hashes, LINE_WORDS)
-    if len(lines) < WINDOW_LINES:
+    lines, window = window_hashes(hashes, LINE_WORDS), min_words - LINE_WORDS + 1
+    if len(lines) < window:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    lowest = _slide(lines, WINDOW_LINES, np.minimum)
+    lowest = _slide(lines, window, np.minimum)
     # Windows that run over the end of a text pick nothing.
     whole = np.zeros(len(lowest) + 1, dtype=np.int8)
-    last = first[1:] - MIN_RUN_WORDS + 1
+    last = first[1:] - min_words + 1
     some = last > first[:-1]
     np.add.at(whole, first[:-1][some], 1)
     np.add.at(whole, last[some], -1)
     lowest = np.where(np.cumsum(whole[:-1]) > 0, lowest, 0)
-    pad = np.zeros(WINDOW_LINES - 1, dtype=np.uint64)
-    picked = _slide(np.concatenate((pad, lowest, pad)), WINDOW_LINES, np.maximum)
+    pad = np.zeros(window - 1, dtype=np.uint64)
+    picked = _slide(np.concatenate((pad, lowest, pad)), window, np.maximum)
     at = np.flatnonzero(picked == lines)
     return at, lines[at]
 
@@ -62,140 +66,135 @@ def _text_sizes(batch: pa.RecordBatch) -> np.ndarray:
     return np.asarray(pc.fill_null(pc.binary_length(batch.column("text")), 0))
 
 
-def _winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in blocks(_text_sizes(batch)):
-            rows = batch.slice(part.start, part.stop - part.start)
-            words = hash_words(rows.column("text").to_pylist())
-            at, lines = kept_lines(words.hashes, words.first)
-            owner = np.searchsorted(words.first, at, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(lines.view(np.int64)), rows.column("doc_id").take(pa.array(owner)),
-                 pa.array((at - words.first[owner]).astype(np.int32))], names=["line", "doc_id", "word"])
+def _winnower(min_words: int) -> Callable:
+    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks(_text_sizes(batch)):
+                rows = batch.slice(part.start, part.stop - part.start)
+                words = hash_words(rows.column("text").to_pylist())
+                at, lines = kept_lines(words.hashes, words.first, min_words)
+                owner = np.searchsorted(words.first, at, side="right") - 1
+                begin = np.maximum(at + LINE_WORDS - min_words, words.first[owner])
+                end = np.minimum(at + min_words, words.first[owner + 1])
+                around = run_hashes(words.hashes, begin, end) + (at - begin).astype(np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lines.view(np.int64)), pa.array(around.view(np.int64)), rows.column("doc_id").take(pa.array(owner)),
+                     pa.array((at - words.first[owner]).astype(np.int32))], names=["line", "around", "doc_id", "word"])
 
+    return winnow
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the words around asked-for lines, so that other texts can extend their matches."""
-    for batch in batches:
-        for part in blocks(_text_sizes(batch)):
-            rows = batch.slice(part.start, part.stop - part.start).to_pydict()
-            words = hash_words(rows["text"])
-            out: tuple[list, ...] = ([], [], [], [])
-            for k, asked in enumerate(rows["asked"]):
-                own = words.hashes[words.first[k]:words.first[k + 1]].astype(np.uint32)
-                for at in asked:
-                    end = at + LINE_WORDS
-                    for to, value in zip(out, (rows["doc_id"][k], at, own[max(0, at - WINDOW_LINES):at].tobytes(),
-                                               own[end:end + WINDOW_LINES].tobytes())):
-                        to.append(value)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.binary()),
-                 pa.array(out[3], pa.binary())], names=["first_doc", "first_word", "before", "after"])
-
-
-def _same(own: np.ndarray, other: bytes, backwards: bool) -> int:
-    """How many words agree, from the match outwards."""
-    there = np.frombuffer(other, dtype=np.uint32)
-    if backwards:
-        own, there = own[::-1], there[::-1]
-    n = min(len(own), len(there))
-    differs = np.flatnonzero(own[:n] != there[:n])
-    return int(differs[0]) if len(differs) else n
-
-
-def repeated_runs(hashes: np.ndarray, edges: list[dict], min_words: int) -> list[tuple[int, int]]:
-    """Word ranges of a text that stand earlier, from the outer lines of its matches."""
-    own, runs, begin = hashes.astype(np.uint32), [], 0
-    for edge in sorted(edges, key=lambda e: e["word"]):
-        at, end = edge["word"], edge["word"] + LINE_WORDS
-        if edge["opens"]:
-            begin = at - _same(own[max(0, at - WINDOW_LINES):at], edge["before"], True)
-        if edge["closes"]:
-            end += _same(own[end:end + WINDOW_LINES], edge["after"], False)
-            if runs and begin <= runs[-1][1]:
-                runs[-1] = (min(runs[-1][0], begin), end)
-            else:
-                runs.append((begin, end))
-    return [r for r in runs if r[1] - r[0] >= min_words]
-
-
-def _cutter(min_words: int) -> Callable:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _passages(min_words: int) -> Callable:
+    """Hashes of all passages of ``min_words`` words that hold an asked-for line."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(_text_sizes(batch)):
                 rows = batch.slice(part.start, part.stop - part.start)
                 words = hash_words(rows.column("text").to_pylist())
-                texts, cuts = [], []
-                for k, edges in enumerate(rows.column("edges").to_pylist()):
-                    low, high = words.first[k], words.first[k + 1]
-                    runs = repeated_runs(words.hashes[low:high], edges, min_words) if edges else []
-                    at = int(words.text_start[k])
-                    stop = int(words.text_start[k + 1]) - 1 if k + 1 < len(words.text_start) else len(words.data) - 1
-                    pieces = []
-                    for begin, end in runs:
-                        pieces.append(words.data[at:words.start[low + begin]])
-                        at = int(words.start[low + end]) if low + end < high else stop
-                    pieces.append(words.data[at:stop])
-                    texts.append(b"".join(pieces))
-                    cuts.append([{"from_word": b, "to_word": e} for b, e in runs])
-                text = pa.array(texts, pa.binary()).cast(pa.string())
-                known = pc.is_valid(rows.column("text"))
-                text = pc.if_else(known, text, pa.scalar(None, pa.string()))
-                kind = pa.list_(pa.struct([("from_word", pa.int32()), ("to_word", pa.int32())]))
-                yield pa.RecordBatch.from_arrays([rows.column("row"), text, pa.array(cuts, kind)],
-                                                 names=["row", "text", "cuts"])
-
-    return cut
-
-
-def _outer_lines(docs: DataFrame) -> DataFrame:
-    """The first and last line of each matched stretch, with its place in an earlier text."""
-    lines = staged(docs.mapInArrow(_winnow, "line long, doc_id long, word int"), "kept-lines")
-    firsts = (lines.groupBy("line")
-              .agg(F.min(F.struct("doc_id", "word")).alias("first"), F.max(F.struct("doc_id", "word")).alias("last"))
-              .where("first < last").select("line", "first"))
-    # Read back, so that both sides of the join are shuffled for it and a line with very many places is split.
-    matches = (lines.join(staged(firsts, "first-places"), "line").where("struct(doc_id, word) > first")
-               .select("doc_id", "word", F.col("first.doc_id").alias("first_doc"), F.col("first.word").alias("first_word")))
-    by_place = Window.partitionBy("doc_id").orderBy("word")
-    apart = lambda gap: F.coalesce(gap > LINE_WORDS, F.lit(True))
-    return staged(matches.withColumns({"opens": apart(F.col("word") - F.lag("word").over(by_place)),
-                                       "closes": apart(F.lead("word").over(by_place) - F.col("word"))})
-                  .where("opens or closes"), "matched-lines")
+                asked = rows.column("asked")
+                owner = np.repeat(np.arange(rows.num_rows), np.asarray(pc.list_value_length(asked)))
+                at = np.asarray(asked.flatten()) + words.first[owner]
+                begin = np.maximum(at + LINE_WORDS - min_words, words.first[owner])
+                end = np.minimum(at, words.first[owner + 1] - min_words) + 1
+                inside = np.zeros(len(words.hashes) + 1, dtype=np.int64)
+                some = end > begin
+                np.add.at(inside, begin[some], 1)
+                np.add.at(inside, end[some], -1)
+                start = np.flatnonzero(np.cumsum(inside) > 0)
+                owner = np.searchsorted(words.first, start, side="right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(run_hashes(words.hashes, start, start + min_words).view(np.int64)),
+                     rows.column("doc_id").take(pa.array(owner)), pa.array((start - words.first[owner]).astype(np.int32))],
+                    names=["passage", "doc_id", "word"])
+
+    return hashed
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in blocks(_text_sizes(batch)):
+            rows = batch.slice(part.start, part.stop - part.start)
+            words = hash_words(rows.column("text").to_pylist())
+            texts, cuts = [], []
+            for k, ranges in enumerate(rows.column("ranges").to_pylist()):
+                low, high = words.first[k], words.first[k + 1]
+                # Surroundings may reach over the ends of a text.
+                runs = [(max(r["from_word"], 0), min(r["to_word"], int(high - low))) for r in ranges or []]
+                runs = sorted(r for r in runs if r[0] < r[1])
+                at = int(words.text_start[k])
+                stop = int(words.text_start[k + 1]) - 1 if k + 1 < len(words.text_start) else len(words.data) - 1
+                pieces = []
+                for begin, end in runs:
+                    pieces.append(words.data[at:words.start[low + begin]])
+                    at = int(words.start[low + end]) if low + end < high else stop
+                pieces.append(words.data[at:stop])
+                texts.append(b"".join(pieces))
+                cuts.append([{"from_word": b, "to_word": e} for b, e in runs])
+            text = pa.array(texts, pa.binary()).cast(pa.string())
+            known = pc.is_valid(rows.column("text"))
+            text = pc.if_else(known, text, pa.scalar(None, pa.string()))
+            kind = pa.list_(pa.struct([("from_word", pa.int32()), ("to_word", pa.int32())]))
+            yield pa.RecordBatch.from_arrays([rows.column("row"), text, pa.array(cuts, kind)], names=["row", "text", "cuts"])
+
+
+def _later_places(places: DataFrame, keys: list[str], firsts: DataFrame) -> DataFrame:
+    """``places`` whose keys have an earlier place; ``firsts`` has been read back.
+
+    So both sides of the join are shuffled for it, and a key with very many places is split.
+    """
+    return places.join(firsts.where("first < last").select(*keys, "first"), keys).where("struct(doc_id, word) > first")
+
+
+def _repeated_ranges(texts: DataFrame, min_words: int) -> DataFrame:
+    """``(doc_id, ranges)``: the word ranges of each text that stand earlier, apart from each other."""
+    place = F.struct("doc_id", "word")
+    first_and_last = F.min(place).alias("first"), F.max(place).alias("last")
+    lines = staged(texts.mapInArrow(_winnower(min_words), "line long, around long, doc_id long, word int"), "kept-lines")
+    repeated = (lines.groupBy("line").agg(*first_and_last, (F.min("around") < F.max("around")).alias("varied"))
+                .where("first < last").select("line", "varied"))
+    places = staged(lines.join(staged(repeated, "repeated-lines"), "line"), "places")
+    firsts = staged(places.groupBy("line", "around").agg(*first_and_last, F.first("varied").alias("varied")), "first-places")
+    whole = _later_places(places, ["line", "around"], firsts).select(
+        "doc_id", (F.col("word") + LINE_WORDS - min_words).alias("from_word"), (F.col("word") + min_words).alias("to_word"))
+
+    asked = staged(firsts.where("varied").groupBy(F.col("first.doc_id").alias("doc_id"))
+                   .agg(F.collect_set("first.word").alias("asked")), "asked-lines")
+    sources = flag_possible(texts, "doc_id", asked.select("doc_id"), "_asked").where("_asked").drop("_asked")
+    passages = staged(sources.join(asked, "doc_id").mapInArrow(_passages(min_words), "passage long, doc_id long, word int"), "passages")
+    first_passages = staged(passages.groupBy("passage").agg(*first_and_last).where("first < last"), "first-passages")
+    parts = _later_places(passages, ["passage"], first_passages).select(
+        "doc_id", F.col("word").alias("from_word"), (F.col("word") + min_words).alias("to_word"))
+
+    by_place = Window.partitionBy("doc_id").orderBy("from_word", "to_word")
+    before = F.max("to_word").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("from_word") > before, F.lit(True)).cast("int")
+    return (whole.unionByName(parts).withColumn("apart", apart)
+            .withColumn("run", F.sum("apart").over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "run").agg(F.min("from_word").alias("from_word"), F.max("to_word").alias("to_word"))
+            .groupBy("doc_id").agg(F.collect_list(F.struct("from_word", "to_word")).alias("ranges")))
 
 
 def delete_repeated_passages(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     """``docs`` with later repeats cut from ``text``, and ``cuts``: the word ranges that went.
 
-    A passage of at least ``min_words`` words (50 or more) that stands earlier, in a
-    smaller ``doc_id`` or further up in the same text, is cut; its first place
-    stays. Words are compared exactly, white space between them is not. A text
+    A passage of at least ``min_words`` words (50 or more) that stands earlier as a
+    whole, in a smaller ``doc_id`` or further up in the same text, is cut; its first
+    place stays. Words are compared exactly, white space between them is not. A text
     that is one whole repeat becomes empty. Null texts, texts without such a
     passage and rows with a null id pass unchanged, with no cuts. Rows that
     repeat an id count as one document. All other columns are kept; ``docs`` may
     not have a column ``cuts``.
     """
     if min_words < MIN_RUN_WORDS:
-        raise ValueError(f"passages under {MIN_RUN_WORDS} words may be missed")
+        raise ValueError(f"passages have {MIN_RUN_WORDS} words or more")
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    edges = _outer_lines(texts)
+    known = staged(_repeated_ranges(texts, min_words).withColumnRenamed("doc_id", "_edited"), "edited-texts")
 
-    asked = edges.groupBy("first_doc").agg(F.collect_set("first_word").alias("asked"))
-    asked = staged(asked.withColumnRenamed("first_doc", "doc_id"), "asked-lines")
-    sources = flag_possible(texts, "doc_id", asked.select("doc_id"), "_asked").where("_asked").drop("_asked")
-    around = sources.join(asked, "doc_id").mapInArrow(
-        _surroundings, "first_doc long, first_word int, before binary, after binary").dropDuplicates(["first_doc", "first_word"])
-    # Read back, so that a passage with very many copies is split in the join, too.
-    known = (edges.join(staged(around, "surroundings"), ["first_doc", "first_word"])
-             .groupBy("doc_id").agg(F.collect_set(F.struct("word", "opens", "closes", "before", "after")).alias("edges")))
-    known = staged(known.withColumnRenamed("doc_id", "_edited"), "edited-texts")
-
-    kind = "array<struct<from_word: int, to_word: int>>"
     flagged = flag_possible(docs, "doc_id", known.select("_edited"), "_flag")
-    same = flagged.where("not _flag").drop("_flag").withColumn("cuts", F.expr(f"cast(array() as {kind})"))
+    same = flagged.where("not _flag").drop("_flag").withColumn("cuts", F.expr(f"cast(array() as {_RANGES})"))
     others = [c for c in docs.columns if c != "text"]
     moved = flagged.where("_flag").join(known, F.col("doc_id") == F.col("_edited"), "left").select(
-        F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), "text", "edges")
+        F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), "text", "ranges")
     row = moved.schema["row"].dataType.simpleString()
-    cut = moved.mapInArrow(_cutter(min_words), f"row {row}, text string, cuts {kind}")
+    cut = moved.mapInArrow(_cut, f"row {row}, text string, cuts {_RANGES}")
     return same.unionByName(cut.select(*[F.col(f"row.`{c}`") for c in others], "text", "cuts")).select(*docs.columns, "cuts")

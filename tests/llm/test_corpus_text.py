@@ -121,6 +121,31 @@ def test_repeated_passages_go_and_first_places_stay(spark):
         assert found[i].cuts_before == i
 
 
+def test_every_passage_is_compared_with_all_earlier_places(spark):
+    rng = random.Random(6)
+    stock = made_up(rng, 400).split()
+    texts = []
+    for _ in range(60):  # quotes of all lengths, so that lines first stand in shorter or edited quotes
+        words = []
+        for _ in range(rng.randint(1, 4)):
+            at = rng.randrange(340)
+            words += stock[at:at + rng.randint(27, 110)] + made_up(rng, rng.choice([0, 0, 3, 40])).split()
+        texts.append(words)
+    docs = spark.createDataFrame([(i, " ".join(t), "en", None, 0) for i, t in enumerate(texts)], DOCS)
+    for size in (50, 64):
+        seen, expected = set(), {}
+        for i, words in enumerate(texts):
+            gone = set()
+            for at in range(len(words) - size + 1):
+                passage = tuple(words[at:at + size])
+                if passage in seen:
+                    gone.update(range(at, at + size))
+                seen.add(passage)
+            expected[i] = [w for at, w in enumerate(words) if at not in gone]
+        found = repeated_passages.delete_repeated_passages(docs, size).collect()
+        assert {r.doc_id: r.text.split() for r in found} == expected
+
+
 def test_perplexity_tells_junk_from_trusted_texts(spark):
     rng = random.Random(5)
     clean = [made_up(rng, 60) for _ in range(400)]
