@@ -81,7 +81,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best partners of every twentieth vector, over vectors rounded to 64ths."""
-    vectors = _table(spark, tables_dir, "embeddings").select(
+    # Rounding makes whole numbers of NaN and infinity, so such vectors go before it.
+    vectors = _table(spark, tables_dir, "embeddings").where(vector_search.is_finite("embedding")).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double")).alias("vector"))
     return vector_search.top_k(vectors, "vec_id % 20 = 0", NEIGHBOURS).select(
         "query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.session import staged
@@ -124,6 +124,11 @@ def _searcher(k: int) -> Callable:
     return search
 
 
+def is_finite(vector: str) -> Column:
+    """Whether a column of vectors holds no null, NaN or infinite element; null for a null vector."""
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def top_k(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` highest inner products, ties to smaller ids.
 
@@ -133,8 +138,7 @@ def top_k(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     vector counts as padded with zeros. Scores are exact as long as they are
     integers below 2**53. Rows that repeat an id are one candidate per different score.
     """
-    sound = vectors.where("vec_id is not null and vector is not null").where(
-        F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    sound = vectors.where("vec_id is not null and vector is not null").where(is_finite("vector"))
     sound = sound.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<double>").alias("vector"))
     spread = sound.repartition("vec_id")
     candidates = staged(spread.mapInArrow(_packer(CANDIDATES_PER_BLOCK), _BLOCK)

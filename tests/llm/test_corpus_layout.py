@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwise.llm import hash_ring, mixing, packing, tool_calls, vector_search, warc
+from ledgerwise.llm import hash_ring, mixing, packing, queries, tool_calls, vector_search, warc
 
 
 def test_pieces_hold_every_token_once(spark):
@@ -133,6 +133,16 @@ def test_search_matches_brute_force(spark):
     assert few.count() == 4
 
 
+def test_vectors_with_non_finite_elements_have_no_neighbours(spark, tmp_path):
+    # Made-up vectors, some of them broken on purpose.
+    rows = [(i, [i / 64, 1.0]) for i in range(30)]
+    rows += [(40, [float("nan"), 1.0]), (60, [float("inf"), 1.0]), (61, [1.0, float("-inf")]), (62, [None, 1.0]), (80, None)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.nearest_vectors(spark, str(tmp_path)).collect()
+    assert {r.query_id for r in found} == {0, 20} and {r.vec_id for r in found} <= set(range(30))
+    assert [r.vec_id for r in sorted(found) if r.query_id == 20] == [i for i in range(29, 8, -1) if i != 20]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls: a chain, a circle, a lost parent, and arguments with faults.
     calls = [(1, i, f"c{i}", f"c{i - 1}" if i else None, "find", '{"q": "x", "n": 1.5}') for i in range(40)]
