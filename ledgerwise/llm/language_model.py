@@ -2,21 +2,25 @@
 
 The model is trained on trusted texts. Counts of character n-grams are summed
 shard by shard; joins of grams with their contexts and with the next shorter
-grams give discounted, interpolated probabilities. Characters fall into 4096
-classes, so the model's size is limited by the language, not by the corpus, and a
-stated number of grams per order bounds it: rarer grams back off to shorter ones.
-It is broadcast, and every document is scored where it lies. Documents above a
-quantile of the trusted perplexities of their language are not kept.
+grams give discounted, interpolated probabilities. The model keeps every gram.
+It is broadcast, and every document is scored where it lies, as the grams of all
+documents are several times their texts. A model too large to be held at once is
+cut into slices by the two characters before the last one: a gram and all that it
+backs off to share them. Each slice scores its own grams of every document, and
+the log probabilities are summed. Documents above a quantile of the trusted
+perplexities of their language are not kept.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +29,18 @@ from ledgerwise.llm.words import blocks
 from ledgerwise.session import staged
 
 ORDER = 5
-MAX_GRAMS = 2_000_000
 QUANTILE = 0.995
 MIN_TRUSTED = 50
 
+# Grams and contexts of the model that are broadcast at once, about 100 MB.
+ENTRIES_AT_ONCE = 8_000_000
+
 # One trusted text in so many is kept from training, to set the limits.
 HELD_OUT = 5
 
 _BITS = 12
 _CLASSES = 1 << _BITS
+_PAIR = (1 << 2 * _BITS) - 1
 _DIRECT = 3072  # lower code points are classes of their own; the others share the rest
 _EDGE = "\x02"
 _FLUSH = 4_000_000
@@ -88,7 +95,7 @@ def _discounts(grams: DataFrame) -> tuple[float, float, float]:
     return tuple(min(max(d, 0.05), k - 0.05) for k, d in enumerate(raw, start=1))
 
 
-def train(texts: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> list[tuple[DataFrame, DataFrame]]:
+def train(texts: DataFrame, order: int = ORDER) -> list[tuple[DataFrame, DataFrame]]:
     """For each order, from 1 up: ``(gram, log_p)`` and ``(context, log_weight)`` tables.
 
     ``texts`` has one column of text. ``log_weight`` is what an unseen gram of a
@@ -115,12 +122,9 @@ def train(texts: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> l
             joined = joined.withColumn("suffix", suffix).join(lower.select(F.col("gram").alias("suffix"), F.col("p").alias("q")), "suffix")
             shorter_p = F.col("q")
         p = (F.col("n") - discount) / F.col("total") + F.col("weight") * shorter_p
-        lower = staged(joined.select("gram", "n", p.alias("p")), "probabilities")
-        held = lower.count()
-        rare = lower.agg(F.percentile_approx("n", 1 - max_grams / held, 100_000)).first()[0] if held > max_grams else 0
-        model.append((lower.where(F.col("n") > rare).select("gram", F.log("p").cast("float").alias("log_p")),
-                      contexts.orderBy(F.desc("total")).limit(max_grams)
-                      .select("context", F.log("weight").cast("float").alias("log_weight"))))
+        lower = staged(joined.select("gram", p.alias("p")), "probabilities")
+        model.append((lower.select("gram", F.log("p").cast("float").alias("log_p")),
+                      contexts.select("context", F.log("weight").cast("float").alias("log_weight"))))
     return model
 
 
@@ -155,23 +159,60 @@ def log_probabilities(model: list[tuple], grams: np.ndarray) -> np.ndarray:
     return out[place]
 
 
-def perplexities(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """``(doc_id, perplexity)`` per row of ``docs(doc_id, text)``; null for texts without characters."""
-    shared = docs.sparkSession.sparkContext.broadcast([(_sorted_arrays(p), _sorted_arrays(w)) for p, w in model])
+def _slice(model: list[tuple[DataFrame, DataFrame]], number: int, slices: int) -> list[tuple]:
+    """The part of the model that scores grams of one slice. Grams of one or two characters are in all slices."""
+    held = []
+    for length, (grams, contexts) in enumerate(model, start=1):
+        if length > 2 and slices > 1:
+            grams = grams.where(F.shiftright("gram", _BITS).bitwiseAND(F.lit(_PAIR)) % slices == number)
+            contexts = contexts.where(F.col("context").bitwiseAND(F.lit(_PAIR)) % slices == number)
+        held.append((_sorted_arrays(grams), _sorted_arrays(contexts)))
+    return held
+
 
+def _scorer(shared: Broadcast, number: int, slices: int) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0))
+            sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(2)), 0))
             for part in blocks(sizes):
                 rows = batch.slice(part.start, part.stop - part.start)
-                grams, owner = _grams(rows.column(1).to_pylist(), len(shared.value))
-                total = np.bincount(owner, log_probabilities(shared.value, grams), rows.num_rows)
+                grams, owner = _grams(rows.column(2).to_pylist(), len(shared.value))
                 count = np.bincount(owner, minlength=rows.num_rows)
-                value = np.exp(-total / np.maximum(count, 1))
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(value, mask=count == 0)], names=["doc_id", "perplexity"])
+                if slices > 1:
+                    own = (grams >> _BITS & _PAIR) % slices == number
+                    grams, owner = grams[own], owner[own]
+                total = np.bincount(owner, log_probabilities(shared.value, grams), rows.num_rows)
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(total), pa.array(count)],
+                                                 names=["doc_id", "text_hash", "log_p", "n"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        score, "doc_id long, perplexity double")
+    return score
+
+
+def perplexities(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]], entries_at_once: int = ENTRIES_AT_ONCE) -> DataFrame:
+    """``(doc_id, perplexity)`` per row of ``docs(doc_id, text)``; null for texts without characters.
+
+    The documents are read once for each ``entries_at_once`` grams and contexts of the model.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
+                        F.col("text").cast("string").alias("text"))
+    # An odd number, so that both characters of a pair count.
+    slices = -(-sum(table.count() for tables in model for table in tables) // entries_at_once) | 1
+    parts = []
+    for number in range(slices):
+        shared = docs.sparkSession.sparkContext.broadcast(_slice(model, number, slices))
+        part = texts.mapInArrow(_scorer(shared, number, slices), "doc_id long, text_hash long, log_p double, n long")
+        if slices > 1:
+            part = staged(part, "log-probabilities")
+            shared.destroy()
+        parts.append(part)
+    scored = parts[0]
+    if slices > 1:
+        # Rows that repeat an id and its text have equal parts.
+        rows = (F.count("*") / slices).cast("int")
+        scored = (reduce(DataFrame.unionByName, parts).groupBy("doc_id", "text_hash")
+                  .agg((F.sum("log_p") / rows).alias("log_p"), F.first("n").alias("n"), rows.alias("rows"))
+                  .withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))))
+    return scored.select("doc_id", F.when(F.col("n") > 0, F.exp(-F.col("log_p") / F.col("n"))).alias("perplexity"))
 
 
 def judge_by_perplexity(docs: DataFrame, labels: DataFrame, order: int = ORDER, quantile: float = QUANTILE,

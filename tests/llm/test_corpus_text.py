@@ -159,6 +159,19 @@ def test_perplexity_tells_junk_from_trusted_texts(spark):
     assert found[420].perplexity is None and found[421].perplexity is None
 
 
+def test_large_models_score_in_slices_and_lose_nothing(spark):
+    rng = random.Random(7)
+    texts = [made_up(rng, 60) for _ in range(40)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, "", "zq", texts[3]])] + [(3, texts[3])], "doc_id long, text string")
+    model = language_model.train(docs.where("doc_id < 30").select("text"))
+    distinct = {("\x02" * 4 + t.lower())[i:i + 5] for t in [*texts[:30], texts[3]] for i in range(len(t))}
+    assert model[-1][0].count() == len(distinct)
+    whole = sorted(language_model.perplexities(docs, model).collect(), key=str)
+    sliced = sorted(language_model.perplexities(docs, model, sum(t.count() for m in model for t in m) // 4).collect(), key=str)
+    assert [r.doc_id for r in sliced] == [r.doc_id for r in whole] and len(whole) == 45
+    assert [r.perplexity for r in sliced] == [r.perplexity and pytest.approx(r.perplexity) for r in whole]
+
+
 def test_probabilities_after_a_context_add_up(spark):
     texts = spark.createDataFrame([("abracadabra abba",), ("cab bad dab",), (None,)], "text string")
     model = [(language_model._sorted_arrays(p), language_model._sorted_arrays(w)) for p, w in language_model.train(texts, 3)]
