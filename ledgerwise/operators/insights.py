@@ -159,11 +159,16 @@ def variance_anomaly_scores(report: DataFrame, z_limit: float = 3.5) -> DataFram
     Median and median absolute deviation are used, so one bad month does not
     hide another. Medians and deviations are approximate percentiles per
     practice and per system and month, aggregated with mergeable sketches.
+
+    The variance is a percentage of the exported charges. Where these are zero, it
+    is one of the ledger amount: -100 if that is positive, 100 if it is negative,
+    and 0 if the ledger has no charges either.
     """
-    rows = (report.where(F.col("has_ledger_row") & F.col("EngageDiffCharges").isNotNull()
-                         & (F.col("MTDcharges") != 0))
+    of_charges = (F.col("EngageDiffCharges") / F.col("MTDcharges") * 100).cast("double")
+    of_ledger = F.signum(F.col("EngageDiffCharges").cast("double")) * 100
+    rows = (report.where(F.col("has_ledger_row") & F.col("EngageDiffCharges").isNotNull())
             .select("source_system", "practice", "period", "entry_id",
-                    (F.col("EngageDiffCharges") / F.col("MTDcharges") * 100).cast("double").alias("signed_perc")))
+                    F.when(F.col("MTDcharges") != 0, of_charges).otherwise(of_ledger).alias("signed_perc")))
     own = (rows.groupBy("source_system", "practice")
            .agg(F.percentile_approx("signed_perc", 0.5, 10000).alias("own_median")))
 

@@ -69,6 +69,18 @@ def test_anomaly_scores_flag_an_outlier(spark):
     assert flagged == {"2024-10"}
 
 
+def test_months_without_exported_charges_are_scored(spark):
+    # Made-up report rows: a steady practice, a month missing from the export and one without any charges.
+    rows = [("sys_a", "P", f"2024-{m:02d}", m, 100.0, m / 10) for m in range(1, 10)]
+    rows += [("sys_a", "P", "2024-10", 10, 0.0, -250.0), ("sys_a", "P", "2024-11", 11, 0.0, 0.0)]
+    report = spark.createDataFrame(rows, "source_system string, practice string, period string, entry_id long, "
+                                         "MTDcharges double, EngageDiffCharges double").withColumn(
+        "has_ledger_row", F.lit(True))
+    found = {r["period"]: r for r in insights.variance_anomaly_scores(report).collect()}
+    assert len(found) == 11 and {p for p, r in found.items() if r["flagged"]} == {"2024-10"}
+    assert found["2024-10"]["signed_perc"] == -100 and found["2024-11"]["signed_perc"] == 0
+
+
 def _form(s):
     return re.sub(r"\s+", " ", unicodedata.normalize("NFC", s).lower()).strip()
 
