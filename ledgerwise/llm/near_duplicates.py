@@ -1,8 +1,8 @@
-"""Near-duplicate join: a forest of MinHash prefix trees, then exact comparison.
+"""Near-duplicate join: shared bands of minimum hashes, then exact comparison.
 
-Every text is a set of five-word shingles. Each tree sorts texts by a row of
-minimum hashes; texts under one prefix are candidates. Prefixes start at full
-depth and are shortened until pairs at the threshold meet in some tree with the
+Every text is a set of five-word shingles. Each tree gives it a prefix, a short
+row of minimum hashes; texts that share one are candidates. All prefixes have one
+length, the longest at which pairs at the threshold meet in some tree with the
 target probability. Candidates form families; inside a family every pair is
 compared exactly, in blocks that yield counts and a spanning forest instead of
 pairs, so a family of thousands costs no quadratic output.
