@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.llm import (hash_ring, language_model, mixing, near_duplicates, packing, quality_rules,
+from ledgerwise.llm import (digest_index, hash_ring, language_model, mixing, near_duplicates, packing, quality_rules,
                             repeated_passages, vector_search, warc)
 from ledgerwise.session import shared_dir, staged
 
@@ -86,3 +86,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double")).alias("vector"))
     return vector_search.top_k(vectors, "vec_id % 20 = 0", NEIGHBOURS).select(
         "query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of equal texts that every document belongs to, and which of them stays."""
+    return digest_index.add_documents(_table(spark, tables_dir, "documents")).groups()
