@@ -143,20 +143,23 @@ def _searcher(k: int, same_label: bool) -> Callable:
     return search
 
 
-def _buckets(vectors: DataFrame) -> DataFrame:
+def _buckets(vectors: DataFrame, n: int) -> DataFrame:
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     # The hash keeps very many vectors of one length from gathering in one task.
     dealt = vectors.withColumn("_length", length).repartitionByRange("_length", F.xxhash64("vec_id")).sortWithinPartitions("_length")
-    packed = dealt.select("vec_id", "label", "vector").mapInArrow(_pack, _BUCKET)
+    # Neighbouring partitions are joined until they fill whole buckets.
+    full = dealt.select("vec_id", "label", "vector").coalesce(max(1, n // BUCKET_VECTORS))
+    packed = full.mapInArrow(_pack, _BUCKET)
     return staged(packed.withColumn("bucket", F.monotonically_increasing_id()), "length-buckets")
 
 
 def _samples(vectors: DataFrame) -> list[DataFrame]:
     """Buckets of growing samples; the last one holds all vectors."""
-    share, n, samples = 1, vectors.count(), [_buckets(vectors)]
+    share, n = 1, vectors.count()
+    samples = [_buckets(vectors, n)]
     while n / share > FIRST_SAMPLE:
         share *= GROWTH
-        samples.insert(0, _buckets(vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(share)) == 0)))
+        samples.insert(0, _buckets(vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(share)) == 0), n // share))
     return samples
 
 

@@ -1,11 +1,10 @@
 """Grouping spelling variants with an index of variable-length grams.
 
-A gram is a piece of a word. Grams that very many words share are told apart by
-longer ones: a dictionary holds the frequent grams, and a word is cut into the
-longest ones that start at each letter, without those inside another. One edit can
-change only so many grams of a word; that bound is worked out per word. So two
-words one edit apart share a gram among the rarest few of each, where those lists
-meet, the words are compared exactly.
+A gram is a piece of a word. A dictionary holds the grams that many words share. A
+word is cut into the longest grams that start at each letter, without those
+inside another. For each place that an edit may have, a bound tells which grams it
+can't change. Two words one edit apart share all of these, so the lists of words
+are merged by whole sets of grams, and only words that share one are compared.
 """
 
 from __future__ import annotations
@@ -18,69 +17,72 @@ from pyspark.sql import functions as F
 
 from ledgerwise.session import staged
 
-SHORTEST_GRAM, LONGEST_GRAM = 3, 4
+SHORTEST_GRAM, LONGEST_GRAM = 2, 3
 
 # At most this many grams of each length are frequent; so large is the dictionary that is broadcast.
 FREQUENT_GRAMS = 100_000
-FREQUENT_AT_LEAST = 50
+FREQUENT_AT_LEAST = 100
 
 _EDGES = "\x02", "\x03"
-_FIX = 2  # grams of this length guarantee a shared one between any words of two or more letters
 
 
-def cut_grams(word: str, counts: dict[str, int], shortest: int, longest: int) -> tuple[list[tuple[int, str]], int]:
-    """The grams of a word with its edges, by position, and how many of them one edit can change."""
-    text = word.join(_EDGES)
-    grams, spans, covered = [], [], 0
-    for at in range(len(text) - shortest + 1):
-        end = at + shortest
-        while end - at < longest and end < len(text) and text[at:end + 1] in counts:
+def cut_grams(text: str, frequent: set[str], inner: set[str]) -> list[tuple[int, int, int, int]]:
+    """Per gram of a text: where it begins and ends, and the first and last letter whose edit can change it.
+
+    ``frequent`` holds the frequent grams longer than the shortest, ``inner`` what they end with.
+    """
+    grams, covered = [], 0
+    for at in range(len(text) - SHORTEST_GRAM + 1):
+        end = at + SHORTEST_GRAM
+        while end - at < LONGEST_GRAM and end < len(text) and text[at:end + 1] in frequent:
             end += 1
         if end <= covered:
             continue
         covered = end
-        grams.append((at, text[at:end]))
-        # Up to ``longest`` letters decide where a gram ends and whether an earlier one covers it.
-        spans.append((end - longest, at + longest - 1))
-    replaced = [sum(low <= i <= high for low, high in spans) for i in range(1, len(text) - 1)]
-    inserted = [sum(low < i <= high for low, high in spans) for i in range(1, len(text))]
-    return grams, max(replaced + inserted)
-
-
-def rarest_grams(word: str, counts: dict[str, int]) -> list[tuple[int, str]]:
-    """Grams of which any word one edit away shares one, position aside, among its own rarest."""
-    kept = []
-    for shortest, longest in ((SHORTEST_GRAM, LONGEST_GRAM), (_FIX, _FIX)):
-        grams, changed = cut_grams(word, counts, shortest, longest)
-        grams.sort(key=lambda g: (counts.get(g[1], 0), g[1], g[0]))
-        kept += [(at, f"{shortest}{gram}") for at, gram in grams[:changed + 1]]
-        if len(grams) > changed:
-            break  # else two words may share none of these, and plain grams are listed as well
+        # Another letter before the gram may make a longer one that covers it, another letter behind it may join it.
+        first = at
+        while first > 0 and text[first:end] in inner:
+            first -= 1
+        grams.append((at, end, first, end if end - at < LONGEST_GRAM else end - 1))
+    return grams
+
+
+def unchanged_grams(word: str, frequent: set[str], inner: set[str]) -> set[str]:
+    """What an edit leaves of a word, for each place it may have: the text up to and from the grams it can't change.
+
+    Two words one edit apart have an element in common.
+    """
+    text = word.join(_EDGES)
+    grams, kept = cut_grams(text, frequent, inner), set()
+    for at in range(1, len(text)):
+        left = max((end for _, end, _, last in grams if last < at), default=0)
+        # A letter is inserted before ``at``, or the one there is replaced or deleted.
+        for behind in (at, at + 1) if at < len(text) - 1 else (at,):
+            right = min((begin for begin, _, first, _ in grams if first >= behind), default=len(text))
+            if not left and right == len(text):  # no gram is safe: all other letters are
+                kept.add(f"{text[:at]}\n{text[behind:]}")
+            else:
+                kept.add(f"{text[:left]}\n{text[right:]}")
     return kept
 
 
-def _cutter(counts) -> Callable:
+def _cutter(dictionary) -> Callable:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for words in batches:
-            rows = [(gram, at, len(word), word, n) for word, n in zip(words["word"], words["n"])
-                    for at, gram in rarest_grams(word, counts.value)]
-            yield pd.DataFrame(rows, columns=["gram", "at", "length", "word", "n"])
+            rows = [(kept, word, n) for word, n in zip(words["word"], words["n"]) for kept in unchanged_grams(word, *dictionary.value)]
+            yield pd.DataFrame(rows, columns=["kept", "word", "n"])
 
     return cut
 
 
-def _frequent_grams(words: DataFrame) -> dict[str, int]:
+def _frequent_grams(words: DataFrame) -> set[str]:
     text = F.concat(F.lit(_EDGES[0]), "word", F.lit(_EDGES[1]))
-    pieces = [F.transform(F.sequence(F.lit(1), F.greatest(F.length("text") - size + 1, F.lit(1))),
-                          lambda i, size=size: F.substring("text", i, F.lit(size)))
-              for size in range(_FIX, LONGEST_GRAM + 1)]
+    pieces = [F.transform(F.sequence(F.lit(1), F.length("text") - (size - 1)), lambda i, size=size: F.substring("text", i, F.lit(size)))
+              for size in range(SHORTEST_GRAM + 1, LONGEST_GRAM + 1)]
     counts = staged(words.select(text.alias("text")).select(F.explode(F.concat(*pieces)).alias("gram"))
                     .groupBy("gram").agg(F.count("*").alias("n")), "grams")
-    size = F.length("gram")
-    totals = counts.groupBy(size.alias("size")).agg(F.sum("n").alias("total"))
-    limit = totals.agg(F.max("total")).scalar() / FREQUENT_GRAMS
-    frequent = counts.where(F.col("n") >= F.greatest(limit, F.lit(FREQUENT_AT_LEAST)))
-    return {r.gram: r.n for r in frequent.collect()}
+    limit = F.greatest(counts.agg(F.sum("n") / FREQUENT_GRAMS).scalar(), F.lit(FREQUENT_AT_LEAST))
+    return {r.gram for r in counts.where(F.col("n") >= limit).collect()}
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -88,19 +90,14 @@ def near_words(words: DataFrame) -> DataFrame:
 
     An edit inserts, deletes or replaces one code point. Words are different and have two code points or more.
     """
-    counts = words.sparkSession.sparkContext.broadcast(_frequent_grams(words))
-    listed = staged(words.select("word", "n").mapInPandas(
-        _cutter(counts), "gram string, at int, length int, word string, n long"), "gram-lists")
-    # A gram that the edit leaves alone keeps its place, or moves on by one in the longer word.
-    places = F.array(*[F.struct((F.col("length") + longer).alias("length"), (F.col("at") + moved).alias("at"))
-                       for longer, moved in ((0, 0), (1, 0), (1, 1))])
-    first = listed.select("gram", F.explode(places).alias("_"), F.col("word").alias("a"), F.col("n").alias("a_n"),
-                          F.col("length").alias("a_length")).select("gram", "_.*", "a", "a_n", "a_length")
-    second = listed.select("gram", "length", "at", F.col("word").alias("b"), F.col("n").alias("b_n"))
-    one_edit = F.levenshtein("a", "b", 1) == 1
-    once = (F.col("a_length") < second["length"]) | (F.col("a") < F.col("b"))
-    met = (first["gram"] == second["gram"]) & (first["length"] == second["length"]) & (first["at"] == second["at"])
-    pairs = staged(first.join(second, met & once & one_edit).select("a", "a_n", "b", "b_n").distinct(), "near-words")
+    frequent = _frequent_grams(words)
+    inner = {gram[k:] for gram in frequent for k in range(1, len(gram) - SHORTEST_GRAM + 1)}
+    dictionary = words.sparkSession.sparkContext.broadcast((frequent, inner))
+    listed = words.select("word", "n").mapInPandas(_cutter(dictionary), "kept string, word string, n long")
+    listed = staged(listed.select(F.xxhash64("kept").alias("kept"), "word", "n"), "gram-lists")
+    first, second = (listed.toDF("kept", word, f"{word}_n") for word in ("a", "b"))
+    pairs = first.join(second, (first["kept"] == second["kept"]) & (F.col("a") < F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
+    pairs = staged(pairs.select("a", "a_n", "b", "b_n").distinct(), "near-words")
     names = ["word", "n", "near", "near_n"]
     return pairs.toDF(*names).union(pairs.select("b", "b_n", "a", "a_n"))
 
