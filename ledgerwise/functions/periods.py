@@ -61,7 +61,7 @@ def _days_in_month(y: Column, m: Column) -> Column:
             .otherwise(31))
 
 
-def _valid_date(y: Column, m: Column, d: Column) -> Column:
+def valid_date(y: Column, m: Column, d: Column) -> Column:
     """The date, or null when month or day is out of range (no exception)."""
     ok_month = m.between(1, 12)
     return F.when(ok_month, F.when(d.between(1, _days_in_month(y, m)), F.make_date(y, m, d)))
@@ -79,7 +79,7 @@ def _form_date(text: Column, pieces: Column, pattern: str, parts: dict) -> Colum
     else:
         month = part(parts["m"])
     day = part(parts["d"]) if "d" in parts else F.lit(1)
-    date = _valid_date(year, month, day)
+    date = valid_date(year, month, day)
     if "hh" in parts:
         ok = (part(parts["hh"]) <= 23) & (part(parts["mi"]) <= 59)
         if "ss" in parts:

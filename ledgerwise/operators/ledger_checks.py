@@ -66,23 +66,21 @@ def near_miss_keys(ledger_entries: DataFrame, keyed: DataFrame) -> DataFrame:
             .select("source_system", "Concat_Key", "entry_id", "matchkey"))
 
 
-def upsert_latest_lines(existing: DataFrame | None, loaded: DataFrame) -> DataFrame:
-    """Merge newly loaded ledger lines into a latest-line-per-key table.
+def upsert_ledger_lines(stored: DataFrame | None, loaded: DataFrame) -> DataFrame:
+    """All known ledger lines with a key: how many their key has (``n_loads``), and whether each is its ``latest``.
 
-    ``existing`` has the columns of :func:`ledger_latest_lines` (or is None for
-    an empty table); each key keeps its latest line by ``(loaded_at, entry_id)``
-    and ``n_loads`` adds up. Merging loads one by one gives the same table as
-    computing it over all loads at once.
+    ``stored`` is an earlier result, or None. Lines it holds are skipped, and only
+    keys with new lines are worked out again.
     """
-    fresh = ledger_latest_lines(loaded)
-    if existing is None:
-        return fresh
-    both = existing.select(*fresh.columns).unionByName(fresh)
-    line = F.struct("entry_id", *LEDGER_AMOUNTS, "loaded_at")
-    return (both.groupBy("matchkey")
-            .agg(F.max_by(line, F.struct("loaded_at", "entry_id")).alias("latest"),
-                 F.sum("n_loads").alias("n_loads"))
-            .select("matchkey", "latest.*", "n_loads"))
+    columns = ["matchkey", "entry_id", *LEDGER_AMOUNTS, "loaded_at"]
+    fresh = loaded.where(F.col("matchkey").isNotNull()).select(*columns).distinct()
+    if stored is not None:
+        fresh = fresh.join(stored.select("entry_id"), "entry_id", "left_anti")
+        keys = fresh.select("matchkey").distinct()
+        fresh = stored.join(keys, "matchkey", "left_semi").select(*columns).unionByName(fresh.select(*columns))
+    per_key = fresh.groupBy("matchkey").agg(F.count("*").alias("n_loads"), F.max(F.struct("loaded_at", "entry_id")).alias("_last"))
+    marked = fresh.join(per_key, "matchkey").select(*columns, "n_loads", (F.col("entry_id") == F.col("_last.entry_id")).alias("latest"))
+    return marked if stored is None else stored.join(keys, "matchkey", "left_anti").select(*marked.columns).unionByName(marked)
 
 
 def ledger_history(lines: DataFrame) -> DataFrame:

@@ -42,9 +42,24 @@ def layout_rows(layouts: DataFrame, export_rows: DataFrame) -> DataFrame:
     return rows.join(layouts.where(F.col("readable")), "file_id")
 
 
-def standardize_source_rows(layouts: DataFrame, export_rows: DataFrame) -> DataFrame:
+def other_cells() -> Column:
+    """Cells under headers that no spec row of the system names, as ``(header, cell)`` pairs.
+
+    Over rows joined with their layout. Headers are normalized; the leftmost of equal ones counts.
+    """
+    headers = F.col("normalized_headers")
+    unnamed = lambda i: ((F.array_position(headers, F.element_at(headers, i)) == i)
+                         & ~F.exists("spec_rows", lambda s: s["normalized"] == F.element_at(headers, i)))
+    positions = F.filter(F.sequence(F.lit(1), F.size(headers)), unnamed)
+    pairs = F.transform(positions, lambda i: F.struct(F.element_at(headers, i).alias("header"), F.try_element_at(F.col("cells"), i).alias("cell")))
+    return F.when(F.size(headers) > 0, pairs).otherwise(F.array().cast("array<struct<header: string, cell: string>>"))
+
+
+def standardize_source_rows(layouts: DataFrame, export_rows: DataFrame, **others: Column) -> DataFrame:
     """Typed rows of all current files, whole-row repeats once, with quality flags.
 
+    ``others`` names further columns over a row joined with its layout.
+
     Besides :data:`DETAIL_COLUMNS` the result carries ``kept`` (the row passes
     the spec's not-empty conditions), ``bad_amounts`` (non-blank measure cells
     that do not parse), ``file_path``, ``period_date`` (the parsed date, for
@@ -66,7 +81,7 @@ def standardize_source_rows(layouts: DataFrame, export_rows: DataFrame) -> DataF
         passes_not_empty().alias("kept"),
         _cell("pos_period").alias("raw_period"),
         *[_cell(f"pos_{t}").alias(f"_raw_{MEASURE_COLUMNS[t]}") for t in MEASURE_TARGETS],
-        _cell(f"pos_{PROVIDER_TARGET}").alias(PROVIDER_TARGET)).distinct()
+        _cell(f"pos_{PROVIDER_TARGET}").alias(PROVIDER_TARGET), *[c.alias(name) for name, c in others.items()]).distinct()
     cleaned = raw.select(
         "*", clean_period_text(F.col("raw_period"), F.col("period_is_month")).alias("_ptext"),
         *[strip_ws(F.col(f"_raw_{c}")).alias(f"_txt_{c}") for c in measure_cols])
@@ -77,7 +92,7 @@ def standardize_source_rows(layouts: DataFrame, export_rows: DataFrame) -> DataF
         "kept", period_date.alias("period_date"),
         *[amount_from_text(F.col(f"_txt_{c}")).cast(TOTAL_TYPE).alias(c) for c in measure_cols],
         *[F.col(f"_txt_{c}") for c in measure_cols],
-        PROVIDER_TARGET, "spark_pattern")
+        PROVIDER_TARGET, "spark_pattern", *others)
     bad = F.lit(0)
     for c in measure_cols:
         bad = bad + (F.col(f"_txt_{c}").isNotNull() & (F.col(f"_txt_{c}") != "")
@@ -85,7 +100,7 @@ def standardize_source_rows(layouts: DataFrame, export_rows: DataFrame) -> DataF
     return typed.select(
         "file_id", "row_no", "source_system", "practice", "file_path", "raw_period", "period_is_month",
         "kept", "period_date", period_label(F.col("period_date"), F.col("spark_pattern")).alias("period"),
-        *measure_cols, PROVIDER_TARGET, bad.alias("bad_amounts"))
+        *measure_cols, PROVIDER_TARGET, bad.alias("bad_amounts"), *others)
 
 
 def standardize_detail(layouts: DataFrame, export_rows: DataFrame,

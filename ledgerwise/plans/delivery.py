@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from ledgerwise.operators.reconcile import (DEFAULT_THRESHOLD, exact_report, reconcile_exact, reconcile_tolerance,
                                             wide_report, with_match_key)
 from ledgerwise.operators.aggregates import check_aggregates, summarize_by_named_aggregates
-from ledgerwise.operators.standardize import DETAIL_COLUMNS
+from ledgerwise.operators.standardize import DETAIL_COLUMNS, other_cells, standardize_source_rows
 from ledgerwise.operators.summarize import (SUMMARY_COLUMNS, reconcilable_summary, summarize,
                                             summary_report)
 from ledgerwise.plans.billing import BillingPlan
 from ledgerwise.session import output_dir, staged
-from ledgerwise.operators.ledger_checks import extend_ledger_history, upsert_latest_lines
+from ledgerwise.operators.ledger_checks import extend_ledger_history, upsert_ledger_lines
 from ledgerwise.sinks import workbooks
 from ledgerwise.sinks.outputs import OutputArea, read_staged, stage_summaries, write_combined
 from ledgerwise.sources.cells import row_cells
@@ -92,10 +92,8 @@ def stage_system_summary(spark: SparkSession, tables_dir: str, system: str = "sy
     """Stage one system's summary under its staging name and read it back typed."""
     run = _run(spark, tables_dir)
     summary = run.summary().where(F.col("source_system") == system).select(*SUMMARY_COLUMNS)
-    systems = run.plan.spec.source_systems
-    stage_summaries(run.area, summary, systems)
-    names = [r[0] for r in systems.where(F.col("system_code") == system).select("staging_name").collect()]
-    back = read_staged(run.area, names[0]) if names else None
+    names = stage_summaries(run.area, summary, run.plan.spec.source_systems)
+    back = read_staged(run.area, names[0]) if names else None  # what an earlier run staged is not this run's result
     return back.select(*SUMMARY_COLUMNS) if back is not None else summary.limit(0)
 
 
@@ -165,19 +163,13 @@ def export_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_latest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge ledger loads that the stored latest-lines table has not seen into it, by key.
+    """Merge the ledger lines that the stored table lacks into it, and return each key's latest line.
 
-    All lines of a load share ``loaded_at``, so loads later than the last one
-    stored are new. The merged table is written as the new version and read back.
+    Lines may arrive in any order and more than once.
     """
     run = _run(spark, tables_dir)
-    entries = run.plan.tables.ledger_entries
-    stored = run.area.read("ledger_latest")
-    if stored is not None:
-        seen = stored.agg(F.max("loaded_at")).scalar()
-        entries = entries.where(F.coalesce(F.col("loaded_at") > seen, F.lit(True)))
-    run.area.write(upsert_latest_lines(stored, entries), "ledger_latest")
-    return run.area.read("ledger_latest")
+    run.area.write(upsert_ledger_lines(run.area.read("ledger_lines"), run.plan.tables.ledger_entries), "ledger_lines")
+    return run.area.read("ledger_lines").where("latest").drop("latest")
 
 
 def ledger_upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,6 +201,24 @@ def mismatch_source_rows(spark: SparkSession, tables_dir: str, threshold: float
     return run.area.read("mismatch_rows")
 
 
+def combine_with_pass_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One output for all systems: totals where the spec names aggregates, single rows elsewhere.
+
+    Single rows keep the cells that no spec header claims in ``other_cells``. Rows
+    are read once; the combined output is written by system.
+    """
+    run = _run(spark, tables_dir)
+    plan = run.plan
+    single = ~F.col("has_aggregates")
+    rows = staged(standardize_source_rows(plan.layouts, plan.tables.export_rows, single=single, others=F.when(single, other_cells()))
+                  .where("kept"), "rows")
+    totals = summarize(rows.where("not single"), plan.spec).select(*SUMMARY_COLUMNS)
+    singles = rows.where("single").select(*DETAIL_COLUMNS, F.map_from_entries("others").alias("other_cells"))
+    columns = ["source_system", "practice", "period", "file_id", "row_no", *SUMMARY_COLUMNS[3:], "other_cells"]
+    run.area.write(singles.unionByName(totals, allowMissingColumns=True).select(*columns), "combined_rows", partition_by=["source_system"])
+    return run.area.read("combined_rows")
+
+
 # The aggregate of each measure where it is not the sum.
 NAMED_AGGREGATES = {
     "sys_a": {"MTDcharges": "mean", "MTDpayments": "median", "EngageAdjustments": "nunique"},

@@ -76,11 +76,16 @@ def output_dir(spark: SparkSession, tables_dir: str) -> str:
     """The lasting home of the outputs of the jobs over one folder of tables.
 
     It is ``spark.ledgerwise.output.dir`` when the session sets it, else a folder
-    under the shared checkpoint folder that depends only on ``tables_dir``.
+    in ``spark.checkpoint.dir`` that depends only on ``tables_dir``, so a later
+    session finds what an earlier one wrote.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if configured:
+        return configured.rstrip("/")
     name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return configured.rstrip("/") if configured else f"{shared_dir(spark).rstrip('/')}/outputs/{name}"
+    # Spark keeps a session's checkpoints in a folder of its own in there.
+    shared = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{shared.rstrip('/')}/outputs/{name}"
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:

@@ -48,18 +48,19 @@ class OutputArea:
         self._written[name] = (path, df.schema)
         return path
 
-    def write_parts(self, df: DataFrame, name: str, part_column: str) -> None:
-        """Write ``df`` by the values of ``part_column``, replacing only the parts it holds.
+    def write_parts(self, df: DataFrame, name: str, part_column: str) -> list[str]:
+        """Write ``df`` by the values of ``part_column``, replacing only the parts it holds, which are returned.
 
         One commit row per part: parts are configured systems, not data values.
         """
         path = self.path(name)
         df.write.partitionBy(part_column).parquet(path)
         schema = T.StructType([f for f in df.schema if f.name != part_column])
-        held = self.spark.read.parquet(path).select(F.col(part_column).cast("string")).distinct() if not df.isEmpty() else None
-        parts = [r[0] for r in held.collect()] if held is not None else []
+        written = self.spark.read.schema(T.StructType([T.StructField(part_column, T.StringType())])).parquet(path)
+        parts = [r[0] for r in written.distinct().collect()]
         if parts:
             self._commit(name, {p: f"{path}/{part_column}={p}" for p in parts}, schema)
+        return parts
 
     def write_systems(self, df: DataFrame, name: str, systems: DataFrame) -> None:
         """Write ``df`` as the rows of ``systems`` in table ``name``; other systems keep their earlier rows."""
@@ -92,15 +93,15 @@ class OutputArea:
 STAGING = "staging"
 
 
-def stage_summaries(area: OutputArea, summary: DataFrame, systems: DataFrame) -> None:
+def stage_summaries(area: OutputArea, summary: DataFrame, systems: DataFrame) -> list[str]:
     """Stage summaries under each system's staging name, in one partitioned write.
 
     Staging again, in this run or a later one, replaces only the systems present
     in ``summary``; other systems' staged rows are untouched. Systems without
-    rows stage nothing.
+    rows stage nothing. The staging names written are returned.
     """
     names = systems.select(F.col("system_code").alias("source_system"), "staging_name")
-    area.write_parts(summary.join(names, "source_system"), STAGING, "staging_name")
+    return area.write_parts(summary.join(names, "source_system"), STAGING, "staging_name")
 
 
 def read_staged(area: OutputArea, staging_name: str) -> DataFrame | None:

@@ -58,12 +58,13 @@ def test_strict_matches_are_default_matches(spark, tiny_dir):
 
 def test_ledger_upsert_in_parts_equals_all_at_once(spark, small_dir):
     from frames import spark_rows
-    from ledgerwise.operators.ledger_checks import ledger_latest_lines, upsert_latest_lines
+    from ledgerwise.operators.ledger_checks import ledger_latest_lines, upsert_ledger_lines
     from ledgerwise.sources.tables import read_tables
 
     entries = read_tables(spark, small_dir).ledger_entries
     ids = F.col("entry_id") % 3
     merged = None
     for part in range(3):
-        merged = upsert_latest_lines(merged, entries.where(ids == part))
-    assert spark_rows(merged) == spark_rows(ledger_latest_lines(entries), merged.columns)
+        merged = upsert_ledger_lines(merged, entries.where(ids == part))
+    latest = merged.where("latest").drop("latest")
+    assert spark_rows(latest) == spark_rows(ledger_latest_lines(entries), latest.columns)
