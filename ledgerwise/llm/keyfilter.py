@@ -24,11 +24,14 @@ def flag_possible(df: DataFrame, key: str, keys: DataFrame, flag: str) -> DataFr
                .groupBy(F.bitmap_bucket_number(at).alias("_bucket"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("_bits")))
     here = _position(F.col(key))
+    # A name longer than all others clashes with none.
+    own = max([*df.columns, flag], key=len)
+    bucket, bits, number, place = (f"{own}{end}" for end in ("_bucket", "_bits", "_byte", "_bit"))
     bit = F.bitmap_bit_position(here)
-    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.col(key).isNotNull() & (F.expr("shiftright(_byte, _bit)").bitwiseAND(F.lit(1)) == 1)
-    return (df.withColumn("_bucket", F.bitmap_bucket_number(here))
-            .join(F.broadcast(bitmaps), "_bucket", "left")
-            .withColumns({"_byte": byte, "_bit": (bit % 8).cast("int")})
+    byte = F.conv(F.hex(F.substring(F.col(f"`{bits}`"), (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.col(key).isNotNull() & (F.expr(f"shiftright(`{number}`, `{place}`)").bitwiseAND(F.lit(1)) == 1)
+    return (df.withColumn(bucket, F.bitmap_bucket_number(here))
+            .join(F.broadcast(bitmaps.toDF(bucket, bits)), bucket, "left")
+            .withColumns({number: byte, place: (bit % 8).cast("int")})
             .withColumn(flag, F.coalesce(is_set, F.lit(False)))
-            .drop("_bucket", "_bits", "_byte", "_bit"))
+            .drop(bucket, bits, number, place))

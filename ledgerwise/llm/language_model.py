@@ -173,34 +173,34 @@ def _slice(model: list[tuple[DataFrame, DataFrame]], number: int, slices: int) -
 def _scorer(shared: Broadcast, number: int, slices: int) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(2)), 0))
+            sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(3)), 0))
             for part in blocks(sizes):
                 rows = batch.slice(part.start, part.stop - part.start)
-                grams, owner = _grams(rows.column(2).to_pylist(), len(shared.value))
+                grams, owner = _grams(rows.column(3).to_pylist(), len(shared.value))
                 count = np.bincount(owner, minlength=rows.num_rows)
                 if slices > 1:
                     own = (grams >> _BITS & _PAIR) % slices == number
                     grams, owner = grams[own], owner[own]
                 total = np.bincount(owner, log_probabilities(shared.value, grams), rows.num_rows)
-                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(total), pa.array(count)],
-                                                 names=["doc_id", "text_hash", "log_p", "n"])
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), rows.column(2), pa.array(total), pa.array(count)],
+                                                 names=["doc_id", "text_hash", "lang", "log_p", "n"])
 
     return score
 
 
 def perplexities(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]], entries_at_once: int = ENTRIES_AT_ONCE) -> DataFrame:
-    """``(doc_id, perplexity)`` per row of ``docs(doc_id, text)``; null for texts without characters.
+    """``(doc_id, lang, perplexity)`` per row of ``docs(doc_id, lang, text)``; null for texts without characters.
 
     The documents are read once for each ``entries_at_once`` grams and contexts of the model.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
-                        F.col("text").cast("string").alias("text"))
+                        F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     # An odd number, so that both characters of a pair count.
     slices = -(-sum(table.count() for tables in model for table in tables) // entries_at_once) | 1
     parts = []
     for number in range(slices):
         shared = docs.sparkSession.sparkContext.broadcast(_slice(model, number, slices))
-        part = texts.mapInArrow(_scorer(shared, number, slices), "doc_id long, text_hash long, log_p double, n long")
+        part = texts.mapInArrow(_scorer(shared, number, slices), "doc_id long, text_hash long, lang string, log_p double, n long")
         if slices > 1:
             part = staged(part, "log-probabilities")
             shared.destroy()
@@ -209,10 +209,10 @@ def perplexities(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]], entr
     if slices > 1:
         # Rows that repeat an id and its text have equal parts.
         rows = (F.count("*") / slices).cast("int")
-        scored = (reduce(DataFrame.unionByName, parts).groupBy("doc_id", "text_hash")
+        scored = (reduce(DataFrame.unionByName, parts).groupBy("doc_id", "text_hash", "lang")
                   .agg((F.sum("log_p") / rows).alias("log_p"), F.first("n").alias("n"), rows.alias("rows"))
                   .withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))))
-    return scored.select("doc_id", F.when(F.col("n") > 0, F.exp(-F.col("log_p") / F.col("n"))).alias("perplexity"))
+    return scored.select("doc_id", "lang", F.when(F.col("n") > 0, F.exp(-F.col("log_p") / F.col("n"))).alias("perplexity"))
 
 
 def judge_by_perplexity(docs: DataFrame, labels: DataFrame, order: int = ORDER, quantile: float = QUANTILE,
@@ -230,8 +230,6 @@ def judge_by_perplexity(docs: DataFrame, labels: DataFrame, order: int = ORDER,
     texts = flag_possible(docs.select("doc_id", "text"), "doc_id", trusted, "_trusted").where("_trusted")
     model = train(texts.where(~held_out).join(trusted, "doc_id", "left_semi").select("text"), order)
     scored = staged(perplexities(docs, model), "perplexities")
-    known = docs.select("doc_id", F.col("lang").cast("string").alias("lang")).distinct()
-    scored = staged(scored.join(known, "doc_id"), "perplexities")
     good = scored.where(held_out).join(trusted, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall = good.agg(limit).scalar()

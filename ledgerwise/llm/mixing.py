@@ -25,6 +25,12 @@ BLOCK_WORDS = 4096
 SHARDS = 16
 WORD_GAPS = r"[\x20\x09-\x0D]+"
 
+# So many blocks at most are dealt to shards; beyond, blocks are larger. Numpy draws from fewer than a thousand million.
+MAX_BLOCKS = 500_000_000
+
+# Tasks that write one output shard.
+SHARD_PARTS = 64
+
 
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], max_repeats: float = MAX_REPEATS) -> list[float]:
     """Share the sum of ``sizes`` by weight; no target passes ``max_repeats`` times its size.
@@ -55,9 +61,7 @@ def split_quotas(quotas: Sequence[int], shards: int, seed: int) -> np.ndarray:
     rest = int(quotas.sum())
     for i, quota in enumerate(quotas.tolist()):
         rest -= quota
-        # numpy draws from fewer than a thousand million at once; larger quotas give their mean.
-        drawn[i] = (rng.hypergeometric(quota, rest, room) if 0 < room and quota + rest < 10**9
-                    else round(room * quota / max(1, quota + rest)))
+        drawn[i] = rng.hypergeometric(quota, rest, room) if room else 0
         room -= int(drawn[i])
     return np.concatenate((split_quotas(drawn, left, 2 * seed + 1), split_quotas(quotas - drawn, shards - left, 2 * seed + 2)))
 
@@ -87,6 +91,7 @@ def mix_sources(docs: DataFrame, weight_of: Callable[[int], float], seed: int =
                     for r in sized.groupBy("source", "group").agg(F.sum("size").alias("words")).collect()))
     sizes = [f[3] for f in found]
     targets = target_sizes(sizes, [weight_of(i) for i in range(len(found))], max_repeats)
+    block_words = max(block_words, -(-round(sum(targets)) // MAX_BLOCKS))
     quotas = [-(-round(t) // block_words) for t in targets]
     by_shard = split_quotas(quotas, shards, seed)
     plan = [(f[2], size, target, round(target), [int(x) for x in accumulate(by_shard[:, i].tolist())])
@@ -110,10 +115,16 @@ def drawn_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as the mix draws them, with columns as before.
 
     A draw of fewer words than the document has ends behind its last word.
-    Documents that the mix leaves out go. Ids are taken to be unique.
+    Documents that the mix leaves out go. Rows of one output shard lie together, in
+    the order of their places. Ids are taken to be unique.
     """
-    drawn = mix.where("taken > 0").select("doc_id", "size", F.explode("draws").alias("draw"))
+    own = f"{max(docs.columns, key=len)}_draw"  # longer than all names, so it clashes with none
+    drawn = mix.where("taken > 0").select("doc_id", F.explode("draws").alias("draw"), "size").select(
+        "doc_id", F.struct("draw.*", "size").alias(own))
+    draw = F.col(f"`{own}`")
     words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
-    part = F.array_join(F.slice(words, F.lit(1), F.col("draw.words").cast("int")), "")
-    text = F.when(F.col("draw.words") < F.col("size"), part).otherwise(F.col("text"))
-    return docs.join(drawn, "doc_id").withColumn("text", text).select(*docs.columns)
+    part = F.array_join(F.slice(words, F.lit(1), draw["words"].cast("int")), "")
+    text = F.when(draw["words"] < draw["size"], part).otherwise(F.col("text"))
+    mixed = docs.join(drawn, "doc_id").withColumn("text", text)
+    return (mixed.repartition(draw["shard"], F.pmod(draw["place"], F.lit(SHARD_PARTS)))
+            .sortWithinPartitions(draw["shard"], draw["place"]).select(*docs.columns))

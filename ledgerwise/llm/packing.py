@@ -56,9 +56,23 @@ def _encoder(vocabulary: str):
                              special_tokens={SPECIAL_TOKEN: len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def _patient_encoder(vocabulary: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(f"{os.path.splitext(vocabulary)[0]}.json")
+
+
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
+    """The ids of a text. Some texts, such as a million spaces in a row, are too much for the fast encoder."""
+    try:
+        return _encoder(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_patient_encoder(vocabulary).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def _cutter(vocabulary: str, capacity: int, max_gap: float) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary)
         lengths = [cut_lengths(n, capacity, max_gap) for n in range(capacity)]
         for batch in batches:
             sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0))
@@ -66,8 +80,7 @@ def _cutter(vocabulary: str, capacity: int, max_gap: float) -> Callable:
                 rows = batch.slice(part.start, part.stop - part.start).to_pydict()
                 out: tuple[list, ...] = ([], [], [], [], [])
                 for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                    ids = encoder.encode_to_numpy(text or "", allowed_special="all")
-                    ids = np.append(ids, END_OF_TEXT).astype("<u4")
+                    ids = np.append(token_ids(text or "", vocabulary), END_OF_TEXT).astype("<u4")
                     full, rest = divmod(len(ids), capacity)
                     start = 0
                     for length in [capacity] * full + lengths[rest]:
@@ -103,14 +116,16 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, max_gap: fl
     Columns: ``doc_id``, ``start`` (tokens of the document before the piece),
     ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit numbers),
     ``doc_tokens``, ``sequence_id`` (gapless from 0) and ``offset`` in the sequence.
-    ``vocabulary`` is a file of byte-level BPE ranks that executors can read. Each
+    ``vocabulary`` is a file of byte-level BPE ranks that executors can read, with the
+    same vocabulary as a ``.json`` tokenizer file beside it. Each
     document ends with id 0, so null and empty texts are one token. Repeated rows
     are packed each; null ids stay null.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     pieces = texts.mapInArrow(_cutter(vocabulary, capacity, max_gap),
                               "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
-    order = F.xxhash64("doc_id", "start", "ids_crc32")
+    # The row's number keeps documents that come several times from meeting in one sequence.
+    order = F.xxhash64("doc_id", "start", "ids_crc32", F.monotonically_increasing_id())
     pieces = staged(pieces.withColumns({"fits": F.floor(F.lit(capacity) / F.col("length")).cast("int"), "order": order})
                     .withColumn("slot", hash_slot(F.col("order"))), "pieces")
     by_class = Window.orderBy("fits").rowsBetween(Window.unboundedPreceding, -1)

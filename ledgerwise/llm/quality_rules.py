@@ -110,13 +110,13 @@ def _log_factorial(n: Column) -> Column:
 def binomial_tail(k: Column, n: Column, p: float) -> Column:
     """P(at most ``k`` of ``n`` trials succeed), never too low, for ``k <= n * p``; else 1.
 
-    Terms are summed from ``k`` down; they shrink at least geometrically, so what
-    is left after some thousand terms is bounded by one fraction.
+    Terms are summed from ``k`` down to twenty standard deviations below, where they
+    no longer show in a double.
     """
     log_term = (_log_factorial(n) - _log_factorial(k) - _log_factorial(n - k)
                 + k * F.log(F.lit(p)) + (n - k) * F.log(F.lit(1 - p)))
     step = lambda i: i * (1 - p) / ((n - i + 1) * p)
-    down = F.sequence(k, F.greatest(k - 5000, F.lit(0)), F.lit(-1))
+    down = F.sequence(k, F.greatest(k - 100 - (10 * F.sqrt(n)).cast("long"), F.lit(0)), F.lit(-1))
     start = F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("total"))
     summed = F.aggregate(down, start, lambda s, i: F.struct((s["term"] * step(i)).alias("term"),
                                                              (s["total"] + s["term"]).alias("total")))

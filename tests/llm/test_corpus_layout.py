@@ -20,7 +20,7 @@ def test_pieces_hold_every_token_once(spark):
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(1)
-    texts = [None, "", "é 漢字 🙂\n\n  x", "end<|endoftext|>of", "word " * 5000] + [
+    texts = [None, "", "é 漢字 🙂\n\n  x", "end<|endoftext|>of", "word " * 5000, "a" + " " * 1_000_000 + "b"] + [
         " ".join(rng.choice(["the", "Zürich", "12", "…", "don't"]) for _ in range(rng.randint(1, 900))) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = defaultdict(list)
@@ -117,11 +117,13 @@ def test_shards_are_balanced_and_stable(spark):
     assert hash_ring.assign_shards(odd.limit(0), "k", 8).count() == 0
 
 
-def test_search_matches_brute_force(spark):
+@pytest.mark.parametrize("sample", [vector_search.FIRST_SAMPLE, 100])
+def test_search_matches_brute_force(spark, monkeypatch, sample):
+    monkeypatch.setattr(vector_search, "FIRST_SAMPLE", sample)
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rng.integers(-9, 9, 40 if i % 7 else 33)]) for i in range(700)]
     odd = [(1000, None), (1001, [1.0, None]), (1002, [float("nan")] * 40), (1020, [float("inf")] * 40), (1040, []), (None, [1.0])]
-    df = spark.createDataFrame(vectors + odd, "vec_id long, vector array<double>")
+    df = spark.createDataFrame(vectors + odd + vectors[20:21] * 25, "vec_id long, vector array<double>")
     sound = {i: np.array(v + [0.0] * (40 - len(v))) for i, v in [*vectors, (1040, [])]}
     expected = set()
     for q in (i for i in sound if i % 20 == 0):

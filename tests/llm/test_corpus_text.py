@@ -153,7 +153,10 @@ def test_perplexity_tells_junk_from_trusted_texts(spark):
     texts = clean + junk + [None, "", "x" * 50_000]
     docs = spark.createDataFrame([(i, t, "en" if i % 2 else None, "s", 0) for i, t in enumerate(texts)], DOCS)
     labels = spark.createDataFrame([(i, 1, 0) for i in range(300)], "doc_id long, quality int, toxic int")
-    found = {r.doc_id: r for r in language_model.judge_by_perplexity(docs, labels).collect()}
+    again = docs.where("doc_id < 3").selectExpr("if(doc_id = 0, null, doc_id) doc_id", "text", "lang", "source", "cuts_before")
+    rows = language_model.judge_by_perplexity(docs.unionByName(again), labels).collect()
+    assert len(rows) == len(texts) + 3
+    found = {r.doc_id: r for r in rows}
     assert sum(found[i].kept for i in range(300, 400)) >= 93  # texts that the model has not seen
     assert not any(found[i].kept for i in range(400, 422))
     assert found[420].perplexity is None and found[421].perplexity is None
@@ -163,6 +166,7 @@ def test_large_models_score_in_slices_and_lose_nothing(spark):
     rng = random.Random(7)
     texts = [made_up(rng, 60) for _ in range(40)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, "", "zq", texts[3]])] + [(3, texts[3])], "doc_id long, text string")
+    docs = docs.selectExpr("*", "if(doc_id % 2 = 0, 'en', null) lang")
     model = language_model.train(docs.where("doc_id < 30").select("text"))
     distinct = {("\x02" * 4 + t.lower())[i:i + 5] for t in [*texts[:30], texts[3]] for i in range(len(t))}
     assert model[-1][0].count() == len(distinct)
