@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.verdicts import variance_percent
+from ledgerwise.operators.layout_changes import layout_changes as changed_layouts
+from ledgerwise.operators.timing import timing_shifts
 from ledgerwise.operators import audit as audits
 from ledgerwise.operators import ledger_checks as checks
 from ledgerwise.operators import clusters, insights, reports, sketches
@@ -433,3 +435,13 @@ def reconcile_at_month_ends(spark: SparkSession, tables_dir: str, first_close: s
     """When, and from which side, each practice-month's verdict changed between month ends."""
     plan = plan_for(spark, tables_dir)
     return verdict_changes(plan.delivered_rows, plan.selected, plan.tables.table("ledger_loads"), plan.spec, first_close, last_close)
+
+
+def explain_timing_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger differences that cancel between neighbouring months of a practice."""
+    return timing_shifts(plan_for(spark, tables_dir).tolerance())
+
+
+def layout_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headers added, dropped, renamed or moved since a practice's delivery before."""
+    return changed_layouts(plan_for(spark, tables_dir).selected)
