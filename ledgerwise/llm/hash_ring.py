@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.operators.numbering import running_total
+from ledgerwise.llm.numbering import running_total
 from ledgerwise.session import staged
 
 POINTS_PER_SHARD = 64

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.operators.numbering import hash_slot, running_total
+from ledgerwise.llm.numbering import hash_slot, running_total
 from ledgerwise.session import staged
 
 MAX_REPEATS = 3

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.words import blocks
-from ledgerwise.operators.numbering import hash_slot, running_total
+from ledgerwise.llm.numbering import hash_slot, running_total
 from ledgerwise.session import staged
 
 CAPACITY = 1024
