@@ -18,12 +18,13 @@ from ledgerwise.operators import audit as audits
 from ledgerwise.operators import ledger_checks as checks
 from ledgerwise.operators import clusters, insights, reports, sketches
 from ledgerwise.operators.aggregates import measure_values, value_aggregates
+from ledgerwise.operators.amount_matching import match_by_amounts
 from ledgerwise.operators.completeness import partial_exports
 from ledgerwise.operators.mapping import (audit_headers as audit_file_headers,
                                           header_collisions as find_header_collisions,
                                           map_columns as match_columns,
                                           normalize_headers as normalized_file_headers)
-from ledgerwise.operators.reconcile import BILLING_MEASURES, exact_report, reconcile_repaired, wide_report
+from ledgerwise.operators.reconcile import BILLING_MEASURES, exact_report, reconcile_repaired, reconcile_tolerance, wide_report
 from ledgerwise.operators.replay import verdict_changes
 from ledgerwise.operators.standardize import detail_report
 from ledgerwise.operators.summarize import summary_report
@@ -425,6 +426,14 @@ def reconcile_with_repaired_keys(spark: SparkSession, tables_dir: str) -> DataFr
     return reconcile_repaired(keyed, entries, clusters.ledger_key_repair(entries, keyed, groups))
 
 
+def match_unkeyed_ledger_lines(spark: SparkSession, tables_dir: str, percent: float = 1.0) -> DataFrame:
+    """Ledger lines that reach no summary row, paired by amounts with practice-months that lack a line."""
+    plan = plan_for(spark, tables_dir)
+    keyed = staged(plan.keyed, "summary")
+    lines = checks.ledger_only_keys(plan.tables.ledger_entries, keyed)
+    return match_by_amounts(lines, reconcile_tolerance(keyed, plan.ledger).where("not has_ledger_row"), percent)
+
+
 def partial_export_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current files of practice-months with far fewer rows than the practice's other months."""
     return partial_exports(plan_for(spark, tables_dir).source_rows)
