@@ -50,9 +50,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.octet_length("payload").cast("long").alias("payload_bytes")), "records")
     stored = records.where("record_type = 'response'").select(
         F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("stored_bytes"))
-    return (records.join(stored.distinct(), "refers_to", "left")
-            .select("page_id", F.coalesce("payload_bytes", "stored_bytes").alias("payload_bytes"), "payload_digest",
-                    "record_type", "refers_to"))
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    revisits = (records.where("record_type = 'revisit'").drop("payload_bytes").join(stored.distinct(), "refers_to")
+                .withColumnRenamed("stored_bytes", "payload_bytes"))
+    return records.where("record_type = 'response'").select(*columns).union(revisits.select(*columns))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwise.session import staged
+
 SEGMENT_BYTES = 16 << 10
 CHUNK_BYTES = 4 << 10
 RECORDS_PER_FILE = 2000
@@ -107,7 +109,8 @@ def write_archives(pages: DataFrame, path: str, min_shared_bytes: int = 0, segme
                 .select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"))
                 .withColumn("digest", F.sha1("payload")))
-    stored = payloads.groupBy("digest").agg(F.max("page_id").alias("response_id"))
+    # Read back, so that both sides are shuffled for the join and a payload of very many pages is split.
+    stored = staged(payloads.groupBy("digest").agg(F.max("page_id").alias("response_id")), "payloads")
     own = F.when(F.octet_length("payload") < min_shared_bytes, F.col("page_id")).otherwise(F.col("response_id"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     (payloads.join(stored, "digest").select("page_id", "url", "payload", own.alias("response_id"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import json
 import os
 import random
@@ -61,6 +63,20 @@ def test_archives_give_pages_back(spark, tmp_path):
     assert found[1].refers_to == found[2].record_id
 
 
+def test_query_tells_how_each_page_is_stored(spark, tmp_path):
+    # Made-up pages: one payload that most share, empty and null ones, a page in several segments.
+    html = {i: "<p>shared</p>" if i % 3 else f"<p>{i}</p>" for i in range(60)} | {60: None, 61: "", 62: "é" * 30_000, 63: "é" * 30_000}
+    spark.createDataFrame([(i, None, t) for i, t in html.items()], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    last = {t or "": i for i, t in html.items()}
+    expected = set()
+    for i, text in html.items():
+        payload, response = (text or "").encode(), last[text or ""]
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.add((i, len(payload), digest, *(("response", None) if response == i else ("revisit", response))))
+    found = [tuple(r) for r in queries.archived_pages(spark, str(tmp_path)).collect()]
+    assert len(found) == len(html) and set(found) == expected
+
+
 def test_missing_segments_are_noticed():
     records = warc.page_records(7, None, b"x" * 1000, 7, "2024-01-01T00:00:00Z", segment_bytes=300)
     parts = list(warc.parse_records(b"".join(r + b"\r\n\r\n" for r in records)))
