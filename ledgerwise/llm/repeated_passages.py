@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.keyfilter import flag_possible
@@ -145,6 +145,12 @@ def _later_places(places: DataFrame, keys: list[str], firsts: DataFrame) -> Data
     return places.join(firsts.where("first < last").select(*keys, "first"), keys).where("struct(doc_id, word) > first")
 
 
+def _from_word(begin: int, min_words: int) -> Column:
+    """Where a later place is cut from, ``begin`` words after its ``word``: not before its first place's first passage ends."""
+    own_first = F.when(F.col("first.doc_id") == F.col("doc_id"), F.col("first.word") + min_words)
+    return F.greatest("word", own_first) + begin
+
+
 def _repeated_ranges(texts: DataFrame, min_words: int) -> DataFrame:
     """``(doc_id, ranges)``: the word ranges of each text that stand earlier, apart from each other."""
     place = F.struct("doc_id", "word")
@@ -155,7 +161,7 @@ def _repeated_ranges(texts: DataFrame, min_words: int) -> DataFrame:
     places = staged(lines.join(staged(repeated, "repeated-lines"), "line"), "places")
     firsts = staged(places.groupBy("line", "around").agg(*first_and_last, F.first("varied").alias("varied")), "first-places")
     whole = _later_places(places, ["line", "around"], firsts).select(
-        "doc_id", (F.col("word") + LINE_WORDS - min_words).alias("from_word"), (F.col("word") + min_words).alias("to_word"))
+        "doc_id", _from_word(LINE_WORDS - min_words, min_words).alias("from_word"), (F.col("word") + min_words).alias("to_word"))
 
     asked = staged(firsts.where("varied").groupBy(F.col("first.doc_id").alias("doc_id"))
                    .agg(F.collect_set("first.word").alias("asked")), "asked-lines")
@@ -163,7 +169,7 @@ def _repeated_ranges(texts: DataFrame, min_words: int) -> DataFrame:
     passages = staged(sources.join(asked, "doc_id").mapInArrow(_passages(min_words), "passage long, doc_id long, word int"), "passages")
     first_passages = staged(passages.groupBy("passage").agg(*first_and_last).where("first < last"), "first-passages")
     parts = _later_places(passages, ["passage"], first_passages).select(
-        "doc_id", F.col("word").alias("from_word"), (F.col("word") + min_words).alias("to_word"))
+        "doc_id", _from_word(0, min_words).alias("from_word"), (F.col("word") + min_words).alias("to_word"))
 
     by_place = Window.partitionBy("doc_id").orderBy("from_word", "to_word")
     before = F.max("to_word").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
@@ -179,7 +185,7 @@ def delete_repeated_passages(docs: DataFrame, min_words: int = MIN_RUN_WORDS) ->
 
     A passage of at least ``min_words`` words (50 or more) that stands earlier as a
     whole, in a smaller ``doc_id`` or further up in the same text, is cut; its first
-    place stays. Words are compared exactly, white space between them is not. A text
+    place stays, also where a later one overlaps it. Words are compared exactly, white space between them is not. A text
     that is one whole repeat becomes empty. Null texts, texts without such a
     passage and rows with a null id pass unchanged, with no cuts. Rows that
     repeat an id count as one document. All other columns are kept; ``docs`` may

@@ -131,16 +131,19 @@ def test_every_passage_is_compared_with_all_earlier_places(spark):
             at = rng.randrange(340)
             words += stock[at:at + rng.randint(27, 110)] + made_up(rng, rng.choice([0, 0, 3, 40])).split()
         texts.append(words)
+    # Texts that repeat a few words over and over, so that later places overlap the first one.
+    texts += [made_up(rng, 20).split() + made_up(rng, period).split() * (400 // period) + made_up(rng, 9).split() for period in (1, 7, 30, 49, 60, 90)]
+    texts += [texts[-4], texts[-3][30:200]]
     docs = spark.createDataFrame([(i, " ".join(t), "en", None, 0) for i, t in enumerate(texts)], DOCS)
     for size in (50, 64):
-        seen, expected = set(), {}
+        first, expected = {}, {}
         for i, words in enumerate(texts):
             gone = set()
             for at in range(len(words) - size + 1):
                 passage = tuple(words[at:at + size])
-                if passage in seen:
-                    gone.update(range(at, at + size))
-                seen.add(passage)
+                doc, before = first.setdefault(passage, (i, at))
+                if (doc, before) != (i, at):
+                    gone.update(range(max(at, before + size) if doc == i else at, at + size))
             expected[i] = [w for at, w in enumerate(words) if at not in gone]
         found = repeated_passages.delete_repeated_passages(docs, size).collect()
         assert {r.doc_id: r.text.split() for r in found} == expected
