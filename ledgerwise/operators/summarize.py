@@ -24,20 +24,31 @@ def first_non_null(value: str, *order: str) -> Column:
     return F.min(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("v")))).getField("v")
 
 
-def summarize(detail: DataFrame, spec: Spec) -> DataFrame:
+def joined_text(value: str, *order: str) -> Column:
+    """All non-null values in the order of the ordering columns, run together; null when there are none."""
+    found = F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("v")))))
+    return F.when(F.size(found) > 0, F.array_join(F.transform(found, lambda s: s["v"]), ""))
+
+
+# How the texts of a group become one.
+TEXT_AGGREGATES = {"first": first_non_null, "concat": joined_text}
+
+
+def summarize(detail: DataFrame, spec: Spec, text: str = "first") -> DataFrame:
     """Standardized summary of detail rows with a period label.
 
     Each measure the system's spec names is the sum of its parsed values (0 when
     all are null); a measure it never names is null. ``DBPracticeName`` is null
     for systems with configured aggregates, else the first non-null value in
-    ``(file_path, row_no)`` order. ``period_month`` (first day of the period's
+    ``(file_path, row_no)`` order, or with ``text="concat"`` all of them run together,
+    which grows with the group. ``period_month`` (first day of the period's
     month) is kept for calendar order.
     """
     sums = [F.sum(MEASURE_COLUMNS[t]).alias(MEASURE_COLUMNS[t]) for t in MEASURE_TARGETS]
     grouped = (detail.where(F.col("period").isNotNull())
                .groupBy(*SUMMARY_KEYS)
                .agg(*sums,
-                    first_non_null(PROVIDER_TARGET, "file_path", "row_no").alias("first_provider"),
+                    TEXT_AGGREGATES[text](PROVIDER_TARGET, "file_path", "row_no").alias("provider"),
                     F.trunc(F.min("period_date"), "month").alias("period_month")))
     systems = spec.systems().select(F.col("system_code").alias("source_system"),
                                     "named_targets", "has_aggregates")
@@ -46,7 +57,7 @@ def summarize(detail: DataFrame, spec: Spec) -> DataFrame:
         .cast(TOTAL_TYPE).alias(MEASURE_COLUMNS[t])
         for t in MEASURE_TARGETS
     ]
-    provider = F.when(~F.col("has_aggregates"), F.col("first_provider")).alias(PROVIDER_TARGET)
+    provider = F.when(~F.col("has_aggregates"), F.col("provider")).alias(PROVIDER_TARGET)
     return (grouped.join(systems, "source_system")
             .select(*SUMMARY_KEYS, *measures, provider, "period_month"))
 

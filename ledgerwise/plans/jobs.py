@@ -27,7 +27,7 @@ from ledgerwise.operators.mapping import (audit_headers as audit_file_headers,
 from ledgerwise.operators.reconcile import BILLING_MEASURES, exact_report, reconcile_repaired, reconcile_tolerance, wide_report
 from ledgerwise.operators.replay import verdict_changes
 from ledgerwise.operators.standardize import detail_report
-from ledgerwise.operators.summarize import summary_report
+from ledgerwise.operators.summarize import summarize, summary_report
 from ledgerwise.plans.billing import BillingPlan
 from ledgerwise.session import shared_dir, staged
 from ledgerwise.sources.cells import first_sheet_cells as workbook_cells
@@ -118,9 +118,10 @@ def standardize_detail_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detail_report(plan_for(spark, tables_dir).detail)
 
 
-def standardize_all_systems(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One summary row per system, practice and period."""
-    return summary_report(plan_for(spark, tables_dir).summary)
+def standardize_all_systems(spark: SparkSession, tables_dir: str, text: str = "first") -> DataFrame:
+    """One summary row per system, practice and period; ``text`` is ``first`` or ``concat``."""
+    plan = plan_for(spark, tables_dir)
+    return summary_report(summarize(plan.detail, plan.spec, text))
 
 
 def period_label(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,3 +77,12 @@ def test_report_matches_sql(spark, tiny_dir, name):
 @pytest.mark.parametrize("name", ODD_TABLE_REPORTS)
 def test_report_matches_sql_on_odd_tables(spark, odd_dir, name):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), duck_query(odd_dir, REPORT_SQL[name]))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_texts_of_a_group_can_run_together(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    first, every = "first(DBPracticeName ORDER BY", "string_agg(DBPracticeName, '' ORDER BY"
+    assert first in S.STANDARDIZED_SUMMARY_SQL
+    assert_same_rows(jobs.standardize_all_systems(spark, tables, text="concat"),
+                     duck_query(tables, S.STANDARDIZED_SUMMARY_SQL.replace(first, every)))
