@@ -1,5 +1,8 @@
 """Quality by perplexity: an interpolated modified Kneser-Ney model over characters.
 
+A character is one symbol, or two from code point 1984 on (scripts after Thaana, Chinese,
+Japanese and Korean among them), so that no two characters are the same to the model.
+
 The model is trained on trusted texts. Counts of character n-grams are summed
 shard by shard; joins of grams with their contexts and with the next shorter
 grams give discounted, interpolated probabilities. The model keeps every gram.
@@ -41,24 +44,38 @@ HELD_OUT = 5
 _BITS = 12
 _CLASSES = 1 << _BITS
 _PAIR = (1 << 2 * _BITS) - 1
-_DIRECT = 3072  # lower code points are classes of their own; the others share the rest
+_DIRECT = 1984  # lower code points are symbols of their own; the others are a leading and a trailing one
+_HALF = (_CLASSES - _DIRECT) // 2  # its square exceeds the number of those others
 _EDGE = "\x02"
 _FLUSH = 4_000_000
 
 
+def _symbols(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of code points, in order, and how many each one has."""
+    wide = codes >= _DIRECT
+    width = 1 + wide.astype(np.int64)
+    at = np.cumsum(width) - width
+    symbols = np.empty(int(width.sum()), dtype=np.int64)
+    lead, trail = np.divmod(codes[wide].astype(np.int64) - _DIRECT, _HALF)
+    symbols[at] = codes
+    symbols[at[wide]] = _DIRECT + lead
+    symbols[at[wide] + 1] = _DIRECT + _HALF + trail
+    return symbols, width
+
+
 def _grams(texts: list[str | None], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each character, packed, and the text it belongs to."""
+    """The n-gram that ends at each symbol, packed, and the text it belongs to."""
     edge = _EDGE * (order - 1)
     cleaned = [(t or "").replace(_EDGE, " ").lower() for t in texts]
     joined = edge + edge.join([*cleaned, ""])
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    kinds = np.where(codes < _DIRECT, codes, _DIRECT + codes % (_CLASSES - _DIRECT)).astype(np.int64)
-    packed = kinds
+    symbols, width = _symbols(codes)
+    packed = symbols
     for k in range(1, order):
-        packed = (packed[:-1] << _BITS) | kinds[k:]
-    real = np.flatnonzero(kinds[order - 1:] != ord(_EDGE))
+        packed = (packed[:-1] << _BITS) | symbols[k:]
+    real = np.flatnonzero(symbols[order - 1:] != ord(_EDGE))
     lengths = np.fromiter(map(len, cleaned), dtype=np.int64, count=len(cleaned))
-    return packed[real], np.repeat(np.arange(len(texts)), lengths)
+    return packed[real], np.repeat(np.repeat(np.arange(len(texts)), lengths), width[codes != ord(_EDGE)])
 
 
 def _counter(order: int) -> Callable:
@@ -191,6 +208,7 @@ def _scorer(shared: Broadcast, number: int, slices: int) -> Callable:
 def perplexities(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]], entries_at_once: int = ENTRIES_AT_ONCE) -> DataFrame:
     """``(doc_id, lang, perplexity)`` per row of ``docs(doc_id, lang, text)``; null for texts without characters.
 
+    The perplexity is that of a symbol.
     The documents are read once for each ``entries_at_once`` grams and contexts of the model.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),

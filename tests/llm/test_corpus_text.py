@@ -187,3 +187,15 @@ def test_probabilities_after_a_context_add_up(spark):
         grams = language_model.np.arange(4096, dtype="int64") + start
         total = language_model.np.exp(language_model.log_probabilities(model, grams)).sum()
         assert total == pytest.approx(1, abs=1e-4)
+
+
+def test_every_character_has_symbols_of_its_own():
+    np = language_model.np
+    codes = np.arange(0x110000, dtype=np.uint32)
+    symbols, width = language_model._symbols(codes)
+    ends = np.cumsum(width)
+    pairs = np.where(width == 2, symbols[ends - 2], 0) * 4096 + symbols[ends - 1]
+    assert len(symbols) == width.sum() and symbols.min() == 0 and symbols.max() < 4096
+    assert len(np.unique(pairs)) == len(codes)
+    grams, owner = language_model._grams(["中a", None, "Ab", "", "文"], 5)
+    assert owner.tolist() == [0, 0, 0, 2, 2, 4, 4] and len(set(grams.tolist())) == 7
