@@ -28,6 +28,9 @@ BUCKET_VECTORS = 2048
 ANCHORS_AT_ONCE = 256
 FOCUS = 4
 
+# Tasks that share the buckets of one search.
+MOST_TASKS = 2000
+
 # Vectors in the first sample, and how much larger each next one is.
 FIRST_SAMPLE = 16_384
 GROWTH = 16
@@ -118,7 +121,7 @@ def _searcher(k: int, same_label: bool) -> Callable:
         else:
             near = np.arange(len(ids))
         near = near[((labels[near] == anchor["label"]) == same_label) & (ids[near] != anchor["anchor_id"])]
-        scores = data[near] @ vector
+        scores = (data @ vector)[near]  # cheaper than gathering the rows first
         for want in anchor["wants"]:
             fits = (100 * scores >= want["low"]) & (100 * scores <= want["high"]) & (
                 (scores > want["worst"]) | ((scores == want["worst"]) & (ids[near] <= want["worst_id"])))
@@ -127,13 +130,16 @@ def _searcher(k: int, same_label: bool) -> Callable:
                 yield anchor["anchor_id"], want["slot"], int(there[i]), float(reached[i])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = None
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                ids, labels = (np.frombuffer(row[c], dtype=np.int64) for c in ("ids", "labels"))
-                data = np.frombuffer(row["data"], dtype=row["kind"]).reshape(len(ids), row["dims"]).astype(np.float64)
-                order = np.frombuffer(row["sorted"], dtype=np.uint16).reshape(row["dims"], len(ids))
-                _, unit = _unit(data)
+                if row["bucket"] != at:  # rows of one bucket follow each other
+                    at = row["bucket"]
+                    ids, labels = (np.frombuffer(row[c], dtype=np.int64) for c in ("ids", "labels"))
+                    data = np.frombuffer(row["data"], dtype=row["kind"]).reshape(len(ids), row["dims"]).astype(np.float64)
+                    order = np.frombuffer(row["sorted"], dtype=np.uint16).reshape(row["dims"], len(ids))
+                    unit = np.asfortranarray(_unit(data)[1])  # searched by coordinate
                 found = [f for anchor in row["anchors"] for f in best(anchor, ids, labels, data, row["longest"], unit, order)]
                 columns = list(zip(*found)) or [(), (), (), ()]
                 yield pa.RecordBatch.from_arrays(
@@ -180,10 +186,13 @@ def _search(anchors: DataFrame, samples: list[DataFrame], k: int, same_label: bo
                 F.coalesce(bound(w)["vec_id"], w["worst_id"]).alias("worst_id")))).drop("worst")
         groups = known.groupBy(F.pmod(F.xxhash64("anchor_id"), n_groups).alias("group")).agg(
             F.collect_list(F.struct("anchor_id", "label", "vector", "wants")).alias("anchors"))
-        # Each group of anchors goes to every bucket.
+        # Each group of anchors goes to every bucket. Both sides are dealt out by bucket: the groups, once
+        # per bucket, are many times larger than Spark expects, and a broadcast would gather them in the driver.
         every = buckets.select("bucket").agg(F.collect_list("bucket")).scalar()
-        meets = groups.withColumn("bucket", F.explode(every)).join(buckets, "bucket")
-        reported = meets.select("anchors", *[c for c in buckets.columns if c != "bucket"]).mapInArrow(_searcher(k, same_label), _FOUND)
+        n_tasks = max(1, min(buckets.count(), MOST_TASKS))
+        there = groups.withColumn("bucket", F.explode(every)).repartition(n_tasks, "bucket")
+        meets = there.hint("merge").join(buckets.repartition(n_tasks, "bucket"), "bucket")
+        reported = meets.select("anchors", *buckets.columns).mapInArrow(_searcher(k, same_label), _FOUND)
         found = staged(reported.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), "best-vectors")
     return found
 

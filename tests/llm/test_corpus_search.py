@@ -126,3 +126,16 @@ def test_words_are_whole_runs_of_letters(spark):
     assert [tuple(r) for r in spelling_variants.word_runs(docs, 3).collect()] == [(1, "straße"), (1, "ÉtÉ"), (1, "abc")]
     with pytest.raises(ValueError):
         spelling_variants.spelling_variants(docs, min_length=1)
+
+
+def test_anchors_go_to_buckets_without_a_broadcast(spark, monkeypatch):
+    plans, write = [], hard_negatives.staged
+
+    def seen(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString() if label == "best-vectors" else "")
+        return write(df, label)
+
+    monkeypatch.setattr(hard_negatives, "staged", seen)
+    rows = [(i, i % 2, [float(i % 7), 1.0]) for i in range(60)]
+    hard_negatives.mine_hard_negatives(spark.createDataFrame(rows, "vec_id long, label int, vector array<double>"), "vec_id % 10 = 0")
+    assert any("SortMergeJoin [bucket" in p for p in plans) and not any("BroadcastHashJoin [bucket" in p for p in plans)
