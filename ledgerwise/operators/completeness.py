@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def _median(values: Column) -> Column:
     """Exact median of an array of numbers without nulls; null when it is empty."""
     ordered, n = F.sort_array(values), F.size(values)
-    at = lambda i: F.try_element_at(ordered, F.floor(i).cast("int"))
+    # Position 0, which an empty array would ask for, is an error in Spark.
+    at = lambda i: F.try_element_at(ordered, F.greatest(F.floor(i).cast("int"), F.lit(1)))
     return (at((n + 1) / 2) + at((n + 2) / 2)) / 2
 
 
