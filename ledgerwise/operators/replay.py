@@ -18,6 +18,7 @@ from ledgerwise.functions.verdicts import verdict_tolerance
 from ledgerwise.operators.reconcile import (BILLING_MEASURES, CONCAT_KEY, DEFAULT_THRESHOLD, add_percents, add_variances,
                                             with_match_key)
 from ledgerwise.operators.summarize import SUMMARY_KEYS, reconcilable_summary
+from ledgerwise.session import staged
 from ledgerwise.spec import Spec
 
 SOURCE = [m.source for m in BILLING_MEASURES]
@@ -73,7 +74,8 @@ def verdict_changes(detail: DataFrame, selected: DataFrame, loads: DataFrame, sp
     ``ledger_changed`` tell which side differs from the close before.
     """
     summaries = _summaries_by_close(detail, live_spans(selected, first_close))
-    keyed = with_match_key(reconcilable_summary(summaries, spec)).select(*SUMMARY_KEYS, CONCAT_KEY, "close_date", "source")
+    keyed = staged(with_match_key(reconcilable_summary(summaries, spec))
+                   .select(*SUMMARY_KEYS, CONCAT_KEY, "close_date", "source"), "summaries-by-close")
     ledger = (keyed.select(*SUMMARY_KEYS, CONCAT_KEY).distinct().join(_ledger_by_close(loads, first_close), CONCAT_KEY)
               .select(*SUMMARY_KEYS, "close_date", "ledger"))
     events = (keyed.drop(CONCAT_KEY).unionByName(ledger, allowMissingColumns=True)
