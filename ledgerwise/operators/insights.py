@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ledgerwise.functions.text import squash_key
 from ledgerwise.functions.verdicts import MISMATCH
+from ledgerwise.session import staged
 
 # -- mismatch causes ------------------------------------------------------------
 
@@ -239,9 +240,15 @@ def provider_identity_udf():
 
 def provider_name_normalization(detail: DataFrame) -> DataFrame:
     """One row per (system, provider spelling): its identity and the identity's usual spelling."""
-    spellings = (detail.where(F.col("DBPracticeName").isNotNull())
-                 .groupBy("source_system", F.col("DBPracticeName").alias("spelling"))
-                 .agg(F.count("*").alias("rows")))
+    return _identities(detail.groupBy("source_system", "DBPracticeName").agg(F.count("*").alias("rows")))
+
+
+def _identities(counted: DataFrame) -> DataFrame:
+    """:func:`provider_name_normalization` from numbers of ``rows`` per system, spelling and whatever else."""
+    # The spellings are few against the rows, and are read twice below.
+    spellings = staged(counted.where(F.col("DBPracticeName").isNotNull())
+                       .groupBy("source_system", F.col("DBPracticeName").alias("spelling"))
+                       .agg(F.sum("rows").alias("rows")), "spellings")
     keyed = spellings.withColumn("provider_key", provider_identity_udf()(F.col("spelling")))
     usual = (keyed.groupBy("source_system", "provider_key")
              .agg(F.max_by("spelling", F.struct("rows", F.col("spelling"))).alias("canonical_name"),

@@ -20,7 +20,8 @@ def test_facts_of_a_file_stay_out_of_the_row_shuffle(spark, tiny_dir):
     assert shuffled and not any(re.search(r"file_path|practice#|source_system", line) for line in shuffled)
 
 
-@pytest.mark.parametrize("job", ["missing_export_months", "ledger_key_repair", "mismatch_cause_classifier", "reconcile_at_month_ends"])
+@pytest.mark.parametrize("job", ["missing_export_months", "ledger_key_repair", "mismatch_cause_classifier",
+                                 "reconcile_at_month_ends", "provider_name_normalization"])
 def test_export_rows_are_read_once(spark, tiny_dir, monkeypatch, job):
     scans = []
     for module in (jobs, insights, replay):
