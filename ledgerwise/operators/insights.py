@@ -259,11 +259,14 @@ def _identities(counted: DataFrame) -> DataFrame:
 
 def provider_totals_by_identity(detail: DataFrame) -> DataFrame:
     """Charges per system, practice, period and provider identity (spellings merged)."""
-    identities = provider_name_normalization(detail).select(
+    # One pass over the rows; spellings and totals both follow from these counts.
+    counted = staged(detail.groupBy("source_system", "practice", "period", "DBPracticeName")
+                     .agg(F.count("*").alias("rows"), F.sum("MTDcharges").alias("MTDcharges")), "provider-months")
+    identities = _identities(counted).select(
         "source_system", F.col("spelling").alias("DBPracticeName"), "provider_key", "canonical_name")
-    rows = detail.where(F.col("period").isNotNull()).join(identities, ["source_system", "DBPracticeName"], "left")
+    rows = counted.where(F.col("period").isNotNull()).join(identities, ["source_system", "DBPracticeName"], "left")
     return (rows.groupBy("source_system", "practice", "period", "provider_key")
             .agg(F.first("canonical_name", ignorenulls=True).alias("canonical_name"),
-                 F.count("*").alias("rows"),
+                 F.sum("rows").alias("rows"),
                  F.countDistinct("DBPracticeName").alias("spellings"),
                  F.coalesce(F.sum("MTDcharges"), F.lit(0)).cast("decimal(38,4)").alias("MTDcharges")))

@@ -21,7 +21,7 @@ def test_facts_of_a_file_stay_out_of_the_row_shuffle(spark, tiny_dir):
 
 
 @pytest.mark.parametrize("job", ["missing_export_months", "ledger_key_repair", "mismatch_cause_classifier",
-                                 "reconcile_at_month_ends", "provider_name_normalization"])
+                                 "reconcile_at_month_ends", "provider_totals_by_identity", "provider_name_normalization"])
 def test_export_rows_are_read_once(spark, tiny_dir, monkeypatch, job):
     scans = []
     for module in (jobs, insights, replay):
