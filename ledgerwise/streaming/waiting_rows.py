@@ -1,25 +1,22 @@
 """Summary and report from two streams: deliveries of files, and the rows of those files.
 
-Neither stream waits for the other. A row that comes before its delivery is held
-in the stream's keyed state; once the delivery is there, its rows are let through,
-and later ones at once. So each row is read when it arrives and never again, and
-the state holds cells only of files whose delivery is missing.
-
-Every micro-batch of rows let through adds partial totals to the stored states of
-their files. Only the practice-months that these rows, or a replaced file, belong
-to are put together and judged again.
+Neither stream waits for the other. A row that comes before its delivery is kept in a
+table of waiting rows until a delivery of its file comes. Rows are standardized once,
+when both are there, and later copies of them count for nothing.
+
+Every micro-batch adds partial totals to the stored states of its files. Only the
+practice-months that its new rows, or a replaced file, belong to are put together
+and judged again.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ledgerwise.functions.amounts import TOTAL_TYPE
 from ledgerwise.operators.reconcile import BILLING_MEASURES, WIDE_COLUMNS
@@ -31,88 +28,34 @@ from ledgerwise.spec import PROVIDER_TARGET
 from ledgerwise.streaming.incremental import GROUP, MEASURES
 from ledgerwise.streaming.live_months import LiveMonths
 
-# A file's rows are held under this many keys, so one huge file is spread over tasks.
+# Waiting rows lie in this many folders, by file, so a delivery opens only the folder of its file.
 PARTS = 8
 
-# Rows of one key that leave the state in one piece.
-RELEASED_ROWS = 10_000
-
 _ROW = "sheet_no int, row_no long, cells array<string>"
-_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class HoldUntilDelivered(StatefulProcessor):
-    """Lets rows of a key through once its delivery is known, together with that delivery."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.delivery = handle.getValueState("delivery", "delivery string")
-        self.waiting = handle.getListState("waiting", "content string")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        def released(contents: list) -> pd.DataFrame:
-            return pd.DataFrame({"file_id": key[0], "delivery": [delivery] + [None] * len(contents),
-                                 "content": [None, *contents]}, dtype=object)
-
-        known = self.delivery.get()
-        delivery = known[0] if known else None
-        for frame in rows:
-            arrived = frame["delivery"].dropna()
-            contents = frame["content"].dropna().tolist()
-            if delivery is None and len(arrived):
-                delivery = arrived.iloc[0]
-                self.delivery.update((delivery,))
-                held: list = []
-                for (content,) in self.waiting.get():
-                    held.append(content)
-                    if len(held) == RELEASED_ROWS:
-                        yield released(held)
-                        held = []
-                self.waiting.clear()
-                if held or key[1] == 0:  # one part reports a delivery without rows
-                    yield released(held)
-            if contents and delivery is None:
-                self.waiting.appendList([(c,) for c in contents])
-            elif contents:
-                yield released(contents)
-
-    def close(self) -> None:
-        pass
+_WAITING = f"file_id long, {_ROW}, part int"
+_COUNTED = ("file_id long, row_no long, source_system string, practice string, file_path string, period string, period_date date, "
+            + ", ".join(f"{m} {TOTAL_TYPE}" for m in MEASURES) + f", {PROVIDER_TARGET} string, record long")
 
 
 def rows_with_deliveries(deliveries: DataFrame, rows: DataFrame, parts: int = PARTS) -> DataFrame:
-    """First-sheet rows whose delivery has arrived, and those deliveries (both inputs are streams).
+    """Deliveries and first-sheet rows as one stream (both inputs are streams).
 
-    Returns ``file_id``, ``delivery`` and ``content``: the two are JSON of a record of
-    ``deliveries`` and of a row, one of them set. Whatever is let through in a
-    micro-batch has its delivery in the same micro-batch. Whole records that
-    repeat pass once. Records without a ``file_id`` belong to no file and are left out.
+    Returns ``file_id``, ``part`` (the folder in which rows of the file wait), ``delivery``
+    and ``row``: records of the two inputs, one of them set. Records without a
+    ``file_id`` belong to no file and are left out.
     """
-    text = F.lit(None).cast("string")
-    of_files = deliveries.select("file_id", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
-                                 F.to_json(F.struct(*deliveries.columns), _TIMES).alias("delivery"), text.alias("content"))
-    of_rows = rows.where("sheet_no = 1").select(
-        "file_id", F.pmod(F.xxhash64("row_no"), F.lit(parts)).cast("int").alias("part"), text.alias("delivery"),
-        F.to_json(F.struct("sheet_no", "row_no", "cells")).alias("content"))
-    record = F.sha2(F.coalesce("delivery", "content"), 256)
-    once = (of_files.unionByName(of_rows).where("file_id is not null").withColumn("record", record)
-            .dropDuplicates(["file_id", "part", "record"]).drop("record"))
-    return once.groupBy("file_id", "part").transformWithStateInPandas(
-        HoldUntilDelivered(), "file_id long, delivery string, content string", "Append", "None")
-
-
-def run_arrivals(released: DataFrame, process: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
+    part = F.pmod(F.xxhash64("file_id"), F.lit(parts)).cast("int").alias("part")
+    row = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in T.StructType.fromDDL(_ROW)])
+    of_files = deliveries.select("file_id", part, F.struct(*deliveries.columns).alias("delivery"),
+                                 F.lit(None).cast(T.StructType.fromDDL(_ROW)).alias("row"))
+    of_rows = rows.where("sheet_no = 1").select("file_id", part, F.lit(None).cast(deliveries.schema).alias("delivery"), row.alias("row"))
+    return of_files.unionByName(of_rows).where("file_id is not null")
+
+
+def run_arrivals(arrived: DataFrame, process: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
     """Process everything available now, then stop (restartable from the checkpoint)."""
-    conf = released.sparkSession.conf
-    before = conf.get(_STATE_STORE, None)
-    conf.set(_STATE_STORE, _ROCKSDB)  # keeps state on disk, and is the one store that offers lists
-    try:
-        query = (released.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
-                 .trigger(availableNow=True).start())
-    finally:
-        conf.set(_STATE_STORE, before) if before else conf.unset(_STATE_STORE)
-    query.awaitTermination()
+    (arrived.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 class ArrivingSummary(LiveMonths):
@@ -129,23 +72,35 @@ class ArrivingSummary(LiveMonths):
     def _results(self, states: DataFrame) -> DataFrame:
         return self._summary_of(states).select(*SUMMARY_COLUMNS)
 
-    def process_arrivals(self, released: DataFrame, batch_id: int) -> None:
+    def process_arrivals(self, arrived: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch; use as ``foreachBatch`` function. Replayed batches count for nothing."""
         if self.is_committed(batch_id):
             return
         attempt = uuid.uuid4().hex
-        released = staged(released, "released")
-        kind = self.tables.export_files.schema
-        files = (released.where("delivery is not null").select("delivery").distinct()
-                 .select(F.from_json("delivery", kind, _TIMES).alias("_")).select("_.*"))
-        rows = (released.where("content is not null")
-                .select("file_id", F.from_json("content", T.StructType.fromDDL(_ROW)).alias("_")).select("file_id", "_.*"))
+        kind, waiting = self.tables.export_files.schema, T.StructType.fromDDL(_WAITING)
+        came = arrived.where("delivery is not null").select("delivery.*").distinct()
+        earlier = self._read("deliveries", kind).select("file_id")
+        self._write(came.join(earlier, "file_id", "left_anti").select(*kind.fieldNames()), "deliveries", batch_id, attempt)
+        delivered = self._batch_rows("deliveries", kind, batch_id, attempt).select(*kind.fieldNames())
+        known = self._all("deliveries", kind, batch_id, attempt)
+        new_rows = arrived.where("row is not null").select("file_id", "row.*", "part")
+        self._write(new_rows.join(known.select("file_id"), "file_id", "left_anti").select(*waiting.fieldNames()),
+                    "waiting", batch_id, attempt, "part")
+
+        # Every delivery of the paths at hand, so that rows of replaced ones are left out.
+        at_hand = known.join(new_rows.select("file_id").distinct(), "file_id", "left_semi").unionByName(delivered)
+        files = staged(known.join(at_hand.select("file_path").distinct(), "file_path", "left_semi").select(*kind.fieldNames()), "files")
         plan = BillingPlan(self.tables.with_frames(export_files=files))
         versions = staged(plan.current.select("file_path", F.col("modified_at").alias("changed_at"), F.col("file_id").alias("change_id"),
                                               "source_system", "practice", "readable"), "versions")
         seen = self._read("versions", versions.schema).select("change_id")
         self._write(versions.join(seen, "change_id", "left_anti").select(*versions.columns), "versions", batch_id, attempt)
-        states = self._file_states(standardize_detail(plan.layouts, rows).where("period is not null"))
+
+        part = arrived.where("delivery is not null").select("file_id", "part").distinct()
+        waited = self._read("waiting", waiting).join(part, ["file_id", "part"], "left_semi")
+        self._count_rows(standardize_detail(plan.layouts, new_rows.drop("part").unionByName(waited.select("file_id", "sheet_no", "row_no", "cells"))),
+                         batch_id, attempt)
+        states = self._file_states(self._batch_rows("rows", T.StructType.fromDDL(_COUNTED), batch_id, attempt))
         states = states.withColumnRenamed("file_id", "change_id").join(versions.select("change_id", "file_path"), "change_id")
         self._write(states.select(*self._state_schema.fieldNames()), "states", batch_id, attempt)
 
@@ -154,6 +109,15 @@ class ArrivingSummary(LiveMonths):
         touched = self._batch_rows("states", self._state_schema, batch_id, attempt).unionByName(replaced).select(*GROUP)
         self._judge(staged(touched.distinct(), "touched-months"), batch_id, attempt)
 
+    def _count_rows(self, detail: DataFrame, batch_id: int, attempt: str) -> None:
+        """Write the standardized rows with a period that no earlier batch has counted."""
+        counted = T.StructType.fromDDL(_COUNTED)
+        record = F.xxhash64(F.to_json(F.struct("raw_period", *MEASURES, PROVIDER_TARGET)))
+        place = ["file_id", "row_no", "record"]
+        earlier = self._read("rows", counted).select(*place)
+        rows = detail.where("period is not null").withColumn("record", record)
+        self._write(rows.join(earlier, place, "left_anti").select(*counted.fieldNames()), "rows", batch_id, attempt)
+
     def current(self) -> DataFrame:
         """The result as of the last committed batch; a practice-month may have several rows."""
         schema = T.StructType.fromDDL(f"source_system string, practice string, period string, {self.RESULT}, there boolean, turn long")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -47,3 +48,18 @@ def test_rows_wait_for_their_delivery_and_late_rows_count(spark, tiny_dir):
     judged = spark.read.parquet(f"{work}/state/results").where("turn = 1").select("source_system", "practice", "period").distinct()
     expected = known.where(is_late_file | is_late_row).select("source_system", "practice", "period").distinct()
     assert {tuple(r) for r in judged.collect()} == {tuple(r) for r in expected.collect()}
+
+
+def test_rows_that_wait_lie_in_tables_and_not_in_the_streams_state(spark, tiny_dir):
+    tables = read_tables(spark, tiny_dir)
+    work = tempfile.mkdtemp(prefix="waiting-rows-")
+    file_id = jobs.standardize_detail_rows(spark, tiny_dir).where("period is not null").agg(F.min("file_id")).first()[0]
+    files, rows = (df.where(F.col("file_id") == file_id).coalesce(1) for df in (tables.export_files, tables.export_rows))
+    for turn, some_files in enumerate((files.limit(0), files)):  # the second turn brings the delivery, and copies of the rows
+        some_files.write.parquet(f"{work}/files/{turn}")
+        rows.write.parquet(f"{work}/rows/{turn}")
+        summary = ArrivingSummary(spark, tables.with_frames(export_rows=None), f"{work}/state")
+        run_arrivals(rows_with_deliveries(delivery_stream(spark, f"{work}/files", files.schema), delivery_stream(spark, f"{work}/rows", rows.schema)),
+                     summary.process_arrivals, f"{work}/checkpoint")
+    assert_same_rows(summary.current(), summary_report(BillingPlan(tables.with_frames(export_files=files)).summary).toPandas())
+    assert not os.path.exists(f"{work}/checkpoint/state")
