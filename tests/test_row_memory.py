@@ -25,3 +25,7 @@ def test_a_state_without_batches_costs_no_job(spark, tiny_dir, tmp_path):
     earlier = state._read("deliveries", tables.export_files.schema)
     assert earlier._jdf.queryExecution().optimizedPlan().toString().startswith("LocalRelation <empty>")
     assert [f.name for f in earlier.schema][-2:] == ["batch_id", "attempt"]
+
+
+def test_values_are_counted_without_sorting_rows(spark, tiny_dir):
+    assert "SortAggregate" not in executed(jobs.aggregate_named_functions(spark, tiny_dir))
