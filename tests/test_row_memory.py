@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from ledgerwise.plans import jobs
+from ledgerwise.plans import delivery, jobs
+from ledgerwise.sinks.outputs import OutputArea
 from ledgerwise.sources.tables import read_tables
 from ledgerwise.streaming.incremental import IncrementalStandardizer, rows_of_static_table
 
@@ -29,3 +30,10 @@ def test_a_state_without_batches_costs_no_job(spark, tiny_dir, tmp_path):
 
 def test_values_are_counted_without_sorting_rows(spark, tiny_dir):
     assert "SortAggregate" not in executed(jobs.aggregate_named_functions(spark, tiny_dir))
+
+
+def test_detail_rows_are_written_once(spark, tiny_dir, monkeypatch):
+    written, write = [], OutputArea.write
+    monkeypatch.setattr(OutputArea, "write", lambda self, df, name, *rest, **more: written.append(name) or write(self, df, name, *rest, **more))
+    delivery.standardize_detail_rows(spark, tiny_dir)
+    assert written == [delivery.DETAIL_TABLE]
