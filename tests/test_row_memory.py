@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from ledgerwise.plans import delivery, jobs
 from ledgerwise.sinks.outputs import OutputArea
 from ledgerwise.sources.tables import read_tables
@@ -28,6 +30,13 @@ def test_a_state_without_batches_costs_no_job(spark, tiny_dir, tmp_path):
     assert [f.name for f in earlier.schema][-2:] == ["batch_id", "attempt"]
 
 
+@pytest.mark.parametrize("job", ["late_delivery_report"])
+def test_texts_that_a_job_does_not_use_stay_out_of_the_row_shuffle(spark, tiny_dir, job):
+    plan = executed(getattr(jobs, job)(spark, tiny_dir))
+    shuffled = [line for line in plan.splitlines() if "hashpartitioning(" in line and "row_no" in line]
+    assert shuffled and not any(re.search(r"raw_period|DBPracticeName|_raw_", line) for line in shuffled)
+
+
 def test_values_are_counted_without_sorting_rows(spark, tiny_dir):
     assert "SortAggregate" not in executed(jobs.aggregate_named_functions(spark, tiny_dir))
 
