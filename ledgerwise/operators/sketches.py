@@ -20,8 +20,12 @@ PERCENTILE_ACCURACY = 10000
 
 
 def approx_distinct_practices(detail: DataFrame) -> DataFrame:
-    """Estimated distinct practices per system and period."""
+    """Estimated distinct practices per system and period.
+
+    Repeats go first, in a hash aggregate: building a sketch per group sorts its input when there are many groups.
+    """
     return (detail.where(F.col("period").isNotNull())
+            .select("source_system", "period", "practice").distinct()
             .groupBy("source_system", "period")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("practice", HLL_LG_K)).alias("practices")))
 
