@@ -30,7 +30,8 @@ def test_a_state_without_batches_costs_no_job(spark, tiny_dir, tmp_path):
     assert [f.name for f in earlier.schema][-2:] == ["batch_id", "attempt"]
 
 
-@pytest.mark.parametrize("job", ["late_delivery_report", "approx_distinct_practices", "month_over_month_change", "near_miss_keys", "strict_vs_default_diff"])
+@pytest.mark.parametrize("job", ["late_delivery_report", "approx_distinct_practices", "month_over_month_change", "near_miss_keys",
+                                 "strict_vs_default_diff", "cumulative_variance"])
 def test_texts_that_a_job_does_not_use_stay_out_of_the_row_shuffle(spark, tiny_dir, job):
     plan = executed(getattr(jobs, job)(spark, tiny_dir))
     shuffled = [line for line in plan.splitlines() if "hashpartitioning(" in line and "row_no" in line]
