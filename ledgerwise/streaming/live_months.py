@@ -17,13 +17,13 @@ import threading
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerwise.functions.amounts import TOTAL_TYPE
-from ledgerwise.operators.aggregates import (aggregates_of_counts, check_aggregates, count_values, measure_values,
-                                             pick_named_aggregates)
+from ledgerwise.functions.amounts import AMOUNT_TYPE, TOTAL_TYPE
+from ledgerwise.operators.aggregates import (MEASURE_KEYS, check_aggregates, named_measure_values, pick_named_aggregates,
+                                             place_number)
 from ledgerwise.operators.reconcile import BILLING_MEASURES, DEFAULT_THRESHOLD, WIDE_COLUMNS, reconcile_tolerance, with_match_key
 from ledgerwise.operators.standardize import standardize_detail
 from ledgerwise.operators.summarize import reconcilable_summary
@@ -66,6 +66,11 @@ class LiveMonths(ChangedTreeStandardizer):
     def _state_schema(self) -> T.StructType:
         return _schema(f"file_path string, change_id long, source_system string, practice string, period string, {self.STATE}")
 
+    def _states_of(self, detail: DataFrame, news: DataFrame, batch_id: int, attempt: str) -> DataFrame:
+        """The states of the new versions, from standardized rows with a period."""
+        states = self._file_states(detail).withColumnRenamed("file_id", "change_id")
+        return states.join(news.select("file_path", "change_id"), ["file_path", "change_id"], "left_semi")
+
     def _all(self, table: str, schema: T.StructType, batch_id: int, attempt: str) -> DataFrame:
         """Rows of earlier batches and of this one."""
         return self._read(table, schema).unionByName(self._batch_rows(table, schema, batch_id, attempt)).drop("batch_id", "attempt")
@@ -80,8 +85,7 @@ class LiveMonths(ChangedTreeStandardizer):
         newer = versions.join(known, "file_path", "left").where(F.col("known").isNull() | (order > F.col("known")))
         self._write(newer.select(*_schema(_VERSION).fieldNames()), "versions", batch_id, attempt)
         news = self._batch_rows("versions", _schema(_VERSION), batch_id, attempt)
-        states = self._file_states(detail.where("period is not null")).withColumnRenamed("file_id", "change_id")
-        states = states.join(news.select("file_path", "change_id"), ["file_path", "change_id"], "left_semi")
+        states = self._states_of(detail.where("period is not null"), news, batch_id, attempt)
         self._write(states.select(*self._state_schema.fieldNames()), "states", batch_id, attempt)
         touched = (self._all("states", self._state_schema, batch_id, attempt)
                    .join(news.select("file_path"), "file_path", "left_semi").select(*GROUP).distinct())
@@ -196,12 +200,15 @@ class LiveReport(LiveMonths):
 class LiveAggregates(LiveMonths):
     """The summary with the aggregate named per system and measure, over a changing tree.
 
-    A file's state is how often each value occurs, with its first and last place,
-    so medians, distinct counts and first values can return to what they were.
+    Each file leaves how often each value occurs, with its first and last row, so
+    medians, distinct counts and first values can return to what they were. These
+    counts are as many as the rows, so they hold numbers instead of names and lie in
+    a table of their own. The state of a file's practice-month only tells which batch
+    wrote its counts; a batch works out its months from states and reads the counts once.
     """
 
-    STATE = ("measure string, value decimal(38,4), n long, from struct<file_path: string, row_no: bigint>, "
-             "to struct<file_path: string, row_no: bigint>")
+    STATE = "batch long"
+    COUNTS = f"change_id long, place long, period string, measure string, value {AMOUNT_TYPE}, n long, first_row long, last_row long"
     RESULT = ", ".join(f"{MEASURE_COLUMNS[t]} double" for t in MEASURE_TARGETS)
 
     def __init__(self, spark: SparkSession, tables: BillingTables, state_dir: str, aggregates: Mapping[str, Mapping[str, str]]):
@@ -209,11 +216,24 @@ class LiveAggregates(LiveMonths):
         super().__init__(spark, tables, state_dir)
         self.aggregates = aggregates
 
-    def _file_states(self, detail: DataFrame) -> DataFrame:
-        columns = [MEASURE_COLUMNS[t] for t in MEASURE_TARGETS]
-        return count_values(measure_values(detail, columns, "file_id"), "file_id").withColumn("file_path", F.col("from.file_path"))
+    def _states_of(self, detail: DataFrame, news: DataFrame, batch_id: int, attempt: str) -> DataFrame:
+        place, counts = F.xxhash64("file_path").alias("place"), _schema(self.COUNTS)
+        values = named_measure_values(detail.withColumn("place", place), self.tables.spec, "file_id", "place")
+        counted = (values.groupBy(F.col("file_id").alias("change_id"), "place", "period", "measure", F.col("value").cast(AMOUNT_TYPE).alias("value"))
+                   .agg(F.count("*").alias("n"), F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row")))
+        self._write(counted.select(*counts.fieldNames()), "counts", batch_id, attempt)
+        self._new_counts = self._batch_rows("counts", counts, batch_id, attempt)
+        return (self._new_counts.select("change_id", "place", "period").distinct()
+                .join(news.select("file_path", "change_id", "source_system", "practice", place), ["change_id", "place"])
+                .withColumn("batch", F.lit(batch_id).cast("long")))
 
     def _results(self, states: DataFrame) -> DataFrame:
-        counted = (states.groupBy(*GROUP, "measure", "value")
-                   .agg(F.sum("n").alias("n"), F.min("from").alias("from"), F.max("to").alias("to")))
-        return pick_named_aggregates(counted, self.tables.spec, self.aggregates)
+        file_no = F.dense_rank().over(Window.partitionBy("source_system", "practice").orderBy("file_path"))
+        months = staged(states.select(*GROUP, F.col("batch").alias("batch_id"), "change_id", F.xxhash64("file_path").alias("place"),
+                                      file_no.alias("file_no")), "current-months")
+        counts = self._read("counts", _schema(self.COUNTS)).unionByName(self._new_counts)
+        counted = (counts.join(months, ["batch_id", "change_id", "place", "period"])
+                   .repartition(*MEASURE_KEYS)  # serves all steps from here on
+                   .groupBy(*MEASURE_KEYS, "value")
+                   .agg(F.sum("n").alias("n"), F.min(place_number("first_row")).alias("from"), F.max(place_number("last_row")).alias("to")))
+        return pick_named_aggregates(counted, self.aggregates)

@@ -7,7 +7,9 @@ import re
 import pytest
 
 from ledgerwise.operators import insights, replay
+from ledgerwise.operators.aggregates import summarize_by_named_aggregates
 from ledgerwise.plans import jobs
+from ledgerwise.plans.delivery import NAMED_AGGREGATES
 
 
 def scans_of_rows(df) -> int:
@@ -29,3 +31,8 @@ def test_export_rows_are_read_once(spark, tiny_dir, monkeypatch, job):
         monkeypatch.setattr(module, "staged", lambda df, label, write=write: scans.append(scans_of_rows(df)) or write(df, label))
     result = getattr(jobs, job)(spark, tiny_dir)
     assert sum(scans) + scans_of_rows(result) == 1
+
+
+def test_named_aggregates_read_the_rows_once(spark, tiny_dir):
+    plan = jobs.plan_for(spark, tiny_dir)
+    assert scans_of_rows(summarize_by_named_aggregates(plan.detail, plan.spec, NAMED_AGGREGATES)) == 1

@@ -10,6 +10,7 @@ from ledgerwise.plans import delivery, jobs
 from ledgerwise.sinks.outputs import OutputArea
 from ledgerwise.sources.tables import read_tables
 from ledgerwise.streaming.incremental import IncrementalStandardizer, rows_of_static_table
+from ledgerwise.streaming.live_months import LiveAggregates
 
 
 def executed(df) -> str:
@@ -30,6 +31,13 @@ def test_a_state_without_batches_costs_no_job(spark, tiny_dir, tmp_path):
     assert [f.name for f in earlier.schema][-2:] == ["batch_id", "attempt"]
 
 
+def test_live_aggregates_keep_one_state_per_month_of_a_file(spark, tiny_dir, tmp_path):
+    live = LiveAggregates(spark, read_tables(spark, tiny_dir), str(tmp_path), delivery.NAMED_AGGREGATES)
+    live.start()
+    states = live._read("states", live._state_schema)
+    assert 0 < states.count() == states.select("file_path", "period").distinct().count()
+
+
 @pytest.mark.parametrize("job", ["late_delivery_report", "approx_distinct_practices", "month_over_month_change", "near_miss_keys",
                                  "strict_vs_default_diff", "cumulative_variance"])
 def test_texts_that_a_job_does_not_use_stay_out_of_the_row_shuffle(spark, tiny_dir, job):
