@@ -9,6 +9,7 @@ import pytest
 from ledgerwise.plans import delivery, jobs
 from ledgerwise.sinks.outputs import OutputArea
 from ledgerwise.sources.tables import read_tables
+from ledgerwise.plans.billing import BillingPlan
 from ledgerwise.streaming.incremental import IncrementalStandardizer, rows_of_static_table
 from ledgerwise.streaming.live_months import LiveAggregates
 
@@ -31,6 +32,12 @@ def test_a_state_without_batches_costs_no_job(spark, tiny_dir, tmp_path):
     assert [f.name for f in earlier.schema][-2:] == ["batch_id", "attempt"]
 
 
+def test_rows_of_arrived_files_are_found_without_a_shuffle(spark, tiny_dir):
+    tables = read_tables(spark, tiny_dir)
+    arrived = BillingPlan(tables).current.where("readable").select("file_id")
+    assert "hashpartitioning(" not in executed(rows_of_static_table(tables.export_rows)(arrived))
+
+
 def test_live_aggregates_keep_one_state_per_month_of_a_file(spark, tiny_dir, tmp_path):
     live = LiveAggregates(spark, read_tables(spark, tiny_dir), str(tmp_path), delivery.NAMED_AGGREGATES)
     live.start()
